@@ -555,6 +555,26 @@ def line_integrity_audit(spark, root) -> DataFrame:
     return reports.line_integrity_audit(t.headers, t.lines, t.packs, t.items)
 
 
+# --- streaming ---------------------------------------------------------------------
+
+def streaming_daily_net_sales(spark, root) -> DataFrame:
+    """Stream the header and line files of ``root`` into daily net units per store and barcode."""
+    from tendero.streaming.sales import DailyNetSales, run_stream
+    state = run_dir(spark, "streaming_daily_net_sales")
+    job = DailyNetSales(spark, state)
+    run_stream(spark, root, state, job)
+    return job.result()
+
+
+def streaming_store_totals(spark, root) -> DataFrame:
+    """Stream the header and line files of ``root`` into posted sales per store and day."""
+    from tendero.streaming.sales import StoreTotals, run_stream
+    state = run_dir(spark, "streaming_store_totals")
+    job = StoreTotals(spark, state)
+    run_stream(spark, root, state, job)
+    return job.result()
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "CREDIT_NOTE", "DOC_KEY", "INVOICE", "cat_ops",
     "inv", "ln", "parties", "pricing", "references", "reports", "selection", "taxes", "Selection", "docs",

@@ -145,14 +145,12 @@ def excise_rate_column() -> Column:
     """Excise as a percentage of the line's base, exact to 6 places.
 
     100 * excise / base simplifies to excise * (100 + iva) / (val_vent - excise),
-    one exact quotient.  0 when the amount is not positive; NULL when an
-    input is NULL or the base is 0.
+    one exact quotient.  0 when the amount is not positive; otherwise NULL
+    when an input is NULL or the base is 0.
     """
     num = _excise() * (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")     # scale 7
     rate = quotient(num, _net_of_excise(), num_scale=7, den_type=(20, 5), scale=6)
-    return (F.when(F.col("val_vent").isNull() | _excise().isNull(), F.lit(None))
-             .when(F.col("val_vent") <= 0, F.lit(0))
-             .otherwise(rate)).cast("decimal(38,6)")
+    return F.when(F.col("val_vent") <= 0, F.lit(0)).otherwise(rate).cast("decimal(38,6)")
 
 
 def line_excise_rate(lines: DataFrame) -> DataFrame:
@@ -198,12 +196,12 @@ def net_value_columns() -> dict[str, Column]:
     net_num = F.col("val_vent") * div - vat_num                                    # (31,9)
     unit_num = (F.col("val_unit") * div).cast("decimal(20,6)") * F.col("can_arti") - vat_num
     unit_den = div * F.col("can_arti")                                             # (21,7)
-    vat6 = quotient(vat_num, div, num_scale=9, den_type=(8, 4), scale=6)
+    vat_sign = quotient(vat_num, div, num_scale=9, den_type=(8, 4), scale=CARRY_SCALE)
     return {
         "net": quotient(net_num, div, num_scale=9, den_type=(8, 4), scale=6),
         "net_unit": F.when(F.col("can_arti") != 0,
                            quotient(unit_num, unit_den, num_scale=9, den_type=(21, 7), scale=6)),
-        "goods_class": F.when(vat6 > 0, F.lit(TAXED_GOODS)).otherwise(F.lit(UNTAXED_GOODS)),
+        "goods_class": F.when(vat_sign > 0, F.lit(TAXED_GOODS)).otherwise(F.lit(UNTAXED_GOODS)),
     }
 
 
