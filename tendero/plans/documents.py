@@ -62,13 +62,15 @@ def _by_type(doc_type_col: Column, invoice, note) -> Column:
 
 # --- header row -------------------------------------------------------------
 
-def document_headers(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions()) -> DataFrame:
+def document_headers(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
+                     eligible: DataFrame | None = None) -> DataFrame:
     """One wide row per eligible document row with ticket, terms, resolution,
     buyer and issuer columns; unknown sale types and buyers drop out.
 
-    Repeated keys stay repeated here; the export rejects them.
+    Repeated keys stay repeated here; the export rejects them.  ``eligible``
+    passes already computed eligible rows.
     """
-    el = eligible_documents(t.headers, t.resolutions, sel)
+    el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
     terms = document_terms(el, t.lookup("tip_vent")).select(*DOC_KEY, "vta_tipo", "terms_code").distinct()
     buyers = t.buyers.select(*t.buyers.columns, *[v.alias(k) for k, v in buyer_identity_columns().items()],
                              *[v.alias(k) for k, v in buyer_name_columns().items()])
@@ -359,26 +361,40 @@ class DocumentParts:
     totals: DataFrame         # document totals
 
 
-def document_parts(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions()) -> DocumentParts:
-    hdr = document_headers(t, sel, opts)
-    keys = eligible_documents(t.headers, t.resolutions, sel).select(*DOC_KEY).distinct()
+def document_parts(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
+                   eligible: DataFrame | None = None, materialize: bool = False) -> DocumentParts:
+    """Header rows and surviving lines of the selection, and their aggregates.
+
+    With ``materialize`` the lines are checkpointed to the shared folder, so
+    the several consumers of the lines read them once instead of each
+    recomputing the joins, and a lost executor does not trigger recomputation.
+    """
+    el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
+    hdr = document_headers(t, sel, opts, el)
+    keys = el.select(*DOC_KEY).distinct()
     lines = document_line_items(t, keys, opts)
+    if materialize:
+        lines = lines.checkpoint(eager=True)
     taxes = included_taxes(lines)
     return DocumentParts(hdr, lines, taxes, line_count(lines), totals(lines))
 
 
 def assemble_documents(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
-                       parts: DocumentParts | None = None) -> DataFrame:
+                       parts: DocumentParts | None = None, eligible: DataFrame | None = None,
+                       exclude: DataFrame | None = None) -> DataFrame:
     """One nested row per exportable document: DOC_KEY, ``fec_oper`` and ``document``.
 
     The sections meet in a natural inner join on DOC_KEY, so a document
     without lines or without a VAT block drops out; keys with several header
-    rows are left to the export's rejects.
+    rows are left to the export's rejects.  Keys in ``exclude`` (for
+    example rejected documents) are not assembled.
     """
-    p = parts or document_parts(t, sel, opts)
+    el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
+    p = parts or document_parts(t, sel, opts, el)
     single = p.headers.groupBy(*DOC_KEY).count().filter(F.col("count") == 1).select(*DOC_KEY)
     hdr = p.headers.join(single, DOC_KEY, "left_semi")
-    el = eligible_documents(t.headers, t.resolutions, sel)
+    if exclude is not None:
+        hdr = hdr.join(exclude.select(*DOC_KEY).distinct(), DOC_KEY, "left_anti")
     refs = origin_references(el, t.returns, t.headers)
     pays = payment_means(el, t.payments, t.lookup("med_pago") if t.lookup("med_pago") is not None else opts.method_map)
     tot = totals_section(p.totals, opts.currency).select(*DOC_KEY, _totals_struct().alias("TOT"))
