@@ -96,8 +96,10 @@ def _excise() -> Column:
 
 
 def _net_of_excise() -> Column:
-    # val_vent - excise, at most 15 integer digits, scale 5.
-    return (F.col("val_vent") - _excise()).cast("decimal(20,5)")
+    # val_vent - excise at scale 5 with 24 integer digits: any decimal(18,2) amount
+    # minus an excise below 10^24, and small enough that its product with the VAT
+    # fraction, decimal(38,9), stays exact.
+    return (F.col("val_vent") - _excise()).cast("decimal(29,5)")
 
 
 def _vat_fraction() -> Column:
@@ -111,7 +113,7 @@ def _vat_divisor() -> Column:
 
 
 def _vat_numerator() -> Column:
-    # (val_vent - excise) * iva/100: decimal(29,9), exact.
+    # (val_vent - excise) * iva/100: decimal(38,9), exact.
     return _net_of_excise() * _vat_fraction()
 
 
@@ -149,7 +151,7 @@ def excise_rate_column() -> Column:
     when an input is NULL or the base is 0.
     """
     num = _excise() * (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")     # scale 7
-    rate = quotient(num, _net_of_excise(), num_scale=7, den_type=(20, 5), scale=6)
+    rate = quotient(num, _net_of_excise(), num_scale=7, den_type=(29, 5), scale=6)
     return F.when(F.col("val_vent") <= 0, F.lit(0)).otherwise(rate).cast("decimal(38,6)")
 
 
@@ -220,9 +222,9 @@ def discount_columns() -> dict[str, Column]:
     div = _vat_divisor()
     has = F.col("val_dcto") > 0
     scaled_dcto = F.col("val_dcto") * div                                          # (27,6)
-    pre_num = _net_of_excise() + scaled_dcto                                       # (28,6)
+    pre_num = _net_of_excise() + scaled_dcto                                       # (31,6)
     pre = quotient(pre_num, div, num_scale=6, den_type=(8, 4), scale=6)
-    ratio = quotient(scaled_dcto, pre_num, num_scale=6, den_type=(28, 6), scale=2)
+    ratio = quotient(scaled_dcto, pre_num, num_scale=6, den_type=(31, 6), scale=2)
     return {
         "discount": F.when(has, F.col("val_dcto")),
         "pre_discount_base": F.when(has, pre),

@@ -59,3 +59,10 @@ def assert_same_rows(actual, expected):
         a, e = set(actual), set(expected)
         raise AssertionError(f"{len(actual)} rows vs {len(expected)} expected; "
                              f"unexpected {sorted(a - e, key=_key)[:3]}; missing {sorted(e - a, key=_key)[:3]}")
+
+
+def table(spark, name: str, rows: list[dict]):
+    """A typed DataFrame of table ``name`` from partial rows; absent columns are NULL."""
+    from tendero.sources.schemas import SCHEMAS, ddl
+    cols = [c for c, _ in SCHEMAS[name]]
+    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], ddl(name))
