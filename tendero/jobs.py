@@ -575,6 +575,20 @@ def streaming_store_totals(spark, root) -> DataFrame:
     return job.result()
 
 
+def streaming_document_export(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE) -> DataFrame:
+    """Stream the header and line files of ``root`` into one XML file per eligible ticket.
+
+    Tickets are exported as they complete; after the available files the
+    remaining ones are flushed.  Returns the manifest of finished tickets.
+    """
+    from tendero.streaming.export import DocumentExportStream, run_export_stream
+    t = _t(spark, root, "payments", "returns", "buyers", "items", "packs", "resolutions")
+    job = DocumentExportStream(spark, t, _sel(doc_type, period), run_dir(spark, "streaming_document_export"))
+    run_export_stream(spark, root, job)
+    job.flush()
+    return job.manifest()
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "CREDIT_NOTE", "DOC_KEY", "INVOICE", "cat_ops",
     "inv", "ln", "parties", "pricing", "references", "reports", "selection", "taxes", "Selection", "docs",

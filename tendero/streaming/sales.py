@@ -25,7 +25,7 @@ from tendero.streaming.state import BatchState
 TICKET_KEY = ["bod_codi", "caj_codi", "eve_codi", "tkt_nmro"]
 _LINE_COLS = ["tkt_cons", "cod_barr", "uni_codi", "can_arti", "val_vent", "val_unit", "val_dcto",
               "ipo_valo", "iva_porc", "val_frac"]
-_HEADER_COLS = ["fec_oper", "tkt_esta", "cod_clte", "pre_reso", "tkt_hora", "fec_venc", "cufe",
+_HEADER_COLS = ["fec_oper", "tkt_esta", "cod_clte", "pre_reso", "tkt_hora", "fec_venc", "cufe", "tipo_dev",
                 "tip_vent", "fec_grab"]
 
 

@@ -40,3 +40,19 @@ class BatchState:
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
         return df.drop("batch_id")
+
+    def batch_ids(self) -> list[int]:
+        """Batch ids present in the folder, in order."""
+        from pyarrow import fs as pafs
+        from tendero.sinks.files import _fs
+        if not _exists(self.path):
+            return []
+        filesystem, base = _fs(self.path)
+        infos = filesystem.get_file_info(pafs.FileSelector(base))
+        return sorted(int(i.base_name.split("=", 1)[1]) for i in infos
+                      if i.type == pafs.FileType.Directory and i.base_name.startswith("batch_id="))
+
+    def latest(self, before: int) -> DataFrame:
+        """Rows of the newest batch before ``before`` (a snapshot), or no rows."""
+        ids = [b for b in self.batch_ids() if b < before]
+        return self.read_batch(ids[-1]) if ids else self.spark.createDataFrame([], self.schema)
