@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.codes import (ID_TYPE_CODES, NO_VALUE, NOT_APPLICABLE, PERSON_CODES,
                                      WALK_IN_DISPLAY_NAME, lookup)
+from tendero.functions.joins import broadcast_if_bounded, skew_join
 from tendero.functions.keys import DOC_KEY
 from tendero.functions.text import blank_to_null, spaced
 
@@ -81,11 +82,11 @@ def buyer_geography(buyers: DataFrame, countries: DataFrame | None = None,
         municipalities = spark.createDataFrame([], "mun_codi string, mun_desc string, ciu_codi string")
     if departments is None:
         departments = spark.createDataFrame([], "ciu_codi string, ciu_desc string")
-    ctry = F.broadcast(countries.select(F.col("codigo_alfa_2").alias("cod_pais"),
+    ctry = broadcast_if_bounded(countries.select(F.col("codigo_alfa_2").alias("cod_pais"),
                                         F.col("nombre_comun").alias("country_name")))
-    muni = F.broadcast(municipalities.select("mun_codi", F.col("mun_desc").alias("municipality_name"),
+    muni = broadcast_if_bounded(municipalities.select("mun_codi", F.col("mun_desc").alias("municipality_name"),
                                              F.col("ciu_codi").alias("_muni_dept")))
-    dept = F.broadcast(departments.select(F.col("ciu_codi").alias("department_code"),
+    dept = broadcast_if_bounded(departments.select(F.col("ciu_codi").alias("department_code"),
                                           F.col("ciu_desc").alias("department_name")))
     out = (buyers.select("cod_tarj", "cod_pais", "mun_codi", "cod_ciud")
            .join(ctry, "cod_pais", "left").join(muni, "mun_codi", "left")
@@ -99,11 +100,11 @@ def buyer_geography(buyers: DataFrame, countries: DataFrame | None = None,
 def document_buyer(eligible: DataFrame, buyers: DataFrame) -> DataFrame:
     """Eligible rows joined to the buyer by card; unknown cards drop the document.
 
-    The walk-in card sits on a large share of tickets: the join keeps the
-    buyer side keyed by card and lets adaptive execution split the hot key.
+    The walk-in card sits on a large share of tickets, so hot cards are
+    joined by broadcast and only the others are shuffled by card.
     """
     b = buyers.withColumnRenamed("cod_tarj", "cod_clte")
-    return eligible.join(b, "cod_clte", "inner")
+    return skew_join(eligible, b, ["cod_clte"], "inner")
 
 
 @dataclass(frozen=True)

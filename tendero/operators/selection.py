@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.codes import SALE_TYPE_TERMS, TERMS_CODES, lookup
 from tendero.functions.dates import add_months_month_end
+from tendero.functions.joins import broadcast_if_bounded
 from tendero.functions.keys import CREDIT_NOTE, DOC_KEY, INVOICE
 
 HEADER_COLUMNS = DOC_KEY + ["cod_clte", "pre_reso", "fec_oper", "tkt_hora", "fec_venc",
@@ -80,9 +81,9 @@ def select_documents(headers: DataFrame, sel: Selection) -> DataFrame:
 
 
 def _resolutions(resolutions: DataFrame) -> DataFrame:
-    # The resolution table is a fixed dimension (stores x tills x permits):
-    # it does not grow with sales, so broadcasting it is bounded.
-    return F.broadcast(resolutions.select(
+    # The resolution table is a fixed dimension (stores x tills x permits) that
+    # does not grow with sales; it is broadcast after its size is checked.
+    return broadcast_if_bounded(resolutions.select(
         "bod_codi", "nro_reso", "pre_reso", F.col("caj_codi").alias("res_caj_codi"),
         "fec_reso", "nro_inic", "nro_fina", "fac_elec"))
 
