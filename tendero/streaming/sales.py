@@ -1,14 +1,16 @@
 """Streaming daily net units and store totals from header and line streams.
 
 Headers and lines arrive as two streams, in any order and with any delay.
-They are unioned into one stream of ticket events and processed with
-``foreachBatch``.  A line meets its header whichever arrives first: in batch
-N the new lines join all headers seen up to N, and the new headers join the
-lines seen before N, so every header-line pair is counted exactly once.
-The seen rows and the per-batch increments are kept as batch-keyed Parquet
-state (see :class:`BatchState`) next to the stream checkpoint; a restart
-replays an unfinished batch into the same folders, so nothing is double
-counted.  The current result is the sum of the increments.
+Structured Streaming's own stateful operators do the matching: streaming
+``dropDuplicates`` removes repeated rows and a stream-stream inner join
+pairs every header with every line of its ticket exactly once, whichever
+arrives first.  No watermark is set, because no row may be dropped as late;
+the join and deduplication state lives in the state store (RocksDB in the
+recommended session), so a batch looks up only its own keys instead of
+rereading the history.  Each micro-batch's increments are written by
+``foreachBatch`` as batch-keyed Parquet (see :class:`BatchState`); a
+restart replays an unfinished batch into the same folder, so nothing is
+double counted.  The current result is the sum of the increments.
 """
 
 from __future__ import annotations
@@ -70,36 +72,29 @@ class DailyNetSales:
     """Net units per store, operating day and barcode over posted invoices and notes.
 
     Every posted header row meets every line row of its ticket (store, till,
-    type, number), as in the batch job, so repeated rows multiply.
+    type, number), as in the batch job, so repeated rows multiply.  The
+    pairing is a stream-stream inner join: whichever of a header and a line
+    arrives second finds the first in the join state, so each pair is
+    emitted once.
     """
 
-    H = "bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, fec_oper date"
-    L = "bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, cod_barr string, " \
-        "can_arti decimal(12,3), val_frac decimal(12,3)"
     INC = "bod_codi string, fec_oper date, cod_barr string, quantity decimal(38,6)"
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.headers = BatchState(spark, f"{state_dir}/headers", self.H)
-        self.lines = BatchState(spark, f"{state_dir}/lines", self.L)
         self.increments = BatchState(spark, f"{state_dir}/increments", self.INC)
 
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        ev = events.persist()
-        h = ev.filter((F.col("kind") == "H") & (F.col("tkt_esta") == "G")
-                      & F.col("eve_codi").isin(INVOICE, CREDIT_NOTE)).select(*TICKET_KEY, "fec_oper")
-        ln = ev.filter(F.col("kind") == "L").select(*TICKET_KEY, "cod_barr", "can_arti", "val_frac")
-        self.headers.write(h, batch_id)
-        self.lines.write(ln, batch_id)
-        all_h = self.headers.read(before=batch_id + 1)
-        new_h = self.headers.read_batch(batch_id)
-        new_l = self.lines.read_batch(batch_id)
-        pairs = new_l.join(all_h, TICKET_KEY).unionByName(
-            self.lines.read(before=batch_id).join(new_h, TICKET_KEY))
-        inc = pairs.groupBy("bod_codi", "fec_oper", "cod_barr").agg(
-            F.sum(_signed_units()).cast("decimal(38,6)").alias("quantity"))
+    def stream(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        h = headers.filter((F.col("tkt_esta") == "G") & F.col("eve_codi").isin(INVOICE, CREDIT_NOTE)) \
+                   .select(*TICKET_KEY, "fec_oper")
+        ln = lines.select(*TICKET_KEY, "cod_barr", "can_arti", "val_frac")
+        return ln.join(h, TICKET_KEY, "inner").select("bod_codi", "fec_oper", "cod_barr",
+                                                      _signed_units().alias("quantity"))
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        inc = rows.groupBy("bod_codi", "fec_oper", "cod_barr").agg(
+            F.sum("quantity").cast("decimal(38,6)").alias("quantity"))
         self.increments.write(inc, batch_id)
-        ev.unpersist()
 
     def result(self) -> DataFrame:
         return (self.increments.read().groupBy("bod_codi", "fec_oper", "cod_barr")
@@ -109,50 +104,40 @@ class DailyNetSales:
 class StoreTotals:
     """Posted invoices, notes and net amount per store and day, repeats counted once.
 
-    Headers are kept as distinct (key, date) pairs and lines as distinct
-    rows; a batch adds only pairs and rows not seen before.
+    Headers are deduplicated on (key, date) and lines on all their columns
+    by streaming ``dropDuplicates``, whose state remembers every row seen, so
+    a repeat arriving any time later is dropped.  Each distinct header
+    counts once, and meets each distinct line of its key once through the
+    stream-stream join.
     """
 
-    H = "bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, nro_reso string, fec_oper date"
-    L = ("bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, nro_reso string, tkt_cons int, "
-         "cod_barr string, uni_codi string, can_arti decimal(12,3), val_vent decimal(18,2), "
-         "val_unit decimal(18,2), val_dcto decimal(18,2), ipo_valo decimal(18,2), iva_porc decimal(5,2), "
-         "val_frac decimal(12,3)")
     INC = ("bod_codi string, fec_oper date, n_invoices bigint, n_notes bigint, "
            "net_amount decimal(38,2)")
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.headers = BatchState(spark, f"{state_dir}/headers", self.H)
-        self.lines = BatchState(spark, f"{state_dir}/lines", self.L)
         self.increments = BatchState(spark, f"{state_dir}/increments", self.INC)
 
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        ev = events.persist()
-        h = (ev.filter((F.col("kind") == "H") & (F.col("tkt_esta") == "G")
-                       & F.col("eve_codi").isin(INVOICE, CREDIT_NOTE))
-             .select(*DOC_KEY, "fec_oper").distinct()
-             .join(self.headers.read(before=batch_id), DOC_KEY + ["fec_oper"], "left_anti"))
-        ln = (ev.filter(F.col("kind") == "L").select(*LINE_KEY, *_LINE_COLS[1:]).distinct()
-              .join(self.lines.read(before=batch_id), LINE_KEY + _LINE_COLS[1:], "left_anti"))
-        self.headers.write(h, batch_id)
-        self.lines.write(ln, batch_id)
-        new_h = self.headers.read_batch(batch_id)
-        new_l = self.lines.read_batch(batch_id)
-        old_h = self.headers.read(before=batch_id)
+    def stream(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        h = (headers.filter((F.col("tkt_esta") == "G") & F.col("eve_codi").isin(INVOICE, CREDIT_NOTE))
+             .select(*DOC_KEY, "fec_oper").dropDuplicates())
+        ln = lines.select(*LINE_KEY, *_LINE_COLS[1:]).dropDuplicates()
         sign = F.when(F.col("eve_codi") == INVOICE, F.lit(1)).otherwise(F.lit(-1))
-        amounts = (new_l.join(old_h.unionByName(new_h), DOC_KEY)
-                   .unionByName(self.lines.read(before=batch_id).join(new_h, DOC_KEY))
-                   .groupBy("bod_codi", "fec_oper").agg(F.sum(sign * F.col("val_vent")).alias("amount")))
-        counts = new_h.groupBy("bod_codi", "fec_oper").agg(
-            F.count(F.when(F.col("eve_codi") == INVOICE, 1)).alias("n_invoices"),
-            F.count(F.when(F.col("eve_codi") == CREDIT_NOTE, 1)).alias("n_notes"))
-        inc = counts.join(amounts, ["bod_codi", "fec_oper"], "full").select(
-            "bod_codi", "fec_oper", F.coalesce("n_invoices", F.lit(0)).cast("bigint").alias("n_invoices"),
-            F.coalesce("n_notes", F.lit(0)).cast("bigint").alias("n_notes"),
-            F.col("amount").cast("decimal(38,2)").alias("net_amount"))
+        counts = h.select("bod_codi", "fec_oper",
+                          (F.col("eve_codi") == INVOICE).cast("bigint").alias("n_invoices"),
+                          (F.col("eve_codi") == CREDIT_NOTE).cast("bigint").alias("n_notes"),
+                          F.lit(None).cast("decimal(38,2)").alias("amount"))
+        amounts = ln.join(h, DOC_KEY, "inner").select(
+            "bod_codi", "fec_oper", F.lit(0).cast("bigint").alias("n_invoices"),
+            F.lit(0).cast("bigint").alias("n_notes"), (sign * F.col("val_vent")).cast("decimal(38,2)").alias("amount"))
+        return counts.unionByName(amounts)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        inc = rows.groupBy("bod_codi", "fec_oper").agg(
+            F.sum("n_invoices").cast("bigint").alias("n_invoices"),
+            F.sum("n_notes").cast("bigint").alias("n_notes"),
+            F.sum("amount").cast("decimal(38,2)").alias("net_amount"))
         self.increments.write(inc, batch_id)
-        ev.unpersist()
 
     def result(self) -> DataFrame:
         return (self.increments.read().groupBy("bod_codi", "fec_oper")
@@ -164,15 +149,16 @@ class StoreTotals:
 def run_stream(spark: SparkSession, source_dir: str, state_dir: str, job, *,
                max_files: int | None = None, trigger: dict | None = None):
     """Run ``job`` (a :class:`DailyNetSales` or :class:`StoreTotals`) over the
-    header and line files of ``source_dir``.
+    header and line files of ``source_dir``; ``state_dir`` holds the
+    checkpoint and the increments.
 
     With the default trigger the query processes what is available and
     stops; a rerun with the same ``state_dir`` resumes from its checkpoint.
     Returns the finished or running query.
     """
-    events = ticket_events(read_table_stream(spark, source_dir, "enc_vent", max_files),
-                           read_table_stream(spark, source_dir, "det_vent", max_files))
-    w = events.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{state_dir}/_checkpoint")
+    rows = job.stream(read_table_stream(spark, source_dir, "enc_vent", max_files),
+                      read_table_stream(spark, source_dir, "det_vent", max_files))
+    w = rows.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{state_dir}/_checkpoint")
     q = w.trigger(**(trigger or {"availableNow": True})).start()
     if not trigger:
         q.awaitTermination()
