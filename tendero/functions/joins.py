@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # Keys holding more than this share of the rows are handled as hot keys.
 HOT_SHARE = 0.01
 # Dimension tables up to this many rows may be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 # Findings per plan (``DataFrame.semanticHash``), so a job that joins the same
 # input several times measures it once.  A stale finding only changes which
@@ -43,14 +43,18 @@ def _remember(kind: str, df: DataFrame, extra, compute):
     return value
 
 
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counted once per plan)."""
+    return _remember("rows", df, max_rows, lambda: df.count() <= max_rows)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df``.
 
     The count runs once over the (small) table; beyond the bound the join
     stays a shuffle join that adaptive execution may still convert.
     """
-    small = _remember("rows", df, max_rows, lambda: df.count() <= max_rows)
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE) -> DataFrame:
@@ -64,9 +68,13 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE) -> DataFr
     found = counts.select(*keys)
 
     def compute():
-        total = counts.agg(F.sum("_n")).first()[0] or 0
-        threshold = max(1, int(total * share))
-        return counts.filter(F.col("_n") > threshold).select(*keys).collect()
+        kept = counts.persist()
+        try:
+            total = kept.agg(F.sum("_n")).first()[0] or 0
+            threshold = max(1, int(total * share))
+            return kept.filter(F.col("_n") > threshold).select(*keys).collect()
+        finally:
+            kept.unpersist()
     rows = _remember("hot", df, (tuple(keys), share), compute)
     return df.sparkSession.createDataFrame(rows, found.schema)
 
@@ -79,7 +87,8 @@ def salt_count(spark) -> int:
 
 def skew_join(big: DataFrame, other: DataFrame, keys: list[str], how: str = "inner",
               share: float = HOT_SHARE, hot: DataFrame | None = None,
-              spread_by: list[str] | None = None, salts: int | None = None) -> DataFrame:
+              spread_by: list[str] | None = None, salts: int | None = None,
+              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``big.join(other, keys, how)`` with the hot keys of ``big`` spread over many tasks.
 
     Rows of a hot key get a salt in ``0..salts-1`` from a hash of their
@@ -90,9 +99,15 @@ def skew_join(big: DataFrame, other: DataFrame, keys: list[str], how: str = "inn
     salt is then one shuffle join in which each row of ``big`` meets exactly
     the rows it would have met, so the result equals the plain join.
     ``how`` is ``inner`` or ``left``.
+
+    When ``other`` is small enough to broadcast (``max_rows``), ``big`` is
+    never shuffled for this join, so hot keys cost nothing and the plain
+    broadcast join is used.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how}")
+    if hot is None and is_bounded(other, max_rows):
+        return big.join(F.broadcast(other), keys, how)
     n = salts or salt_count(big.sparkSession)
     hot = hot if hot is not None else hot_keys(big.dropna(subset=keys), keys, share)
     flagged = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.codes import TAXED_GOODS, UNTAXED_GOODS
-from tendero.functions.joins import hot_keys, skew_join
+from tendero.functions.joins import skew_join
 from tendero.functions.keys import DOC_KEY, LINE_KEY
 from tendero.functions.numeric import CARRY_SCALE, quotient, round_to
 
@@ -53,14 +53,12 @@ def resolve_line_items(lines: DataFrame, packs: DataFrame, items: DataFrame,
     m = items.select(F.col("art_codi").alias("parent_code"),
                      F.col("art_desc").alias("_item_desc"),
                      "uni_comp", "emb_comp", "pum_unid", "pum_cant")
-    # A few barcodes (the bag) carry a large share of all lines: their rows
-    # meet broadcast copies of their pack and item rows.
-    hot = hot_keys(lines.select("cod_barr").dropna(), ["cod_barr"])
-    hot_parents = (hot.join(p, "cod_barr", "left")
-                   .select(F.coalesce("_pack_parent", "cod_barr").alias("parent_code")).distinct())
-    out = skew_join(lines, p, ["cod_barr"], "left", hot=hot)
+    # A few barcodes (the bag) carry a large share of all lines.  Packs and
+    # items of bounded size are broadcast; larger ones are joined with the
+    # hot barcodes and their parents salted over many tasks.
+    out = skew_join(lines, p, ["cod_barr"], "left")
     out = skew_join(out.withColumn("parent_code", F.coalesce("_pack_parent", "cod_barr")), m,
-                    ["parent_code"], "inner", hot=hot_parents)
+                    ["parent_code"], "inner")
     if units is not None:
         out = out.join(units.select("uni_codi", "uni_codi_dian"), "uni_codi", "inner")
     out = out.withColumns({

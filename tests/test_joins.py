@@ -25,9 +25,11 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_join_equals_plain_join(skewed, how):
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_skew_join_equals_plain_join(skewed, how, max_rows):
+    # max_rows=0 forces the salted path; 1000 lets the small side be broadcast.
     big, other = skewed
-    got = skew_join(big, other, ["card"], how, share=0.05, salts=8)
+    got = skew_join(big, other, ["card"], how, share=0.05, salts=8, max_rows=max_rows)
     assert _rows(got) == _rows(big.join(other, ["card"], how))
 
 
