@@ -94,6 +94,12 @@ def resolution_validity(spark, root) -> DataFrame:
     return selection.resolution_validity(read_table(spark, root, "res_dian_hist"))
 
 
+def resolution_usage(spark, root) -> DataFrame:
+    """Numbers used, remaining and out of range per numbering resolution, with its validity."""
+    t = _t(spark, root, "headers", "resolutions")
+    return selection.resolution_usage(t.headers, t.resolutions)
+
+
 def resolution_range_audit(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
     """Eligible invoices numbered outside their resolution's range or after its validity."""
     t = _t(spark, root, "headers", "resolutions")

@@ -181,3 +181,48 @@ def resolution_range_audit(headers: DataFrame, resolutions: DataFrame, sel: Sele
     reasons = F.array(F.when(out_of_range, F.lit("out_of_range")), F.when(expired, F.lit("expired")))
     return (el.select(*DOC_KEY, "res_caj_codi", F.explode(reasons).alias("reason"))
               .filter(F.col("reason").isNotNull()))
+
+
+RESOLUTION_ROW = ["bod_codi", "caj_codi", "nro_reso", "pre_reso", "fec_reso", "nro_inic", "nro_fina"]
+
+
+def resolution_usage(headers: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """How far each numbering resolution is used, for renewal before it runs out.
+
+    Per resolution row (store, till, number, prefix): distinct invoice
+    numbers issued inside its range (a void invoice still uses its number),
+    the last of them and the date it was last used, numbers issued outside
+    the range, numbers remaining after the last one, and ``valid_to``.
+
+    Tickets are first reduced to distinct numbers per till and resolution,
+    then meet the broadcast resolution table map-side; only the small
+    per-resolution aggregate is joined back to every resolution row, so no
+    resolution becomes a shuffle key for the ticket rows.
+    """
+    keys = ["bod_codi", "caj_codi", "nro_reso", "pre_reso"]
+    r = resolutions.select(*RESOLUTION_ROW).distinct()
+    tickets = (headers.filter(F.col("eve_codi") == INVOICE)
+               .groupBy(*keys, "tkt_nmro").agg(F.max("fec_oper").alias("fec_oper")))
+    inside = F.col("tkt_nmro").between(F.col("nro_inic"), F.col("nro_fina"))
+    per = (tickets.join(broadcast_if_bounded(r), keys, "inner")
+           .groupBy(*RESOLUTION_ROW)
+           .agg(F.count(F.when(inside, 1)).alias("used_numbers"),
+                F.max(F.when(inside, F.col("tkt_nmro"))).alias("last_number"),
+                F.count(F.when(~inside, 1)).alias("out_of_range_numbers"),
+                F.max(F.when(inside, F.col("fec_oper"))).alias("last_used_on")))
+    p = per.select(*[F.col(c).alias(f"_{c}") for c in RESOLUTION_ROW], "used_numbers", "last_number",
+                   "out_of_range_numbers", "last_used_on")
+    same = None
+    for c in RESOLUTION_ROW:
+        cond = F.col(c).eqNullSafe(F.col(f"_{c}"))
+        same = cond if same is None else same & cond
+    out = r.join(F.broadcast(p), same, "left")
+    return out.select(
+        *RESOLUTION_ROW,
+        add_months_month_end(F.col("fec_reso"), RESOLUTION_VALIDITY_MONTHS).alias("valid_to"),
+        F.coalesce("used_numbers", F.lit(0)).cast("bigint").alias("used_numbers"),
+        F.col("last_number").cast("bigint").alias("last_number"),
+        F.coalesce("out_of_range_numbers", F.lit(0)).cast("bigint").alias("out_of_range_numbers"),
+        (F.col("nro_fina") - F.coalesce(F.col("last_number"), F.col("nro_inic") - 1)).cast("bigint")
+        .alias("remaining_numbers"),
+        "last_used_on")
