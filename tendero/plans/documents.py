@@ -23,6 +23,7 @@ from tendero.functions.codes import (BUYER_FISCAL_RESPONSIBILITY, CREDIT_NOTE_TE
                                      UBL_VERSION, UNCLASSIFIED_ITEM_SCHEME, XML_PROLOG,
                                      XSD_NAMESPACE, XSI_NAMESPACE, lookup)
 from tendero.functions.dates import add_months_month_end
+from tendero.functions.joins import skew_join
 from tendero.functions.keys import CREDIT_NOTE, DOC_KEY, INVOICE
 from tendero.functions.numeric import money_text
 from tendero.functions.text import cat, digit_run
@@ -77,7 +78,7 @@ def document_headers(t: SalesTables, sel: Selection, opts: DocumentOptions = Doc
     geo = buyer_geography(t.buyers, t.lookup("mae_pais"), t.lookup("mae_muni"), t.lookup("mae_ciud")) \
         .withColumnRenamed("cod_tarj", "cod_clte")
     out = (document_buyer(el.join(terms, DOC_KEY, "inner"), buyers)
-           .join(geo.dropDuplicates(["cod_clte"]), "cod_clte", "left")
+           .transform(lambda d: skew_join(d, geo.dropDuplicates(["cod_clte"]), ["cod_clte"], "left"))
            .withColumns(issuer_columns(opts.issuer))
            .withColumn("currency", F.lit(opts.currency)))
     return out
