@@ -48,7 +48,7 @@ DONE = ("bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, nro_re
 class DocumentExportStream:
     """Exports the tickets of ``sel`` from header and line streams into ``out_dir``.
 
-    ``tables`` supplies the reference tables of the document build (buyers,
+    ``tables`` supplies the lookup tables of the document build (buyers,
     items, packs, payments, returns, resolutions); headers and lines come
     from the stream.  Files go to ``{out_dir}/xml`` and state to
     ``{out_dir}/_state``.

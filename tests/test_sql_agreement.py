@@ -1,4 +1,4 @@
-"""Every job that has a reference query beside its code returns the same rows.
+"""Every job that has an expected-result query beside its code returns the same rows.
 
 The ``.sql`` files state, in DuckDB SQL over the raw tables, what a job
 returns with its default parameters.  Each job runs on Spark over the
@@ -17,18 +17,18 @@ from tendero import jobs
 from frames import assert_same_rows, duckdb_rows, rows_of
 
 PACKAGE = Path(tendero.__file__).resolve().parent
-REFERENCE_SQL = {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
+EXPECTED_SQL = {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
 
 
-def test_every_reference_query_names_a_job():
-    assert REFERENCE_SQL
-    assert [n for n in REFERENCE_SQL if not hasattr(jobs, n)] == []
+def test_every_expected_query_names_a_job():
+    assert EXPECTED_SQL
+    assert [n for n in EXPECTED_SQL if not hasattr(jobs, n)] == []
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_query(spark, request, folder, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_matches_expected_query(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, root)
-    expected = duckdb_rows(root, REFERENCE_SQL[name].read_text(), df.columns)
+    expected = duckdb_rows(root, EXPECTED_SQL[name].read_text(), df.columns)
     assert_same_rows(rows_of(df), expected)
