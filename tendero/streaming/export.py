@@ -6,8 +6,11 @@ checkpoint:
 
 * ``pending_headers`` - eligible header rows not yet exported or rejected,
 * ``pending_lines``   - line rows of tickets not yet exported or rejected,
+  with the batch they arrived in,
 * ``done``            - per batch, the manifest rows (key, file name,
-  ``exported`` or ``rejected``) of the tickets it finished.
+  ``exported`` or ``rejected``) of the tickets it finished,
+* ``unmatched_lines`` - per batch, lines whose header did not arrive within
+  ``line_horizon`` batches (or by the final flush).
 
 A ticket is complete when the stream's recorded-time mark, the latest
 ``fec_grab`` seen, has passed the ticket's own ``fec_grab`` by ``settle``:
@@ -20,9 +23,11 @@ work and no ticket is exported twice.  :meth:`DocumentExportStream.flush`
 finishes the tickets still inside the settle delay once the source is known
 to be complete (for example after the day is closed).
 
-Only pending tickets are carried from batch to batch, so the state stays
-the size of the settle window rather than of the history; the ``done`` log
-grows by one key row per document and is only read as keys.
+Header rows are deduplicated on the stream itself (``dropDuplicates`` keeps
+its keys in the state store), so a header sent twice never comes back after
+its ticket was finished.  Only pending tickets and recent lines are carried
+from batch to batch, so the work of a batch is the size of the settle window
+and of the batch, never of the history; ``done`` is written, not reread.
 """
 
 from __future__ import annotations
@@ -43,6 +48,7 @@ from tendero.streaming.state import BatchState
 
 DONE = ("bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, nro_reso string, "
         "fec_oper date, file_name string, status string")
+PENDING_LINES = ddl("det_vent") + ", _since bigint"
 
 
 class DocumentExportStream:
@@ -55,15 +61,17 @@ class DocumentExportStream:
     """
 
     def __init__(self, spark: SparkSession, tables: SalesTables, sel: Selection, out_dir: str,
-                 settle: dt.timedelta = dt.timedelta(hours=1)):
+                 settle: dt.timedelta = dt.timedelta(hours=1), line_horizon: int = 100):
         self.spark, self.tables, self.sel, self.out_dir, self.settle = spark, tables, sel, out_dir, settle
+        self.line_horizon = line_horizon
         state = f"{out_dir}/_state"
         self.headers = BatchState(spark, f"{state}/pending_headers", ddl("enc_vent"))
-        self.lines = BatchState(spark, f"{state}/pending_lines", ddl("det_vent"))
+        self.lines = BatchState(spark, f"{state}/pending_lines", PENDING_LINES)
         self.done = BatchState(spark, f"{state}/done", DONE)
+        self.unmatched = BatchState(spark, f"{state}/unmatched_lines", PENDING_LINES)
         # This batch's pending rows plus its new rows, written once and read by every later step.
         self.view_headers = BatchState(spark, f"{state}/view_headers", ddl("enc_vent"))
-        self.view_lines = BatchState(spark, f"{state}/view_lines", ddl("det_vent"))
+        self.view_lines = BatchState(spark, f"{state}/view_lines", PENDING_LINES)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         ev = events.persist()
@@ -83,12 +91,13 @@ class DocumentExportStream:
         self._advance(n, empty_h, empty_l, flush=True)
 
     def _advance(self, batch_id: int, new_h: DataFrame, new_l: DataFrame, flush: bool) -> None:
-        finished = self.done.read(before=batch_id).select(*DOC_KEY)
         eligible_new = new_h.join(eligible_keys(new_h, self.tables.resolutions, self.sel), DOC_KEY, "left_semi")
-        headers = (self.headers.latest(batch_id).unionByName(eligible_new)
-                   .join(finished, DOC_KEY, "left_anti"))
-        lines = (self.lines.latest(batch_id).unionByName(new_l)
-                 .join(finished, DOC_KEY, "left_anti"))
+        # Lines of tickets whose header arrived and is not eligible are not kept.
+        ineligible = new_h.select(*DOC_KEY).distinct().join(eligible_new.select(*DOC_KEY), DOC_KEY, "left_anti")
+        headers = self.headers.latest(batch_id).unionByName(eligible_new)
+        lines = (self.lines.latest(batch_id)
+                 .unionByName(new_l.withColumn("_since", F.lit(batch_id).cast("bigint")))
+                 .join(ineligible, DOC_KEY, "left_anti"))
         self.view_headers.write(headers, batch_id)
         self.view_lines.write(lines, batch_id)
         headers = self.view_headers.read_batch(batch_id)
@@ -104,12 +113,19 @@ class DocumentExportStream:
                 late = headers.groupBy(*DOC_KEY).agg(F.max("fec_grab").alias("_g"))
                 ready = late.filter(F.col("_g") <= F.lit(cutoff)).select(*DOC_KEY)
         t = self.tables.with_(headers=headers.join(ready, DOC_KEY, "left_semi"),
-                              lines=lines.join(ready, DOC_KEY, "left_semi"))
+                              lines=lines.drop("_since").join(ready, DOC_KEY, "left_semi"))
         res = exp.build_export(t, self.sel, materialize=True)
         write_named_files(res.documents, f"{self.out_dir}/xml", "file_name", "xml", skip_existing=True)
         self.done.write(res.manifest.select(*DOC_KEY, "fec_oper", "file_name", "status"), batch_id)
-        self.headers.write(headers.join(ready, DOC_KEY, "left_anti"), batch_id)
-        self.lines.write(lines.join(ready, DOC_KEY, "left_anti"), batch_id)
+        waiting = headers.join(ready, DOC_KEY, "left_anti")
+        left = lines.join(ready, DOC_KEY, "left_anti")
+        # Lines still waiting for their header are kept for line_horizon batches.
+        has_header = left.join(waiting.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
+        orphan = left.join(waiting.select(*DOC_KEY).distinct(), DOC_KEY, "left_anti")
+        expired = F.lit(flush) | (F.col("_since") <= F.lit(batch_id - self.line_horizon))
+        self.unmatched.write(orphan.filter(expired), batch_id)
+        self.headers.write(waiting, batch_id)
+        self.lines.write(has_header.unionByName(orphan.filter(~expired)), batch_id)
 
     def manifest(self) -> DataFrame:
         """Manifest rows of every finished ticket."""
@@ -123,8 +139,8 @@ def run_export_stream(spark: SparkSession, source_dir: str, job: DocumentExportS
     With the default trigger the query processes the files available now and
     stops; a rerun with the same ``out_dir`` resumes from its checkpoint.
     """
-    events = ticket_events(read_table_stream(spark, source_dir, "enc_vent", max_files),
-                           read_table_stream(spark, source_dir, "det_vent", max_files))
+    headers = read_table_stream(spark, source_dir, "enc_vent", max_files).dropDuplicates()
+    events = ticket_events(headers, read_table_stream(spark, source_dir, "det_vent", max_files))
     q = (events.writeStream.foreachBatch(job.process)
          .option("checkpointLocation", f"{job.out_dir}/_state/_checkpoint")
          .trigger(**(trigger or {"availableNow": True})).start())

@@ -112,6 +112,8 @@ def test_export_stream_writes_each_document_once_as_the_batch_export(spark, smal
 
     done = job.manifest()
     assert done.count() == done.select(*DOC_KEY).distinct().count()
+    # No line of a finished ticket is left over as unmatched.
+    assert job.unmatched.read().join(done, DOC_KEY, "left_semi").count() == 0
     streamed, batch = _digests(f"{out}/xml"), _digests(f"{batch_dir}/xml")
     # A key sent twice or a file name shared by two keys is rejected in batch;
     # the stream may finish such keys one at a time.  Everything else agrees.
