@@ -14,6 +14,7 @@ A key can hold more than a fraction ``share`` of the rows for at most
 
 from __future__ import annotations
 
+import time
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame
@@ -25,19 +26,23 @@ HOT_SHARE = 0.01
 BROADCAST_MAX_ROWS = 500_000
 
 # Findings per plan (``DataFrame.semanticHash``), so a job that joins the same
-# input several times measures it once.  A stale finding only changes which
-# path a row takes, never the result.
+# input several times measures it once.  A finding is trusted for
+# ``_SEEN_SECONDS`` only, since a table can grow while a session runs; a stale
+# hot-key list only changes which path a row takes, never the result.
 _SEEN: OrderedDict = OrderedDict()
 _SEEN_MAX = 512
+_SEEN_SECONDS = 600
 
 
 def _remember(kind: str, df: DataFrame, extra, compute):
     key = (kind, df.semanticHash(), extra)
-    if key in _SEEN:
+    now = time.monotonic()
+    if key in _SEEN and now - _SEEN[key][0] < _SEEN_SECONDS:
         _SEEN.move_to_end(key)
-        return _SEEN[key]
+        return _SEEN[key][1]
     value = compute()
-    _SEEN[key] = value
+    _SEEN[key] = (now, value)
+    _SEEN.move_to_end(key)
     if len(_SEEN) > _SEEN_MAX:
         _SEEN.popitem(last=False)
     return value
