@@ -95,3 +95,18 @@ def test_ingest_accounts_for_every_row(spark, odd, tmp_path):
         assert counts[name]["rows_kept"] + counts[name]["rows_quarantined"] == raw
         kept = spark.read.parquet(f"{out}/{name}")
         assert kept.count() == kept.distinct().count()
+
+
+def test_feed_write_replaces_the_previous_feed(spark, catalog, tmp_path):
+    t, records = catalog
+    out = str(tmp_path / "feed")
+    earlier = feed.catalog_build(t, "2024-06-30")
+    feed.write_catalog_feed(feed.catalog_feed(earlier), out)
+    feed.write_catalog_feed(feed.catalog_feed(records), out)
+    latest = {}
+    for r in records.select("bod_codi", feed._record_json().alias("j")).collect():
+        latest.setdefault(r["bod_codi"], []).append(json.loads(r["j"]))
+    for store, rows in latest.items():
+        on_disk = json.load(open(os.path.join(out, f"{store}.json"), encoding="utf-8"))
+        assert sorted(on_disk, key=lambda d: d["codigo_barras"]) == sorted(rows, key=lambda d: d["codigo_barras"])
+    assert not [n for n in os.listdir(out) if n.startswith(".")]
