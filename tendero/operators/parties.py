@@ -64,6 +64,10 @@ def buyer_names(buyers: DataFrame) -> DataFrame:
     return buyers.select("cod_tarj", *[v.alias(k) for k, v in buyer_name_columns().items()])
 
 
+def _null_text() -> Column:
+    return F.lit(None).cast("string")
+
+
 def buyer_geography(buyers: DataFrame, countries: DataFrame | None = None,
                     municipalities: DataFrame | None = None,
                     departments: DataFrame | None = None) -> DataFrame:
@@ -75,23 +79,27 @@ def buyer_geography(buyers: DataFrame, countries: DataFrame | None = None,
     mun_desc, ciu_codi; ``mae_ciud``: ciu_codi, ciu_desc); a lookup miss
     leaves them NULL.  The geography tables are small fixed dimensions.
     """
-    spark = buyers.sparkSession
-    if countries is None:
-        countries = spark.createDataFrame([], "codigo_alfa_2 string, nombre_comun string")
-    if municipalities is None:
-        municipalities = spark.createDataFrame([], "mun_codi string, mun_desc string, ciu_codi string")
-    if departments is None:
-        departments = spark.createDataFrame([], "ciu_codi string, ciu_desc string")
-    ctry = broadcast_if_bounded(countries.select(F.col("codigo_alfa_2").alias("cod_pais"),
-                                        F.col("nombre_comun").alias("country_name")))
-    muni = broadcast_if_bounded(municipalities.select("mun_codi", F.col("mun_desc").alias("municipality_name"),
-                                             F.col("ciu_codi").alias("_muni_dept")))
-    dept = broadcast_if_bounded(departments.select(F.col("ciu_codi").alias("department_code"),
-                                          F.col("ciu_desc").alias("department_name")))
-    out = (buyers.select("cod_tarj", "cod_pais", "mun_codi", "cod_ciud")
-           .join(ctry, "cod_pais", "left").join(muni, "mun_codi", "left")
-           .withColumn("department_code", F.coalesce(F.col("cod_ciud").cast("string"), "_muni_dept"))
-           .join(dept, "department_code", "left"))
+    out = buyers.select("cod_tarj", "cod_pais", "mun_codi", "cod_ciud")
+    # An absent lookup leaves its names NULL, as a left join with no match would.
+    if countries is not None:
+        out = out.join(broadcast_if_bounded(countries.select(
+            F.col("codigo_alfa_2").alias("cod_pais"), F.col("nombre_comun").alias("country_name"))),
+            "cod_pais", "left")
+    else:
+        out = out.withColumn("country_name", _null_text())
+    if municipalities is not None:
+        out = out.join(broadcast_if_bounded(municipalities.select(
+            "mun_codi", F.col("mun_desc").alias("municipality_name"), F.col("ciu_codi").alias("_muni_dept"))),
+            "mun_codi", "left")
+    else:
+        out = out.withColumns({"municipality_name": _null_text(), "_muni_dept": _null_text()})
+    out = out.withColumn("department_code", F.coalesce(F.col("cod_ciud").cast("string"), "_muni_dept"))
+    if departments is not None:
+        out = out.join(broadcast_if_bounded(departments.select(
+            F.col("ciu_codi").alias("department_code"), F.col("ciu_desc").alias("department_name"))),
+            "department_code", "left")
+    else:
+        out = out.withColumn("department_name", _null_text())
     return out.select("cod_tarj", F.col("cod_pais").alias("country_code"), "country_name",
                       "department_code", "department_name",
                       F.col("mun_codi").alias("municipality_code"), "municipality_name")
