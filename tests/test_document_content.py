@@ -43,3 +43,15 @@ def test_header_number_date_and_totals(spark, small, parsed):
         tot, expected = root.find("TOT"), totals[key]
         assert [tot.findtext(f"TOT_{i}") for i in (1, 3, 5, 7, 11, 13)] == \
             [expected[f"tot_{i}"] for i in (1, 3, 5, 7, 11, 13)]
+
+
+def test_buyer_block_belongs_to_the_documents_card(spark, small, parsed):
+    ids = {r["cod_tarj"]: r["buyer_id"] for r in jobs.buyer_identity(spark, small).collect()}
+    names = {}
+    for r in jobs.buyer_names(spark, small).collect():
+        names.setdefault(r["cod_tarj"], set()).add(r["display_name"])
+    assert parsed
+    for _, (_, root) in parsed.items():
+        card = root.findtext("ENC/ENC_3")
+        assert root.findtext("ADQ/ADQ_2") == ids[card]
+        assert root.findtext("ADQ/ADQ_6") in names[card]
