@@ -59,7 +59,8 @@ def catalog_build(t: SalesTables, as_of: dt.date | str, *, company: str = DEFAUL
     return catalog_records(attrs, suppliers, costs, prices, qty)
 
 
-def _record_json() -> F.Column:
+def record_json() -> F.Column:
+    """One catalog row as a JSON object with the 19 fields in order, NULLs kept."""
     return F.to_json(F.struct(*[F.col(c) for c in CATALOG_FIELDS]), {"ignoreNullFields": "false"})
 
 
@@ -72,7 +73,7 @@ def catalog_feed(records: DataFrame, stores: Iterable[str] | DataFrame | None =
     that have rows.
     """
     spark = records.sparkSession
-    recs = records.select("bod_codi", "codigo_barras", _record_json().alias("json"))
+    recs = records.select("bod_codi", "codigo_barras", record_json().alias("json"))
     # Range partitions are balanced by sampling, so a fragment holds about
     # 1/n of all rows however the stores are skewed.
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -109,5 +110,5 @@ def write_catalog_feed(fragments: DataFrame, out_dir: str) -> None:
 
 def write_catalog_lines(records: DataFrame, out_dir: str) -> None:
     """The catalog as JSON Lines partitioned by store, for bulk consumers."""
-    (records.select("bod_codi", _record_json().alias("value"))
+    (records.select("bod_codi", record_json().alias("value"))
             .write.mode("overwrite").partitionBy("bod_codi").text(out_dir))

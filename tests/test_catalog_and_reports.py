@@ -104,7 +104,7 @@ def test_feed_write_replaces_the_previous_feed(spark, catalog, tmp_path):
     feed.write_catalog_feed(feed.catalog_feed(earlier), out)
     feed.write_catalog_feed(feed.catalog_feed(records), out)
     latest = {}
-    for r in records.select("bod_codi", feed._record_json().alias("j")).collect():
+    for r in records.select("bod_codi", feed.record_json().alias("j")).collect():
         latest.setdefault(r["bod_codi"], []).append(json.loads(r["j"]))
     for store, rows in latest.items():
         on_disk = json.load(open(os.path.join(out, f"{store}.json"), encoding="utf-8"))
