@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import mixing, simhash
+from tendero.llm import decontamination, mixing, neighbours, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +27,13 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal digits, and the smallest id of its near-duplicate group."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), words=3, max_bits=2).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, by inner product."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of the item that the document holds."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
