@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import decontamination, mixing, neighbours, simhash, warc
+from tendero.llm import decontamination, mixing, neighbours, simhash, token_files, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +46,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(_table(spark, folder, "pages"))
     return warc.read_archives(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """What the token files of all documents hold: each one's place, number of ids and their checksum.
+
+    ``tokenizers`` is the folder of vocabulary files, ``TOKENIZER_DIR`` by default.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    written = token_files.write_tokens(_table(spark, folder, "documents"), vocabulary)
+    return token_files.read_tokens(*written).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
