@@ -7,7 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import decontamination, mixing, neighbours, simhash, token_files, warc
+from tendero.llm import decontamination, mixing, neighbours, simhash, subword_likelihood, token_files, warc
+
+
+def _vocabulary(name: str, tokenizers: str | None) -> str:
+    """The path of a vocabulary file in ``tokenizers``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,11 +54,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """What the token files of all documents hold: each one's place, number of ids and their checksum.
-
-    ``tokenizers`` is the folder of vocabulary files, ``TOKENIZER_DIR`` by default.
-    """
-    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    written = token_files.write_tokens(_table(spark, folder, "documents"), vocabulary)
+    """What the token files of all documents hold: each one's place, number of ids and their checksum."""
+    written = token_files.write_tokens(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json", tokenizers))
     return token_files.read_tokens(*written).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's probability under a subword model of the corpus, beside that of a plain word model."""
+    return subword_likelihood.score_documents(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model", tokenizers))
