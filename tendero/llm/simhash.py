@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
     groups = connected_components(links(distinct, max_bits))
     linked = distinct.join(groups, F.col("print") == F.col("node"))
     least = linked.groupBy("root").agg(F.min("least").alias("component"))
-    named = (distinct.join(linked.join(least, "root").select("print", "component"), "print", "left")
-                     .select("print", F.coalesce("component", "least").alias("component_id")))
+    named = saved(distinct.join(linked.join(least, "root").select("print", "component"), "print", "left")
+                          .select("print", F.coalesce("component", "least").alias("component_id")), "simhash")
     return (prints.join(named, "print", "left")
                   .select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))
