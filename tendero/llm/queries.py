@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import decontamination, mixing, neighbours, simhash, subword_likelihood, token_files, warc
+from tendero.llm import decontamination, language, main_text, mixing, neighbours, simhash, subword_likelihood, token_files, warc
 
 
 def _vocabulary(name: str, tokenizers: str | None) -> str:
@@ -63,3 +63,13 @@ def token_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None
 def document_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's probability under a subword model of the corpus, beside that of a plain word model."""
     return subword_likelihood.score_documents(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model", tokenizers))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return main_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's language and how sure it is, told by texts of known language, markup and address."""
+    return language.identify(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
