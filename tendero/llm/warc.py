@@ -78,8 +78,8 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
         "page_id", F.sha1("payload").alias("digest"))
     prints = saved(prints, "warc-digests")
     shared = prints.groupBy("digest").agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    referring = (prints.join(shared, "digest").where("page_id <> stored")
-                       .select("page_id", F.col("stored").alias("refers_to")).distinct())
+    referring = saved(prints.join(shared, "digest").where("page_id <> stored")
+                            .select("page_id", F.col("stored").alias("refers_to")).distinct(), "warc-references")
 
     def write(batches):
         files, path = filesystem(folder)
