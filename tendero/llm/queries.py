@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import decontamination, language, main_text, mixing, neighbours, simhash, subword_likelihood, token_files, warc
+from tendero.llm import decontamination, language, main_text, mixing, neighbours, quality, simhash, subword_likelihood, token_files, warc
 
 
 def _vocabulary(name: str, tokenizers: str | None) -> str:
@@ -55,7 +55,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """What the token files of all documents hold: each one's place, number of ids and their checksum."""
-    written = token_files.write_tokens(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json", tokenizers))
+    return tokens_of(_table(spark, folder, "documents"), tokenizers)
+
+
+def tokens_of(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Write ``docs`` to token files, and say what these hold of each document."""
+    written = token_files.write_tokens(docs, _vocabulary("word_bpe_49k.json", tokenizers))
     return token_files.read_tokens(*written).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -73,3 +78,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's language and how sure it is, told by texts of known language, markup and address."""
     return language.identify(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How surprising every document's text is to a model of trusted text, and whether its language allows that much."""
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return quality.judged(_table(spark, folder, "documents"), trusted).select("doc_id", "lang", "quality.*")

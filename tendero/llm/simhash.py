@@ -124,3 +124,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
                           .select("print", F.coalesce("component", "least").alias("component_id")), "simhash")
     return (prints.join(named, "print", "left")
                   .select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``.
+
+    Of rows that repeat its id one stays.  Rows without id stay, since none
+    of them can be named as a copy.
+    """
+    kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
