@@ -55,15 +55,27 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return values
 
 
+class _Remembered(dict):
+    """Values of a function, worked out once for each key."""
+
+    def __init__(self, of):
+        super().__init__()
+        self.of = of
+
+    def __missing__(self, key):
+        self[key] = value = self.of(key)
+        return value
+
+
 class WordEncoder:
     """A tokenizer that encodes each distinct word once.
 
-    For tokenizers that lower-case, drop white space and never join words:
-    a text's ids are then those of its words in a row.  A word of ASCII
-    letters goes straight to the vocabulary's merges, without the pipeline
-    for other scripts; commas and full stops after it are tokens apart.  A
-    text that names a special token is encoded whole, since these are found
-    before words are.
+    For byte-level tokenizers that lower-case, drop white space and never
+    join words: a text's ids are then those of its words in a row.  A word
+    of Latin letters goes straight to the vocabulary's merges, without the
+    pipeline for other scripts; commas and full stops after it are tokens
+    apart.  A text that names a special token is encoded whole, since these
+    are found before words are.
     """
 
     def __init__(self, path: str):
@@ -72,21 +84,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[bytes, bytes] = {}
+        # Byte-level vocabularies write a byte as a visible character: itself, or one from U+0100 on.
+        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+        shown = {b: chr(b) for b in range(256)} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.letters = {code: "".join(shown[b] for b in chr(code).encode()) for code in range(128, 256)}
+        self.words = _Remembered(self._word)
         self.bases: dict[bytes, bytes] = {}
 
     def _library(self, text: bytes) -> bytes:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _word(self, word: bytes) -> bytes:
-        lower = word.lower()
-        base = lower.rstrip(b".,")
-        if not (base.isalpha() and base.isascii()):
-            return self._library(word)
+        base = word.rstrip(b".,")
         if (ids := self.bases.get(base)) is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(base.decode())], self.dtype).tobytes()
-            self.bases[base] = ids
-        return ids + self._tail(lower[len(base):]) if len(base) < len(lower) else ids
+            text = base.decode().lower()
+            if not (text.isalpha() and max(text) <= "\xff"):
+                return self._library(word)
+            merged = self.tokenizer.model.tokenize(text if text.isascii() else text.translate(self.letters))
+            self.bases[base] = ids = np.array([t.id for t in merged], self.dtype).tobytes()
+        return ids + self._tail(word[len(base):]) if len(base) < len(word) else ids
 
     def _tail(self, marks: bytes) -> bytes:
         if marks not in self.bases:
@@ -102,10 +118,7 @@ class WordEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
             self.bases.clear()
-        known, words = self.words, text.split()
-        for word in {w for w in words if w not in known}:
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
