@@ -92,6 +92,8 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     shared = saved(index.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bit", "rest"))).where("n > 1"),
                    "simhash-index")
     found = _verified(shared.where(F.col("n") <= CROWDED), ["bit", "rest"], max_bits)
+    if parts == 1:  # no more than two fingerprints differ in one bit alone
+        return found.distinct()
     crowded = shared.where(F.col("n") > CROWDED)
     second = None
     for p in range(parts):
