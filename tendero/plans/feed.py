@@ -2,9 +2,8 @@
 
 ``catalog_build`` computes every store's catalog rows at once.  A feed is a
 JSON array per store; since one store may hold a large share of all rows,
-the array is never gathered into one row.  Rows are range-partitioned by
-store and barcode, each partition renders its slice of a store as one JSON
-fragment, and fragments concatenated in order give the store's array.
+the array is never gathered into one row.  Every catalog row is a fragment
+of its store's array, and the fragments in barcode order give the whole.
 Stores without rows get the error object instead.
 """
 
@@ -65,38 +64,30 @@ def record_json() -> F.Column:
 
 
 def catalog_feed(records: DataFrame, stores: Iterable[str] | DataFrame | None = None) -> DataFrame:
-    """Feed fragments ``(bod_codi, part, json)``, in barcode order within each store.
+    """Feed fragments ``(bod_codi, part, json)``, one per catalog row.
 
-    Concatenating a store's fragments by ``part`` gives its JSON array; a
-    requested store without rows gets one fragment holding the error object.
-    ``stores`` (codes or a table with ``bod_codi``) defaults to the stores
-    that have rows.
+    Concatenating a store's fragments by ``part``, the row's barcode, gives
+    its JSON array; a requested store without rows gets one fragment holding
+    the error object.  ``stores`` (codes or a table with ``bod_codi``)
+    defaults to the stores that have rows.
+
+    The array's brackets go by the store's first and last barcode, which are
+    the same however the rows are partitioned.
     """
-    spark = records.sparkSession
-    recs = records.select("bod_codi", "codigo_barras", record_json().alias("json"))
-    # Range partitions are balanced by sampling, so a fragment holds about
-    # 1/n of all rows however the stores are skewed.
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = recs.repartitionByRange(n, "bod_codi", "codigo_barras")
-    pid = F.spark_partition_id()
-    frags = (ranged.withColumn("_pid", pid)
-             .groupBy("bod_codi", "_pid")
-             .agg(F.array_sort(F.collect_list(F.struct("codigo_barras", "json"))).alias("_rows")))
-    frags = frags.select("bod_codi", "_pid", F.array_join(F.transform("_rows", lambda r: r["json"]), ",")
-                         .alias("_body"), F.size("_rows").alias("_n"))
-    bounds = frags.groupBy("bod_codi").agg(F.min("_pid").alias("_first"), F.max("_pid").alias("_last"))
-    # One row per store and partition: bounded by stores x partitions.
-    frags = frags.join(F.broadcast(bounds), "bod_codi")
-    body = F.concat(F.when(F.col("_pid") == F.col("_first"), F.lit("[")).otherwise(F.lit(",")),
-                    F.col("_body"),
-                    F.when(F.col("_pid") == F.col("_last"), F.lit("]")).otherwise(F.lit("")))
-    out = frags.select("bod_codi", F.col("_pid").cast("int").alias("part"), body.alias("json"))
+    recs = (records.select("bod_codi", F.col("codigo_barras").alias("part"), record_json().alias("_record"))
+                   .dropDuplicates(["bod_codi", "part"]))
+    ends = records.groupBy("bod_codi").agg(F.min("codigo_barras").alias("_first"), F.max("codigo_barras").alias("_last"))
+    # One row per store.
+    frags = recs.join(F.broadcast(ends), "bod_codi")
+    fragment = F.concat(F.when(F.col("part") == F.col("_first"), F.lit("[")).otherwise(F.lit(",")), F.col("_record"),
+                        F.when(F.col("part") == F.col("_last"), F.lit("]")).otherwise(F.lit("")))
+    out = frags.select("bod_codi", "part", fragment.alias("json"))
     if stores is None:
         return out
     req = stores.select("bod_codi").distinct() if isinstance(stores, DataFrame) else \
-        spark.createDataFrame([(s,) for s in stores], "bod_codi string")
-    missing = req.join(out.select("bod_codi").distinct(), "bod_codi", "left_anti")
-    err = missing.select("bod_codi", F.lit(0).alias("part"),
+        records.sparkSession.createDataFrame([(s,) for s in stores], "bod_codi string")
+    missing = req.join(F.broadcast(ends), "bod_codi", "left_anti")
+    err = missing.select("bod_codi", F.lit("").alias("part"),
                          F.to_json(F.struct(F.lit(EMPTY_STORE_ERROR).alias("error"),
                                             F.col("bod_codi").alias("cod_bodi"))).alias("json"))
     return out.unionByName(err)
@@ -106,9 +97,3 @@ def write_catalog_feed(fragments: DataFrame, out_dir: str) -> None:
     """One file per store, ``{out_dir}/{bod_codi}.json``, each replaced atomically."""
     named = fragments.withColumn("file_name", F.concat(F.col("bod_codi"), F.lit(".json")))
     write_concatenated_files(named, out_dir, "file_name", "part", "json")
-
-
-def write_catalog_lines(records: DataFrame, out_dir: str) -> None:
-    """The catalog as JSON Lines partitioned by store, for bulk consumers."""
-    (records.select("bod_codi", record_json().alias("value"))
-            .write.mode("overwrite").partitionBy("bod_codi").text(out_dir))

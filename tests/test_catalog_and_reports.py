@@ -42,6 +42,24 @@ def test_feed_fragments_join_into_one_array_per_store(spark, catalog):
     assert "999" in by_store and set(expected) >= {"001", "002"} & set(by_store)
 
 
+@pytest.mark.parametrize("partitions", ["16", "200"])
+def test_feeds_parse_however_the_rows_are_partitioned(spark, partitions):
+    rows = spark.range(4000).select(
+        F.lpad((F.pow(F.col("id"), F.lit(0.4))).cast("int").cast("string"), 3, "0").alias("bod_codi"),
+        *[F.lpad(F.col("id").cast("string"), 13, "0").alias(c) if c == "codigo_barras" else F.lit('a"b').alias(c)
+          for c in CATALOG_FIELDS])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        frags = feed.catalog_feed(rows.repartition(int(partitions))).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    by_store = {}
+    for r in sorted(frags, key=lambda r: (r["bod_codi"], r["part"])):
+        by_store.setdefault(r["bod_codi"], []).append(r["json"])
+    assert sum(len(json.loads("".join(parts))) for parts in by_store.values()) == 4000
+
+
 def test_feed_files_hold_the_same_rows_as_the_catalog(spark, catalog, tmp_path):
     _, records = catalog
     out = str(tmp_path / "feed")
