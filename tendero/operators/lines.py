@@ -106,6 +106,16 @@ def _net_of_excise() -> Column:
     return (F.col("val_vent") - _excise()).cast("decimal(29,5)")
 
 
+def _amount_and_rate() -> tuple[Column, Column]:
+    """``val_vent - excise`` as decimal(32,5) and ``100 + iva`` as decimal(6,2), both exact for every input."""
+    return F.col("val_vent") - _excise(), (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")
+
+
+def _times_iva(amount: Column) -> Column:
+    # decimal(32,5) x decimal(5,2) is decimal(38,7), exact; no line comes near 10^30.
+    return (amount * F.col("iva_porc")).cast("decimal(37,7)")
+
+
 def _vat_fraction() -> Column:
     # iva/100, exact at scale 4.
     return (F.col("iva_porc") / F.lit(100)).cast("decimal(8,4)")
@@ -127,8 +137,16 @@ def tax_split_columns(scale: int = CARRY_SCALE) -> dict[str, Column]:
     excise = ipo_valo * can_arti (exact); base = (val_vent - excise) /
     (1 + iva/100); vat = (val_vent - excise) * (iva/100) / (1 + iva/100),
     which equals val_vent - excise - base exactly.  NULL inputs or a zero
-    divisor give NULL.
+    divisor give NULL.  At 6 places any amount is exact; a larger ``scale``
+    leaves room for amounts below 10^14.
     """
+    if scale == 6:
+        amount, rate = _amount_and_rate()
+        return {
+            "excise": _excise(),
+            "base": quotient(amount * F.lit(100), rate, num_scale=5, den_type=(6, 2)),
+            "vat": quotient(_times_iva(amount), rate, num_scale=7, den_type=(6, 2)),
+        }
     return {
         "excise": _excise(),
         "base": quotient(_net_of_excise(), _vat_divisor(), num_scale=5, den_type=(8, 4), scale=scale),
@@ -152,11 +170,11 @@ def excise_rate_column() -> Column:
 
     100 * excise / base simplifies to excise * (100 + iva) / (val_vent - excise),
     one exact quotient.  0 when the amount is not positive; otherwise NULL
-    when an input is NULL or the base is 0.
+    when an input is NULL, the base is 0, or a VAT rate of -100 leaves none.
     """
-    num = _excise() * (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")     # scale 7
-    rate = quotient(num, _net_of_excise(), num_scale=7, den_type=(29, 5), scale=6)
-    return F.when(F.col("val_vent") <= 0, F.lit(0)).otherwise(rate).cast("decimal(38,6)")
+    amount, rate = _amount_and_rate()
+    share = quotient(_excise() * rate, amount, num_scale=7, den_type=(32, 5))
+    return (F.when(F.col("val_vent") <= 0, F.lit(0)).when(rate != 0, share)).cast("decimal(38,6)")
 
 
 def line_excise_rate(lines: DataFrame) -> DataFrame:
@@ -194,19 +212,19 @@ def line_tax_unpivot(lines: DataFrame) -> DataFrame:
 def net_value_columns() -> dict[str, Column]:
     """Net amount, net unit price and goods class of a line, exact to 6 places.
 
-    net = val_vent - vat and net_unit = val_unit - vat / can_arti, each as
-    one quotient over (1 + iva/100) (times can_arti) so that it rounds once.
+    With iva in per cent and amount = val_vent - excise, net = val_vent - vat
+    is (100 * val_vent + excise * iva) / (100 + iva), and net_unit =
+    val_unit - vat / can_arti is (val_unit * can_arti * (100 + iva) -
+    amount * iva) / (can_arti * (100 + iva)): one quotient each, so it rounds
+    once.  The sign of the VAT needs no division.
     """
-    div = _vat_divisor()
-    vat_num = _vat_numerator()                                                     # (29,9)
-    net_num = F.col("val_vent") * div - vat_num                                    # (31,9)
-    unit_num = (F.col("val_unit") * div).cast("decimal(20,6)") * F.col("can_arti") - vat_num
-    unit_den = div * F.col("can_arti")                                             # (21,7)
-    vat_sign = quotient(vat_num, div, num_scale=9, den_type=(8, 4), scale=CARRY_SCALE)
+    amount, rate = _amount_and_rate()
+    net = (F.col("val_vent") * F.lit(100) + _times_iva(_excise())).cast("decimal(38,7)")
+    whole = (F.col("val_unit") * F.col("can_arti") * rate).cast("decimal(37,7)") - _times_iva(amount)
+    vat_sign = F.signum(amount) * F.signum("iva_porc") * F.signum(rate)
     return {
-        "net": quotient(net_num, div, num_scale=9, den_type=(8, 4), scale=6),
-        "net_unit": F.when(F.col("can_arti") != 0,
-                           quotient(unit_num, unit_den, num_scale=9, den_type=(21, 7), scale=6)),
+        "net": quotient(net, rate, num_scale=7, den_type=(6, 2)),
+        "net_unit": quotient(whole, F.col("can_arti") * rate, num_scale=7, den_type=(19, 5)),
         "goods_class": F.when(vat_sign > 0, F.lit(TAXED_GOODS)).otherwise(F.lit(UNTAXED_GOODS)),
     }
 
@@ -219,20 +237,19 @@ def line_net_values(lines: DataFrame) -> DataFrame:
 def discount_columns() -> dict[str, Column]:
     """Discount detail of a line with ``val_dcto > 0``, else NULL columns.
 
-    pre_discount_base = base + val_dcto (6 places); ratio = val_dcto /
-    (base + val_dcto) as a fraction to 2 places, one exact quotient:
-    val_dcto * (1 + iva/100) / (val_vent - excise + val_dcto * (1 + iva/100)).
+    pre_discount_base = base + val_dcto = (100 * amount + val_dcto * (100 +
+    iva)) / (100 + iva) with amount = val_vent - excise, rounded to 6 places;
+    ratio = val_dcto / (base + val_dcto) as a fraction to 2 places.
     """
-    div = _vat_divisor()
+    amount, rate = _amount_and_rate()
     has = F.col("val_dcto") > 0
-    scaled_dcto = F.col("val_dcto") * div                                          # (27,6)
-    pre_num = _net_of_excise() + scaled_dcto                                       # (31,6)
-    pre = quotient(pre_num, div, num_scale=6, den_type=(8, 4), scale=6)
-    ratio = quotient(scaled_dcto, pre_num, num_scale=6, den_type=(31, 6), scale=2)
+    discount = F.col("val_dcto") * rate                                            # (25,4)
+    whole = (amount * F.lit(100)).cast("decimal(35,5)") + discount                 # (36,5)
+    ratio = F.round(F.try_divide(discount, whole), 2)
     return {
         "discount": F.when(has, F.col("val_dcto")),
-        "pre_discount_base": F.when(has, pre),
-        "ratio": F.when(has, ratio.cast("decimal(10,2)")),
+        "pre_discount_base": F.when(has, quotient(whole, rate, num_scale=5, den_type=(6, 2))),
+        "ratio": F.when(has & (rate != 0), ratio.cast("decimal(10,2)")),
     }
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+import random
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
+from fractions import Fraction
 
 from tendero.operators import lines as ln
 from frames import table
@@ -87,3 +89,45 @@ def test_resolve_items_packs_keep_their_code_and_unknown_items_drop(spark):
     assert got["7700000000099"]["description"] == "ARROZ X12"
     assert got["7700000000099"]["parent_code"] == "7700000000001"
     assert got["7700000000001"]["description"] == "ARROZ 500G"
+
+
+def _rounded(value, places=6):
+    """A fraction rounded half away from zero; None stays."""
+    if value is None:
+        return None
+    scaled = abs(value) * 10 ** places
+    whole = int(scaled + Fraction(1, 2))
+    return (-1 if value < 0 else 1) * D(whole).scaleb(-places, context=WIDE)
+
+
+WIDE = Context(prec=60)
+
+
+def test_line_values_equal_exact_fractions_over_the_full_column_types(spark):
+    rng = random.Random(7)
+    money = lambda: D(rng.choice([rng.randrange(10 ** 6), rng.randrange(-10 ** 6, 10 ** 18), 10 ** 18 - 1, 0])).scaleb(-2)
+    rows = [dict(KEY, tkt_nmro=i, tkt_cons=1, cod_barr="7700000000001", val_vent=money(), val_unit=money(),
+                 val_dcto=D(rng.randrange(1, 10 ** rng.choice([4, 8, 17]))).scaleb(-2), ipo_valo=D(rng.randrange(10 ** 5)).scaleb(-2),
+                 can_arti=rng.choice([D("0.000"), D("1.000"), D("0.735"), D("-2.000"), D("999999999.999"), None]),
+                 iva_porc=rng.choice([D("19.00"), D("5.25"), D("0.00"), D("-100.00"), D("-5.00"), D("7.77"), None])) for i in range(600)]
+    lines = table(spark, "det_vent", rows).cache()
+    by = lambda df: {r["tkt_nmro"]: r for r in df.collect()}
+    split, rate, net, discount = (by(f(lines)) for f in (ln.line_tax_split, ln.line_excise_rate, ln.line_net_values, ln.line_discount))
+    for row in rows:
+        v, u, d, ipo, q, iva = (None if row[c] is None else Fraction(row[c])
+                                for c in ("val_vent", "val_unit", "val_dcto", "ipo_valo", "can_arti", "iva_porc"))
+        i = row["tkt_nmro"]
+        excise = None if q is None else ipo * q
+        known = excise is not None and iva is not None and iva != -100
+        base = (v - excise) / (1 + iva / 100) if known else None
+        vat = v - excise - base if known else None
+        assert (split[i]["base"], split[i]["vat"]) == (_rounded(base), _rounded(vat)), row
+        wanted = Fraction(0) if v <= 0 else 100 * excise / base if base else None
+        assert rate[i]["excise_rate"] == _rounded(wanted), row
+        assert net[i]["net"] == _rounded(v - vat if known else None), row
+        assert net[i]["net_unit"] == _rounded(u - vat / q if known and q else None), row
+        assert (net[i]["goods_class"] == "Bienes Gravados") == (known and vat > 0), row
+        before = base + d if known else None
+        assert discount[i]["pre_discount_base"] == _rounded(before), row
+        if before is None or abs(d / before if before else 0) < 10 ** 7:
+            assert discount[i]["ratio"] == _rounded(d / before if before else None, 2), row
