@@ -3,8 +3,8 @@
 Each job has the signature ``job(spark, root, **params) -> DataFrame``:
 it reads the tables it needs from ``root`` (``{root}/{table}.parquet``),
 runs one operator or plan over all stores, and returns the result lazily.
-Jobs that write files put them in a new run folder under the shared
-checkpoint folder and return what they wrote.
+Jobs that write files put them in the folder that the caller names, or in a
+new one under the shared checkpoint folder, and return what they wrote.
 
 Parameters default to one reporting year: documents dated in
 ``DEFAULT_PERIOD`` and stock as of ``DEFAULT_AS_OF``.  Pass other values
@@ -235,7 +235,8 @@ _DOC_ROLES = ("headers", "lines", "payments", "returns", "buyers", "items", "pac
 
 
 def _doc_tables(spark, root) -> SalesTables:
-    return _t(spark, root, *_DOC_ROLES)
+    stores = spark.read.parquet(f"{root.rstrip('/')}/mae_bode.parquet").select("bod_codi")
+    return _t(spark, root, *_DOC_ROLES).with_(lookups={"mae_bode": stores})
 
 
 def document_headers(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
@@ -305,7 +306,7 @@ def assemble_documents(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOI
 
 def document_xml(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE) -> DataFrame:
     """XML text of every exportable eligible document."""
-    return docs.document_xml(assemble_documents(spark, root, period, doc_type))
+    return exp.build_export(_doc_tables(spark, root), _sel(doc_type, period)).documents.drop("file_name")
 
 
 def origin_references(spark, root, period=DEFAULT_PERIOD, doc_type: int = CREDIT_NOTE) -> DataFrame:
@@ -330,14 +331,29 @@ def document_manifest(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOIC
     return exp.document_manifest(selection.eligible_documents(t.headers, t.resolutions, _sel(doc_type, period)))
 
 
-def export_rejects(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE) -> DataFrame:
-    """Reasons why eligible documents cannot be exported."""
-    return exp.export_rejects(_doc_tables(spark, root), _sel(doc_type, period))
+def _logged(found: DataFrame, sel: Selection, log_dir: str) -> DataFrame:
+    """Append ``found`` to the error log in ``log_dir``; returns this run's rows with their time."""
+    at = dt.datetime.now(dt.timezone.utc)
+    kept = found.checkpoint(eager=True)
+    exp.append_error_log(exp.error_log_rows(kept, sel, logged_at=at), log_dir)
+    return kept.withColumn("logged_at", F.lit(at))
 
 
-def _export_job(spark, root, doc_type, period, job, resume=False) -> DataFrame:
+def export_rejects(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE, log_dir: str | None = None) -> DataFrame:
+    """Reasons why eligible documents cannot be exported, appended to the error log in ``log_dir``."""
+    sel = _sel(doc_type, period)
+    return _logged(exp.export_rejects(_doc_tables(spark, root), sel), sel, log_dir or run_dir(spark, "error_log")).drop("logged_at")
+
+
+def export_error_log(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE, log_dir: str | None = None) -> DataFrame:
+    """Every reason why an eligible document yields no XML, appended to the error log in ``log_dir``."""
+    sel = _sel(doc_type, period)
+    return _logged(exp.export_errors(_doc_tables(spark, root), sel), sel, log_dir or run_dir(spark, "error_log"))
+
+
+def _export_job(spark, root, doc_type, period, job, out_dir, resume=False) -> DataFrame:
     t = _doc_tables(spark, root)
-    out = run_dir(spark, job)
+    out = out_dir or run_dir(spark, job)
     exp.run_export(t, _sel(doc_type, period), out, resume=resume)
     manifest = spark.read.parquet(f"{out}/manifest")
     files = list_files(spark, f"{out}/xml")
@@ -345,42 +361,40 @@ def _export_job(spark, root, doc_type, period, job, resume=False) -> DataFrame:
                                                             "status", "size")
 
 
-def invoice_export(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
+def invoice_export(spark, root, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
     """Export eligible invoices: one XML file each, manifest and error log."""
-    return _export_job(spark, root, INVOICE, period, "invoice_export")
+    return _export_job(spark, root, INVOICE, period, "invoice_export", out_dir)
 
 
-def credit_note_export(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
+def credit_note_export(spark, root, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
     """Export eligible credit notes: one XML file each, manifest and error log."""
-    return _export_job(spark, root, CREDIT_NOTE, period, "credit_note_export")
+    return _export_job(spark, root, CREDIT_NOTE, period, "credit_note_export", out_dir)
 
 
-def document_export_run(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE) -> DataFrame:
-    """A resumable end-to-end export run; files already written are kept."""
-    return _export_job(spark, root, doc_type, period, "document_export_run", resume=True)
+def document_export_run(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE, out_dir: str | None = None) -> DataFrame:
+    """An end-to-end export run; files that an earlier run left in ``out_dir`` are kept."""
+    return _export_job(spark, root, doc_type, period, "document_export_run", out_dir, resume=True)
 
 
-def document_file_sink(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
+def document_file_sink(spark, root, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
     """Write each exportable invoice's XML to its own file; returns the files written."""
     res = exp.build_export(_doc_tables(spark, root), _sel(INVOICE, period))
-    out = run_dir(spark, "document_file_sink")
+    out = out_dir or run_dir(spark, "document_file_sink")
     write_named_files(res.documents, out, "file_name", "xml")
     return list_files(spark, out)
 
 
-def export_status_merge(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
-    """Merge a run's outcome per document into a status table (twice: a rerun changes nothing)."""
+def export_status_merge(spark, root, period=DEFAULT_PERIOD, table_dir: str | None = None) -> DataFrame:
+    """Merge a run's outcome per document into the status table in ``table_dir``."""
     t = _doc_tables(spark, root)
     sel = _sel(INVOICE, period)
     status = exp.run_status(exp.export_rejects(t, sel), selection.eligible_documents(t.headers, t.resolutions, sel))
-    table = run_dir(spark, "export_status")
-    exp.merge_status(spark, table, status)
-    return exp.merge_status(spark, table, status)
+    return exp.merge_status(spark, table_dir or run_dir(spark, "export_status"), status)
 
 
-def ingest_sales_tables(spark, root) -> DataFrame:
+def ingest_sales_tables(spark, root, out_dir: str | None = None) -> DataFrame:
     """Typed ingest of the raw tables with quarantine; counts per table."""
-    return ingest_tables(spark, root, run_dir(spark, "ingest"))
+    return ingest_tables(spark, root, out_dir or run_dir(spark, "ingest"))
 
 
 # --- inventory and catalog -------------------------------------------------------
@@ -506,9 +520,9 @@ def catalog_feed(spark, root, as_of=DEFAULT_AS_OF, stores=None) -> DataFrame:
     return feed.catalog_feed(feed.catalog_build(t, as_of), req)
 
 
-def catalog_feed_write(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write one feed file per store; returns the files written."""
-    out = run_dir(spark, "catalog_feed")
+def catalog_feed_write(spark, root, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write one feed file per store, in place of an earlier one in ``out_dir``; returns the files there."""
+    out = out_dir or run_dir(spark, "catalog_feed")
     feed.write_catalog_feed(catalog_feed(spark, root, as_of), out)
     return list_files(spark, out)
 
