@@ -595,17 +595,18 @@ def streaming_store_totals(spark, root) -> DataFrame:
     return job.result()
 
 
-def streaming_document_export(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE) -> DataFrame:
+def streaming_document_export(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE,
+                              out_dir: str | None = None) -> DataFrame:
     """Stream the header and line files of ``root`` into one XML file per eligible ticket.
 
-    Tickets are exported as they complete; after the available files the
-    remaining ones are flushed.  Returns the manifest of finished tickets.
+    The files available now are read, then the period's last day is closed,
+    which exports its tickets.  Returns the manifest of finished tickets.
     """
     from tendero.streaming.export import DocumentExportStream, run_export_stream
-    t = _t(spark, root, "payments", "returns", "buyers", "items", "packs", "resolutions")
-    job = DocumentExportStream(spark, t, _sel(doc_type, period), run_dir(spark, "streaming_document_export"))
+    job = DocumentExportStream(spark, lambda: _doc_tables(spark, root), _sel(doc_type, period),
+                               out_dir or run_dir(spark, "streaming_document_export"))
     run_export_stream(spark, root, job)
-    job.flush()
+    job.close(period[1])
     return job.manifest()
 
 

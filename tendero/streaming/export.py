@@ -1,44 +1,31 @@
-"""Streaming document export: each eligible ticket exported once, when complete.
-
-Headers and lines arrive as file streams in any order.  Each micro-batch
-(``foreachBatch``) keeps a small snapshot state next to the stream
-checkpoint:
-
-* ``pending_headers`` - eligible header rows not yet exported or rejected,
-* ``pending_lines``   - line rows of tickets not yet exported or rejected,
-  with the batch they arrived in,
-* ``done``            - per batch, the manifest rows (key, file name,
-  ``exported`` or ``rejected``) of the tickets it finished,
-* ``unmatched_lines`` - per batch, lines whose header did not arrive within
-  ``line_horizon`` batches (or by the final flush).
-
-A ticket is complete when the stream's recorded-time mark, the latest
-``fec_grab`` seen, has passed the ticket's own ``fec_grab`` by ``settle``:
-a till records a ticket's lines with its header, so by then they have all
-arrived.  Complete tickets go through the same build as the batch export
-(rejects, XML, file names) and their files are written with
-``skip_existing``.  Every state write of batch N overwrites batch N's own
-folder, so a batch replayed after a failure or restart repeats the same
-work and no ticket is exported twice.  :meth:`DocumentExportStream.flush`
-finishes the tickets still inside the settle delay once the source is known
-to be complete (for example after the day is closed).
-
-Header rows are deduplicated on the stream itself (``dropDuplicates`` keeps
-its keys in the state store), so a header sent twice never comes back after
-its ticket was finished.  Only pending tickets and recent lines are carried
-from batch to batch, so the work of a batch is the size of the settle window
-and of the batch, never of the history; ``done`` is written, not reread.
+"""Streaming document export: each eligible ticket exported once, when its day is closed.
+
+Headers and lines arrive as file streams in any order, and nothing in a row
+says how many lines its ticket has.  So the stream collects rows, and the
+end of a day, which the stores know, makes its tickets complete:
+``DocumentExportStream.close`` exports every ticket dated up to a day that
+has not been exported before.
+
+State lies next to the stream's checkpoint, in folders written whole by one
+micro-batch or one closing, so work repeated after a failure replaces itself:
+
+* ``headers``, ``lines`` - all rows received, by micro-batch,
+* ``open_lines``         - lines of tickets not closed yet, or without a header so far, as of a closing,
+* ``done``               - the outcome of each ticket a closing finished,
+* ``late_lines``         - lines that came after their ticket was exported, for correction by hand,
+* ``closings``           - each closing's day and the last micro-batch that it saw.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.functions.keys import DOC_KEY
-from tendero.operators.selection import Selection, eligible_keys
+from tendero.operators.selection import Selection, eligible_documents
 from tendero.plans import export as exp
 from tendero.sinks.files import write_named_files
 from tendero.sources.bundle import SalesTables
@@ -48,88 +35,67 @@ from tendero.streaming.state import BatchState
 
 DONE = ("bod_codi string, caj_codi string, eve_codi int, tkt_nmro bigint, nro_reso string, "
         "fec_oper date, file_name string, status string")
-PENDING_LINES = ddl("det_vent") + ", _since bigint"
 
 
 class DocumentExportStream:
     """Exports the tickets of ``sel`` from header and line streams into ``out_dir``.
 
-    ``tables`` supplies the lookup tables of the document build (buyers,
-    items, packs, payments, returns, resolutions); headers and lines come
-    from the stream.  Files go to ``{out_dir}/xml`` and state to
-    ``{out_dir}/_state``.
+    ``tables`` gives the other tables of the document build (buyers, items,
+    packs, payments, returns, resolutions).  It is called for each closing,
+    so payments and returns recorded since the last one are seen.  Files go
+    to ``{out_dir}/xml`` and state to ``{out_dir}/_state``.
     """
 
-    def __init__(self, spark: SparkSession, tables: SalesTables, sel: Selection, out_dir: str,
-                 settle: dt.timedelta = dt.timedelta(hours=1), line_horizon: int = 100):
-        self.spark, self.tables, self.sel, self.out_dir, self.settle = spark, tables, sel, out_dir, settle
-        self.line_horizon = line_horizon
-        state = f"{out_dir}/_state"
-        self.headers = BatchState(spark, f"{state}/pending_headers", ddl("enc_vent"))
-        self.lines = BatchState(spark, f"{state}/pending_lines", PENDING_LINES)
-        self.done = BatchState(spark, f"{state}/done", DONE)
-        self.unmatched = BatchState(spark, f"{state}/unmatched_lines", PENDING_LINES)
-        # This batch's pending rows plus its new rows, written once and read by every later step.
-        self.view_headers = BatchState(spark, f"{state}/view_headers", ddl("enc_vent"))
-        self.view_lines = BatchState(spark, f"{state}/view_lines", PENDING_LINES)
+    def __init__(self, spark: SparkSession, tables: Callable[[], SalesTables], sel: Selection, out_dir: str):
+        self.spark, self.tables, self.sel, self.out_dir = spark, tables, sel, out_dir
+        state = lambda name, schema: BatchState(spark, f"{out_dir}/_state/{name}", schema)
+        self.headers, self.lines = state("headers", ddl("enc_vent")), state("lines", ddl("det_vent"))
+        self.open_lines, self.late_lines = state("open_lines", ddl("det_vent")), state("late_lines", ddl("det_vent"))
+        self.done, self.closings = state("done", DONE), state("closings", "until date, seen bigint")
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        ev = events.persist()
-        h_cols = [c for c, _ in SCHEMAS["enc_vent"]]
-        l_cols = [c for c, _ in SCHEMAS["det_vent"]]
-        new_h = ev.filter(F.col("kind") == "H").select(*h_cols)
-        new_l = ev.filter(F.col("kind") == "L").select(*l_cols)
-        self._advance(batch_id, new_h, new_l, flush=False)
-        ev.unpersist()
-
-    def flush(self) -> None:
-        """Finish every pending ticket, as a batch after the last one."""
-        ids = self.headers.batch_ids() + self.done.batch_ids()
-        n = (max(ids) + 1) if ids else 0
-        empty_h = self.spark.createDataFrame([], ddl("enc_vent"))
-        empty_l = self.spark.createDataFrame([], ddl("det_vent"))
-        self._advance(n, empty_h, empty_l, flush=True)
-
-    def _advance(self, batch_id: int, new_h: DataFrame, new_l: DataFrame, flush: bool) -> None:
-        eligible_new = new_h.join(eligible_keys(new_h, self.tables.resolutions, self.sel), DOC_KEY, "left_semi")
-        # Lines of tickets whose header arrived and is not eligible are not kept.
-        ineligible = new_h.select(*DOC_KEY).distinct().join(eligible_new.select(*DOC_KEY), DOC_KEY, "left_anti")
-        headers = self.headers.latest(batch_id).unionByName(eligible_new)
-        lines = (self.lines.latest(batch_id)
-                 .unionByName(new_l.withColumn("_since", F.lit(batch_id).cast("bigint")))
-                 .join(ineligible, DOC_KEY, "left_anti"))
-        self.view_headers.write(headers, batch_id)
-        self.view_lines.write(lines, batch_id)
-        headers = self.view_headers.read_batch(batch_id)
-        lines = self.view_lines.read_batch(batch_id)
-        if flush:
-            ready = headers.select(*DOC_KEY).distinct()
-        else:
-            mark = headers.unionByName(new_h).agg(F.max("fec_grab")).first()[0]
-            if mark is None:
-                ready = headers.select(*DOC_KEY).limit(0)
-            else:
-                cutoff = mark - self.settle
-                late = headers.groupBy(*DOC_KEY).agg(F.max("fec_grab").alias("_g"))
-                ready = late.filter(F.col("_g") <= F.lit(cutoff)).select(*DOC_KEY)
-        t = self.tables.with_(headers=headers.join(ready, DOC_KEY, "left_semi"),
-                              lines=lines.drop("_since").join(ready, DOC_KEY, "left_semi"))
-        res = exp.build_export(t, self.sel, materialize=True)
-        write_named_files(res.documents, f"{self.out_dir}/xml", "file_name", "xml", skip_existing=True)
-        self.done.write(res.manifest.select(*DOC_KEY, "fec_oper", "file_name", "status"), batch_id)
-        waiting = headers.join(ready, DOC_KEY, "left_anti")
-        left = lines.join(ready, DOC_KEY, "left_anti")
-        # Lines still waiting for their header are kept for line_horizon batches.
-        has_header = left.join(waiting.select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
-        orphan = left.join(waiting.select(*DOC_KEY).distinct(), DOC_KEY, "left_anti")
-        expired = F.lit(flush) | (F.col("_since") <= F.lit(batch_id - self.line_horizon))
-        self.unmatched.write(orphan.filter(expired), batch_id)
-        self.headers.write(waiting, batch_id)
-        self.lines.write(has_header.unionByName(orphan.filter(~expired)), batch_id)
+        """Keep the rows of one micro-batch."""
+        rows = events.persist()
+        for kind, table, state in (("H", "enc_vent", self.headers), ("L", "det_vent", self.lines)):
+            state.write(rows.filter(F.col("kind") == kind).select(*[c for c, _ in SCHEMAS[table]]), batch_id)
+        rows.unpersist()
+
+    def close(self, until: dt.date) -> None:
+        """Export all tickets dated up to ``until`` that no earlier closing finished.
+
+        Original sales are looked up among all headers received.  A document
+        whose file name an earlier closing used is rejected.
+        """
+        earlier = self.closings.batch_ids()
+        n = earlier[-1] + 1 if earlier else 0
+        seen = self.closings.read_batch(earlier[-1]).first().seen if earlier else -1
+        headers, finished = self.headers.read(), self.done.read(before=n)
+        lines = self.open_lines.latest(n).unionByName(self.lines.read(after=seen))
+        closed = (headers.filter(F.col("fec_oper") <= F.lit(until))
+                         .join(finished.select(*DOC_KEY), DOC_KEY, "left_anti").checkpoint(eager=True))
+
+        t = self.tables().with_(headers=headers, lines=lines)
+        res = exp.build_export(t, self.sel, eligible=eligible_documents(closed, t.resolutions, self.sel), materialize=True)
+        used = finished.filter("status = 'exported'").select("file_name").distinct().withColumn("_used", F.lit(True))
+        write_named_files(res.documents.join(used, "file_name", "left_anti"), f"{self.out_dir}/xml", "file_name", "xml",
+                          skip_existing=True)
+        status = F.when(F.col("_used"), F.lit("rejected")).otherwise(F.col("status"))
+        outcome = res.manifest.join(used, "file_name", "left").select(*DOC_KEY, "fec_oper", "file_name", status.alias("status"))
+        others = (closed.select(*DOC_KEY, "fec_oper").distinct().join(outcome.select(*DOC_KEY), DOC_KEY, "left_anti")
+                        .select("*", F.lit(None).cast("string").alias("file_name"), F.lit("not eligible").alias("status")))
+        self.done.write(outcome.unionByName(others), n)
+
+        late = lines.join(finished.filter("status <> 'not eligible'").select(*DOC_KEY).distinct(), DOC_KEY, "left_semi")
+        self.late_lines.write(late, n)
+        settled = finished.select(*DOC_KEY).unionByName(closed.select(*DOC_KEY))
+        self.open_lines.write(lines.join(settled, DOC_KEY, "left_anti"), n)
+        # Written last: a closing counts once all of the above is there.
+        last = max(self.headers.batch_ids(), default=seen)
+        self.closings.write(self.spark.createDataFrame([(until, last)], self.closings.schema), n)
 
     def manifest(self) -> DataFrame:
-        """Manifest rows of every finished ticket."""
-        return self.done.read()
+        """Key, date, file name and outcome of every eligible ticket finished so far."""
+        return self.done.read().filter("status <> 'not eligible'")
 
 
 def run_export_stream(spark: SparkSession, source_dir: str, job: DocumentExportStream, *,
@@ -139,8 +105,8 @@ def run_export_stream(spark: SparkSession, source_dir: str, job: DocumentExportS
     With the default trigger the query processes the files available now and
     stops; a rerun with the same ``out_dir`` resumes from its checkpoint.
     """
-    headers = read_table_stream(spark, source_dir, "enc_vent", max_files).dropDuplicates()
-    events = ticket_events(headers, read_table_stream(spark, source_dir, "det_vent", max_files))
+    events = ticket_events(read_table_stream(spark, source_dir, "enc_vent", max_files),
+                           read_table_stream(spark, source_dir, "det_vent", max_files))
     q = (events.writeStream.foreachBatch(job.process)
          .option("checkpointLocation", f"{job.out_dir}/_state/_checkpoint")
          .trigger(**(trigger or {"availableNow": True})).start())

@@ -32,13 +32,15 @@ class BatchState:
         """Rows written by one batch."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Rows of all batches, or of the batches before ``before``."""
+    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Rows of all batches, or of those before ``before`` and after ``after``."""
         if not _exists(self.path):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
+        if after is not None:
+            df = df.filter(F.col("batch_id") > after)
         return df.drop("batch_id")
 
     def batch_ids(self) -> list[int]:

@@ -7,6 +7,7 @@ same state folder sees the rest.  Every row of the tables arrives once.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -17,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tendero import jobs
-from tendero.functions.keys import DOC_KEY, INVOICE
+from tendero.functions.keys import CREDIT_NOTE, INVOICE
 from tendero.operators import inventory, reports
 from tendero.plans import export as exp
 from tendero.sources.tables import read_table
@@ -95,31 +96,28 @@ def _digests(folder):
             for n in os.listdir(folder) if not n.startswith(".")}
 
 
-def test_export_stream_writes_each_document_once_as_the_batch_export(spark, small, arrivals, tmp_path):
-    live, deliver = arrivals
-    tables = jobs._doc_tables(spark, small)
-    static = tables.with_(headers=None, lines=None)
-    sel = jobs._sel(INVOICE)
-    out = str(tmp_path / "stream")
-    deliver(0, 2)
-    run_export_stream(spark, live, DocumentExportStream(spark, static, sel, out), max_files=1)
-    deliver(2, PARTS)
-    job = DocumentExportStream(spark, static, sel, out)
-    run_export_stream(spark, live, job, max_files=1)
-    job.flush()
-    batch_dir = str(tmp_path / "batch")
+@pytest.mark.parametrize("first, doc_type", [("enc_vent", INVOICE), ("det_vent", CREDIT_NOTE), (None, CREDIT_NOTE)])
+def test_export_stream_equals_the_batch_export_in_any_order_of_arrival(spark, small, tmp_path, first, doc_type):
+    live, out, batch_dir = str(tmp_path / "live"), str(tmp_path / "stream"), str(tmp_path / "batch")
+    files = {t: _split(small, str(tmp_path / "staged"), t, 2) for t in ("enc_vent", "det_vent")}
+    for t in files:
+        os.makedirs(f"{live}/{t}")
+    sel, tables = jobs._sel(doc_type), jobs._doc_tables(spark, small)
+    for part in (0, 1):
+        for t, paths in files.items():
+            # One table arrives whole before the other, or half of each at a time.
+            for p in paths[part:part + 1] if first is None else paths if (t == first) == (part == 0) else []:
+                os.link(p, f"{live}/{t}/{os.path.basename(p)}")
+        job = DocumentExportStream(spark, lambda: jobs._doc_tables(spark, small), sel, out)
+        run_export_stream(spark, live, job)
+        if part == 0:
+            job.close(dt.date(2023, 12, 31))  # no ticket is that old
+            assert job.manifest().count() == 0
+    job.close(sel.date_to)
     res = exp.run_export(tables, sel, batch_dir)
-
-    done = job.manifest()
-    assert done.count() == done.select(*DOC_KEY).distinct().count()
-    # No line of a finished ticket is left over as unmatched.
-    assert job.unmatched.read().join(done, DOC_KEY, "left_semi").count() == 0
     streamed, batch = _digests(f"{out}/xml"), _digests(f"{batch_dir}/xml")
-    # A key sent twice or a file name shared by two keys is rejected in batch;
-    # the stream may finish such keys one at a time.  Everything else agrees.
-    ambiguous = {r["file_name"] for r in exp.document_manifest(
-        res.rejects.filter(F.col("reason").isin("duplicate_key", "file_name_collision"))
-        .join(tables.headers, DOC_KEY).select(*DOC_KEY, "fec_oper")).collect()}
-    assert set(batch) <= set(streamed)
-    assert set(streamed) - set(batch) <= ambiguous
-    assert all(streamed[n] == batch[n] for n in batch)
+    assert batch and streamed == batch
+    assert_same_rows(rows_of(job.manifest()), rows_of(res.manifest.drop("name_count")))
+    assert job.late_lines.read().count() == 0
+    job.close(sel.date_to)
+    assert job.manifest().count() == res.manifest.count()
