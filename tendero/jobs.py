@@ -43,6 +43,11 @@ def _t(spark, root, *roles) -> SalesTables:
     return SalesTables.load(spark, root, list(roles))
 
 
+def _lookups(spark, root, *names) -> dict[str, DataFrame]:
+    """Optional tables of ``root`` by name, as they are."""
+    return {n: spark.read.parquet(f"{root.rstrip('/')}/{n}.parquet") for n in names}
+
+
 def _sel(doc_type: int = INVOICE, period=DEFAULT_PERIOD, **kw) -> Selection:
     return Selection(doc_type, period[0], period[1], **kw)
 
@@ -132,7 +137,7 @@ def issuer_profile(spark, root, period=DEFAULT_PERIOD, issuer: parties.Issuer =
 
 def item_supplier(spark, root) -> DataFrame:
     """Supplier code and display name of every item."""
-    return parties.item_supplier(read_table(spark, root, "mae_arti"))
+    return parties.item_supplier(read_table(spark, root, "mae_arti"), _lookups(spark, root, "mae_nits")["mae_nits"])
 
 
 # --- lines and taxes ------------------------------------------------------------
@@ -235,8 +240,7 @@ _DOC_ROLES = ("headers", "lines", "payments", "returns", "buyers", "items", "pac
 
 
 def _doc_tables(spark, root) -> SalesTables:
-    stores = spark.read.parquet(f"{root.rstrip('/')}/mae_bode.parquet").select("bod_codi")
-    return _t(spark, root, *_DOC_ROLES).with_(lookups={"mae_bode": stores})
+    return _t(spark, root, *_DOC_ROLES).with_(lookups=_lookups(spark, root, "mae_bode"))
 
 
 def document_headers(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
@@ -486,9 +490,9 @@ def markup_cascade(spark, root) -> DataFrame:
 
 
 def item_cost(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Unit cost per store barcode times the pack factor."""
-    t = _t(spark, root, "assortment", "packs", "items")
-    return pricing.item_cost(t.assortment, t.packs, t.items, as_of)
+    """Unit cost per store barcode from period cost, tariff or master cost, times the pack factor."""
+    t, costs = _t(spark, root, "assortment", "packs", "items"), _lookups(spark, root, "mae_cosp", "mae_tari")
+    return pricing.item_cost(t.assortment, t.packs, t.items, as_of, inv.DEFAULT_COMPANY, costs["mae_cosp"], costs["mae_tari"])
 
 
 def quantity_prices(spark, root) -> DataFrame:
@@ -503,9 +507,13 @@ def quantity_prices(spark, root) -> DataFrame:
 _CATALOG_ROLES = ("assortment", "packs", "items", "ledger", "headers", "lines", "orders", "order_lines")
 
 
+def _catalog_tables(spark, root) -> SalesTables:
+    return _t(spark, root, *_CATALOG_ROLES).with_(lookups=_lookups(spark, root, "mae_nits", "mae_cosp", "mae_tari"))
+
+
 def catalog_build(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All stores' 19-field catalog rows."""
-    return feed.catalog_build(_t(spark, root, *_CATALOG_ROLES), as_of)
+    return feed.catalog_build(_catalog_tables(spark, root), as_of)
 
 
 def catalog_records(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -515,7 +523,7 @@ def catalog_records(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def catalog_feed(spark, root, as_of=DEFAULT_AS_OF, stores=None) -> DataFrame:
     """Per-store JSON feed fragments; every store of the assortment is requested."""
-    t = _t(spark, root, *_CATALOG_ROLES)
+    t = _catalog_tables(spark, root)
     req = stores if stores is not None else t.assortment.select("bod_codi").distinct()
     return feed.catalog_feed(feed.catalog_build(t, as_of), req)
 
@@ -553,6 +561,16 @@ def payment_mix_by_store(spark, root) -> DataFrame:
     return reports.payment_mix_by_store(t.headers, t.payments)
 
 
+def invoice_number_gaps(spark, root) -> DataFrame:
+    """Invoice numbers missing from each resolution's sequence, as runs."""
+    return reports.invoice_number_gaps(read_table(spark, root, "enc_vent", normalize=False))
+
+
+def excess_returns(spark, root) -> DataFrame:
+    """Sold items of which credit notes returned more than the original invoice sold."""
+    return reports.excess_returns(*(read_table(spark, root, n, normalize=False) for n in ("cam_merc", "enc_vent", "det_vent")))
+
+
 def late_recorded_tickets(spark, root, max_delay_hours: int = 24) -> DataFrame:
     """Tickets recorded more than the delay after their operating day."""
     return reports.late_recorded_tickets(read_table(spark, root, "enc_vent"), max_delay_hours)

@@ -20,16 +20,14 @@ from tendero.sources.schemas import SCHEMAS
 def typed(df: DataFrame, name: str, *, normalize: bool = True) -> DataFrame:
     """Project ``df`` onto the declared schema of table ``name``.
 
-    Columns missing from ``df`` become typed NULLs.  With ``normalize``,
+    A declared column that ``df`` lacks is an error.  With ``normalize``,
     empty text becomes NULL; dates and numbers are untouched, so their
     filters still reach the Parquet scan.
     """
-    have = set(df.columns)
+    if missing := [c for c, _ in SCHEMAS[name] if c not in df.columns]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     cols = []
     for c, t in SCHEMAS[name]:
-        if c not in have:
-            cols.append(F.lit(None).cast(t).alias(c))
-            continue
         col = F.col(c)
         if t == "string":
             col = col.cast("string")
