@@ -18,9 +18,11 @@ from __future__ import annotations
 import os
 import posixpath
 import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ from tendero.llm.storage import filesystem, new_folder, saved
 
 #: For each control byte the byte lengths of its four values.
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], np.uint8)
-#: Words whose ids a task remembers at once.
+#: Words whose ids a task remembers from one group of texts to the next.
 REMEMBERED = 1_000_000
+#: Text that a task encodes at once.
+GROUP_BYTES = 64 << 20
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -55,20 +59,8 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return values
 
 
-class _Remembered(dict):
-    """Values of a function, worked out once for each key."""
-
-    def __init__(self, of):
-        super().__init__()
-        self.of = of
-
-    def __missing__(self, key):
-        self[key] = value = self.of(key)
-        return value
-
-
 class WordEncoder:
-    """A tokenizer that encodes each distinct word once.
+    """A tokenizer that encodes each distinct word of a group of texts once.
 
     For byte-level tokenizers that lower-case, drop white space and never
     join words: a text's ids are then those of its words in a row.  A word
@@ -82,13 +74,13 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
+        self.code = self.dtype.char
         # Byte-level vocabularies write a byte as a visible character: itself, or one from U+0100 on.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         shown = {b: chr(b) for b in range(256)} | {b: chr(256 + i) for i, b in enumerate(hidden)}
         self.letters = {code: "".join(shown[b] for b in chr(code).encode()) for code in range(128, 256)}
-        self.words = _Remembered(self._word)
         self.bases: dict[bytes, bytes] = {}
 
     def _library(self, text: bytes) -> bytes:
@@ -101,7 +93,7 @@ class WordEncoder:
             if not (text.isalpha() and max(text) <= "\xff"):
                 return self._library(word)
             merged = self.tokenizer.model.tokenize(text if text.isascii() else text.translate(self.letters))
-            self.bases[base] = ids = np.array([t.id for t in merged], self.dtype).tobytes()
+            self.bases[base] = ids = array(self.code, [t.id for t in merged]).tobytes()
         return ids + self._tail(word[len(base):]) if len(base) < len(word) else ids
 
     def _tail(self, marks: bytes) -> bytes:
@@ -109,29 +101,59 @@ class WordEncoder:
             self.bases[marks] = self._library(marks)
         return self.bases[marks]
 
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of a UTF-8 text as little-endian numbers of ``dtype``."""
-        if not text:
-            return b""
-        if any(s in text for s in self.special):
-            return self._library(text)
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.BinaryArray:
+        """The ids of each text and ``end_id``, as numbers of ``dtype``."""
+        if len(self.bases) > REMEMBERED:
             self.bases.clear()
-        return b"".join(map(self.words.__getitem__, text.split()))
+        texts = texts.fill_null("")
+        special = np.zeros(len(texts), bool)
+        for token in self.special:
+            special |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        whole = {int(i): self._library(texts[int(i)].as_py().encode()) for i in np.nonzero(special)[0]}
+        if whole:
+            texts = pc.if_else(pa.array(special), "", texts)
+
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = [self._word(w) for w in words.dictionary.cast(pa.binary()).to_pylist()]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        known, first = np.frombuffer(b"".join(ids), self.dtype), np.cumsum(size) - size
+        at = words.indices.to_numpy()
+        after = np.concatenate([[0], np.cumsum(size[at])])  # ids up to each word
+        found = known[np.repeat(first[at] - after[:-1], size[at]) + np.arange(after[-1])]
+
+        # Each text's ids and its end, one after the other.
+        bounds = after[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        ends = bounds[1:] + np.arange(len(texts))
+        out = np.full(len(found) + len(texts), end_id, self.dtype)
+        out[np.arange(len(found)) + np.repeat(np.arange(len(texts)), np.diff(bounds))] = found
+        offsets = np.concatenate([[0], ends + 1]).astype(np.int32) * self.dtype.itemsize
+        encoded = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(out)])
+        if whole:
+            end = np.array([end_id], self.dtype).tobytes()
+            encoded = pa.array([whole[i] + end if i in whole else x for i, x in enumerate(encoded.to_pylist())], pa.binary())
+        return encoded
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of every text and ``end_id``, as binary numbers of the vocabulary's width."""
+    """``(doc_id, ids)``: the token ids of every text and ``end_id``, as binary numbers of the vocabulary's width.
+
+    Most of the work is in words that a task hasn't met before, so it takes
+    four partitions where there are enough for all cores.
+    """
     def encode(batches):
         encoder = WordEncoder(tokenizer)
-        end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            ids, texts = batch["doc_id"], batch["text"].to_pylist()
-            for i in range(0, len(texts), 500):
-                yield pa.RecordBatch.from_arrays([ids[i:i + 500], pa.array([encoder.encode(t) + end for t in texts[i:i + 500]])],
-                                                 names=["doc_id", "ids"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(encode, "doc_id long, ids binary")
+            # Long texts go in smaller groups, so memory is bounded by a group or one text.
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(size // GROUP_BYTES, prepend=0, append=-1))
+            for start, end in zip([0, *cuts[:-1]], cuts):
+                if end > start:
+                    part = batch.slice(start, end - start)
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], encoder.encode(part["text"], end_id)], names=["doc_id", "ids"])
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions() // 4)
+    return rows.coalesce(tasks).mapInArrow(encode, "doc_id long, ids binary")
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 1) -> tuple[str, DataFrame]:
