@@ -382,7 +382,7 @@ def document_export_run(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVO
 
 def document_file_sink(spark, root, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
     """Write each exportable invoice's XML to its own file; returns the files written."""
-    res = exp.build_export(_doc_tables(spark, root), _sel(INVOICE, period))
+    res = exp.build_export(_doc_tables(spark, root), _sel(INVOICE, period), materialize=True)
     out = out_dir or run_dir(spark, "document_file_sink")
     write_named_files(res.documents, out, "file_name", "xml")
     return list_files(spark, out)
