@@ -20,6 +20,8 @@ ORDER = 4
 CLASSES = 48
 #: Characters of ordinary text added to every document, so that short ones aren't judged by a few letters.
 PADDING = 100
+#: With so many trusted documents, a language's own spread counts as much as that of all languages.
+FEW = 50
 
 
 def _classes() -> np.ndarray:
@@ -104,9 +106,11 @@ def judged(docs: DataFrame, trusted: DataFrame, sample: int = 20_000, quantile:
     ``trusted`` names documents known to be well written (``doc_id``); the
     model learns from at most ``sample`` of them, chosen by a hash.
     ``surprise`` is the logarithm of a document's perplexity per character.
-    ``most`` is what its language allows: the ``quantile`` of the trusted
-    documents' surprise, and ``slack`` times the way there from their median
-    on top.  A document is ``good`` up to that.
+    ``most`` is what its language allows: the ``quantile`` of the surprise of
+    all its trusted documents, and ``slack`` times the way there from their
+    median on top.  A document is ``good`` up to that.  The fewer trusted
+    documents a language has, the more the way from its median is that of all
+    languages together, since few documents don't show how far good ones spread.
 
     Two models learn from half of the documents each, and each judges the
     other half, so none is judged by a model that knows it.  A language
@@ -117,7 +121,7 @@ def judged(docs: DataFrame, trusted: DataFrame, sample: int = 20_000, quantile:
     """
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
     named = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample)
-    known = saved(docs.join(F.broadcast(named), "doc_id", "left_semi").select("lang", "text", half.alias("half")), "trusted")
+    known = saved(docs.join(F.broadcast(named), "doc_id", "left_semi").select("text", half.alias("half")), "trusted")
     counts = _count(known)
     models = [kneser_ney(c) for c in reversed(counts)]
     usual = -sum(float(c @ m) for c, m in zip(counts, models)) / max(sum(float(c.sum(dtype=np.float64)) for c in counts), 1)
@@ -131,12 +135,17 @@ def judged(docs: DataFrame, trusted: DataFrame, sample: int = 20_000, quantile:
             out.append((PADDING * usual - float(shared.value[own][found].sum(dtype=np.float64))) / (PADDING + len(found)))
         return pa.array(out, pa.float64())
 
-    def limit(rows):
+    def spread(rows):
         at = lambda q: F.percentile_approx("surprise", F.lit(q), F.lit(10_000))
-        return rows.agg((at(quantile) + slack * (at(quantile) - at(0.5))).alias("most"))
-    seen = saved(known.select("lang", surprise("text", "half").alias("surprise")), "trusted")
-    by_language = saved(limit(seen.where("lang is not null").groupBy("lang")), "quality-limits")
-    overall = limit(seen.groupBy()).first().most
+        return rows.agg(F.count("surprise").alias("n"), at(0.5).alias("middle"), ((1 + slack) * (at(quantile) - at(0.5))).alias("way"))
+    # Scored before the join, so that no text is shuffled, however many documents are trusted.
+    scored = saved(docs.where("doc_id is not null").select("doc_id", "lang", surprise("text", half).alias("surprise")), "surprise")
+    seen = saved(scored.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "surprise"), "trusted")
+    together = spread(seen.groupBy()).first()
+    overall = together.middle + together.way if together.n else None
+    way = (F.col("n") * F.col("way") + FEW * F.lit(together.way).cast("double")) / (F.col("n") + FEW)
+    by_language = saved(spread(seen.where("lang is not null").groupBy("lang")).select("lang", (F.col("middle") + way).alias("most")),
+                        "quality-limits")
     names = {"lang": "_of_lang", "most": "_most"}
     rows = docs.withColumn("_surprise", surprise("text", half)).join(
         by_language.withColumnsRenamed(names), F.col("lang") == F.col("_of_lang"), "left")

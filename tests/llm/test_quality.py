@@ -36,6 +36,23 @@ def test_junk_goes_and_prose_stays(spark):
     assert all(r.quality.good for r in found if r.doc_id is None or r.doc_id >= 2000)
 
 
+def test_limits_come_from_all_trusted_documents(spark):
+    rng = random.Random(6)
+    # The rare languages have more digits than the common one, each document its own share of them.
+    digits = lambda: " ".join(w if rng.random() > share else str(rng.randint(10, 99)) for w in _prose(rng).split())
+    rows = [(i, _prose(rng), "aa") for i in range(2000)]
+    for i in range(2000, 2410):
+        share = rng.uniform(0.1, 0.5)
+        rows.append((i, digits(), "bb" if i < 2400 else "cc"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("lang = 'aa' or lang = 'bb' and doc_id % 2 = 0 or doc_id = 2400").select("doc_id")
+    found = judged(docs, trusted, sample=40).collect()
+    for lang in ("aa", "bb"):
+        good = [r.quality.good for r in found if r.lang == lang]
+        assert sum(good) >= 0.98 * len(good)
+    assert sum(r.quality.good for r in found if r.lang == "cc") >= 9  # one trusted document
+
+
 def test_without_trusted_documents_or_any(spark):
     docs = spark.createDataFrame([(1, "$$$", "aa")], "doc_id long, text string, lang string")
     nobody = spark.createDataFrame([], "doc_id long")
