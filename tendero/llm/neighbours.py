@@ -44,6 +44,8 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, k: int) -> MultiIndex:
+        # Copies would start several centroids at one place.
+        sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
         half, k = sample.shape[1] // 2, min(k, len(sample))
         return cls(_centroids(sample[:, :half], k), _centroids(sample[:, half:], k))
 
@@ -52,7 +54,7 @@ class MultiIndex:
         return _nearest(points[:, :half], self.left) * len(self.right) + _nearest(points[:, half:], self.right)
 
     def visit(self, query: np.ndarray, sizes: np.ndarray, enough: int) -> list[int]:
-        """Cells in order of summed distance until they hold ``enough`` vectors.
+        """Cells in order of summed distance until they hold ``enough`` of the vectors that ``sizes`` counts.
 
         The distance to a centroid is the negative inner product with it.
         Both lists are sorted; a heap holds the pairs that come next.
@@ -111,9 +113,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, centro
     queries, are candidates.  The index quantises the halves of a vector
     separately, with ``centroids`` each, fitted on ``sample`` rows chosen by
     a hash of the id.  A query visits centroid pairs, nearest first, until
-    they hold the share ``visit`` of all vectors (1,000 at least), and ranks
-    what it finds by the exact inner product in double precision, ties to
-    the smaller id.
+    they hold the share ``visit`` of all different vectors (1,000 at least),
+    and ranks all rows it finds by the exact inner product in double
+    precision, ties to the smaller id.
 
     Vectors that are null, zero or hold a null or non-finite component take
     no part, nor do rows without id or of another length than most of the
@@ -136,10 +138,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, centro
         return pa.array(index.cells(_matrix(points)).astype(np.int32))
 
     entries = saved(usual.where(F.size("vector") == width).withColumn("cell", cell_of("vector")), "neighbours")
-    sizes = np.zeros(len(index.left) * len(index.right), np.int64)
-    for cell, n in entries.groupBy("cell").count().collect():  # a row for each pair of centroids at most
-        sizes[cell] = n
-    enough = max(int(visit * sizes.sum()), 1000)
+    sizes, different = np.zeros((2, len(index.left) * len(index.right)), np.int64)
+    copies = entries.groupBy("cell", F.xxhash64("vector")).count()
+    for cell, n, m in copies.groupBy("cell").agg(F.sum("count"), F.count("*")).collect():  # a row for each pair of centroids at most
+        sizes[cell], different[cell] = n, m
+    enough = max(int(visit * different.sum()), 1000)
     # Small cells share a block, large ones are dealt to several.
     parts = np.maximum(-(-sizes // BLOCK), 1)
     start, at, filled = np.zeros(len(sizes), np.int64), 0, 0
@@ -157,7 +160,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, centro
             ids, points = batch["vec_id"].to_pylist(), _matrix(batch["vector"])
             out = {"block": [], "query_id": [], "vector": [], "cells": []}
             for own, point, stored in zip(ids, points, batch["vector"].to_pylist()):
-                cells = index.visit(point, sizes, enough)
+                cells = index.visit(point, different, enough)
                 of_block: dict[int, list[int]] = {}
                 for cell in cells:
                     for block in range(start[cell], start[cell] + parts[cell]):

@@ -35,6 +35,18 @@ def test_recall_and_order(spark, monkeypatch):
     assert found[1000] == list(range(1001, 1011))  # ties go to the smaller id
 
 
+def test_recall_beside_many_copies(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[2000:4000] = vectors[2000] / 2  # a third of the rows, near the queries but nobody's nearest
+    near = np.argsort(-vectors @ vectors[2000], kind="stable")
+    queries = [int(i) for i in near if not 2000 <= i < 4000][:300:3]
+    rows = nearest_neighbours(_table(spark, vectors), F.col("vec_id").isin(queries), k=10, centroids=16).collect()
+    hits = sum(len({r.vec_id for r in rows if r.query_id == q} & set(_exact(vectors, q, 10))) for q in queries)
+    assert hits / (10 * len(queries)) >= 0.9
+
+
 def test_small_and_odd_tables(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [3.0, 0.0]), (1, [1.0, 1.0]), (3, [0.0, 0.0]), (4, None), (5, [None, 1.0]),
             (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0]), (None, [1.0, 1.0]), (8, [1.0]), (9, [])]
