@@ -8,6 +8,8 @@ from what their texts say, summed over groups.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ BUCKETS = 1 << 16
 ENOUGH = 60
 #: Weight, in pages, of what is known of a host's suffix, and of all pages, beside a host's own pages.
 SMOOTHING = 5.0
+_LANG = re.compile(r"""\blang\s*=\s*["']?([a-z]+)""", re.I)
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -72,26 +75,27 @@ def identify(pages: DataFrame, texts: DataFrame) -> DataFrame:
         return pages.select("page_id", "url", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("confidence"))
     shared = pages.sparkSession.sparkContext.broadcast(grams.astype(np.float32))  # BUCKETS numbers for each language
 
-    @F.arrow_udf("array<double>")
-    def text_says(html: pa.Array) -> pa.Array:
-        out = np.zeros((len(html), len(langs)))
+    @F.arrow_udf("struct<text:array<double>,declared:string>")
+    def page_says(html: pa.Array) -> pa.Array:
+        out, declared = np.zeros((len(html), len(langs))), []
         for i, page in enumerate(html.to_pylist()):
-            found = trigrams(" ".join(text for text, _ in blocks(page)))
+            root: list[str] = []
+            found = trigrams(" ".join(text for text, _ in blocks(page, root)))
             if len(found):
                 out[i] = shared.value[:, found].mean(1, dtype=np.float64) * min(len(found), ENOUGH)
-        return pa.array(list(out), pa.list_(pa.float64()))
+            declared.append(next((m[1].lower() for m in map(_LANG.search, root) if m), ""))
+        return pa.StructArray.from_arrays([pa.array(list(out), pa.list_(pa.float64())), pa.array(declared, pa.string())], ["text", "declared"])
 
     url = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    declared = F.lower(F.regexp_extract(F.substring(F.coalesce("html", F.lit("")), 1, 4096), r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1))
     folder = F.lower(F.regexp_extract(url, r"^(?:[^/?#]*//)?[^/?#]*/([a-zA-Z]{2,3})(?:[-_/?#]|$)", 1))
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
     share = lambda logs: F.transform(logs, lambda x: 1 / total(F.transform(logs, lambda y: F.exp(F.least(y - x, F.lit(700.0))))))
     known = F.array(*map(F.lit, langs))
-    seen = saved(pages.select("page_id", "url", host.alias("host"), F.element_at(F.split(host, r"\."), -1).alias("suffix"),
+    seen = saved(pages.withColumn("_says", page_says("html")).select("page_id", "url", host.alias("host"), F.element_at(F.split(host, r"\."), -1).alias("suffix"),
                               *(F.when(F.array_contains(known, x), x).otherwise(F.lit("")).alias(name)
-                                for name, x in (("declared", declared), ("addressed", folder))),
-                              text_says("html").alias("text")).withColumn("likely", share("text")), "page-languages")
+                                for name, x in (("declared", F.col("_says.declared")), ("addressed", folder))),
+                              F.col("_says.text").alias("text")).withColumn("likely", share("text")), "page-languages")
 
     each = range(len(langs))
     summed = F.array(*(F.sum(F.col("likely")[i]) for i in each))

@@ -19,6 +19,16 @@ def test_evidence_is_weighed_together(spark):
     assert (lang[100], lang[101], lang[102], lang[103]) == ("de", "de", "en", "en")
 
 
+def test_declarations_count_wherever_they_stand(spark):
+    texts = spark.createDataFrame([(EN, "en"), (DE, "de")], "text string, lang string")
+    rows = [(i, None, f"{before}<html lang='{lang}'><p>{text}</p>") for i, (before, lang, text) in enumerate(
+        [("", "en", EN), ("", "de", DE)] * 20 + [("", "de", ""), (f"<!-- <html lang='en'> {'x' * 5000} -->", "de", ""), ("\n" * 5000, "en", "")])]
+    found = {r.page_id: (r.lang, r.confidence) for r in identify(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), texts).collect()}
+    assert found[41] == found[40] and found[40][0] == "de" and found[42][0] == "en"
+    assert found[40][1] > 0.9 and found[42][1] > 0.9
+
+
 def test_without_examples_or_pages(spark):
     pages = spark.createDataFrame([(1, "u", "<p>text")], "page_id long, url string, html string")
     texts = spark.createDataFrame([(EN, "en")], "text string, lang string")
