@@ -77,14 +77,23 @@ class ItemIndex:
         return found
 
 
+def _indexes(items: list[tuple], length: int, least: float) -> list[ItemIndex]:
+    """An index of ``items`` for each length of shingle: all words of an item that has fewer than ``length``."""
+    of_length = defaultdict(list)
+    for key, text in items:
+        if words := len(WORD.findall((text or "").lower())):
+            of_length[min(words, length)].append((key, text))
+    return [ItemIndex(own, n, least) for n, own in sorted(of_length.items())]
+
+
 def _finder(items: list[tuple], kind: str, length: int, least: float):
-    index: list[ItemIndex] = []
+    indexes: list[list[ItemIndex]] = []
 
     @F.arrow_udf(f"array<struct<item:{kind},containment:double>>")
     def find(texts: pa.Array) -> pa.Array:
-        if not index:
-            index.append(ItemIndex(items, length, least))
-        found = [[{"item": k, "containment": c} for k, c in index[0].find(x)] for x in texts.to_pylist()]
+        if not indexes:
+            indexes.append(_indexes(items, length, least))
+        found = [[{"item": k, "containment": c} for index in indexes[0] for k, c in index.find(x)] for x in texts.to_pylist()]
         return pa.array(found, find_type)
     find_type = pa.list_(pa.struct([("item", {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]),
                                     ("containment", pa.float64())]))
@@ -97,9 +106,9 @@ def leaked_items(text: Column, items: DataFrame, length: int = 5, least: float =
 
     Containment is the share of an item's distinct ``length``-word shingles
     that the text has; from ``least`` on the item counts as contained.  Case
-    and punctuation don't matter.  Items with fewer words than a shingle
-    (null texts among them) can't be told from chance and are never found; a
-    null or empty text contains nothing.  Items come to the tasks in blocks
+    and punctuation don't matter.  An item with fewer words than a shingle is
+    contained where all its words stand in a row.  Items without words are
+    never found; a null or empty text contains nothing.  Items come to the tasks in blocks
     of ``BLOCK``, so memory is bounded for any number of them; repeated items
     are each found.
     """

@@ -27,3 +27,9 @@ def test_items_are_found_by_their_share_of_shingles(spark, monkeypatch):
 def test_without_items_or_documents(spark):
     assert _found(spark, [ITEM, None], []) == {}
     assert _found(spark, [], [ITEM]) == {}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "Goethe"), (3, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "He asked: who wrote Faust"), (2, "Faust, who wrote?"), (3, "goethe"), (4, None)], "doc_id long, text string")
+    assert sorted(map(tuple, contaminated(docs, items).collect())) == [(1, 1, 1.0), (3, 2, 1.0)]
