@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import decontamination, language, main_text, mixing, neighbours, quality, simhash, subword_likelihood, token_files, warc
+from tendero.llm import byte_pairs, decontamination, language, main_text, mixing, neighbours, quality, simhash, subword_likelihood, token_files, warc
 
 
 def _vocabulary(name: str, tokenizers: str | None) -> str:
@@ -84,3 +84,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How surprising every document's text is to a model of trusted text, and whether its language allows that much."""
     trusted = _table(spark, folder, "labels").where("quality = 1")
     return quality.judged(_table(spark, folder, "documents"), trusted).select("doc_id", "lang", "quality.*")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with checksums of its ids and of the text decoded from them."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken", tokenizers)
+    ids = byte_pairs.encoded(_table(spark, folder, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
+    return byte_pairs.decoded(ids, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
