@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import byte_pairs, decontamination, language, main_text, mixing, neighbours, quality, simhash, subword_likelihood, token_files, warc
+from tendero.llm import byte_pairs, decontamination, language, main_text, mixing, neighbours, phrases, quality, simhash, subword_likelihood, token_files, warc
 
 
 def _vocabulary(name: str, tokenizers: str | None) -> str:
@@ -93,3 +93,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     return byte_pairs.decoded(ids, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that most belong together."""
+    return phrases.collocations(_table(spark, folder, "documents"))
