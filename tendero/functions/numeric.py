@@ -12,32 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale at which per-line values are carried before they are summed, so that
-# a sum of many lines rounds to 6 places as the exact rational sum would.
-CARRY_SCALE = 20
 
-
-def quotient(num: Column, den: Column, *, num_scale: int, den_type: tuple[int, int],
-             scale: int = 6) -> Column:
-    """``num / den`` rounded half away from zero to ``scale`` places.
+def quotient(num: Column, den: Column, *, num_scale: int, den_type: tuple[int, int]) -> Column:
+    """``num / den`` rounded half away from zero to 6 places.
 
     ``num_scale`` is the exact scale of ``num``; ``den_type`` the
     (precision, scale) that holds ``den`` exactly.  A zero divisor gives
-    NULL.  For ``scale=6`` the numerator is widened to precision 38, which
-    makes Spark's precision-loss rule settle on scale 6 itself, so the exact
-    quotient is rounded once.  Other scales are first computed at
-    ``max(scale, CARRY_SCALE)`` places, far below any rounding boundary of
-    quotients of this size, and then rounded.
+    NULL.  The numerator is widened to precision 38, which makes Spark's
+    precision-loss rule settle on scale 6 itself, so the exact quotient is
+    rounded once.
     """
     p2, s2 = den_type
-    d = den.cast(f"decimal({p2},{s2})")
-    if scale == 6 and num_scale - s2 <= 6:
-        return F.try_divide(num.cast(f"decimal(38,{num_scale})"), d)
-    carry = max(scale, CARRY_SCALE)
-    s1 = max(num_scale, carry - p2 - 1)
-    int_digits = 38 - carry - s2
-    q = F.try_divide(num.cast(f"decimal({int_digits + s1},{s1})"), d)
-    return F.round(q, scale).cast(f"decimal(38,{scale})")
+    return F.try_divide(num.cast(f"decimal(38,{num_scale})"), den.cast(f"decimal({p2},{s2})"))
+
+
+def divided(num: Column, den: Column) -> tuple[Column, Column]:
+    """``num / den`` in two parts that can be summed: the quotient at 6 places, and what it lacks at 32.
+
+    ``num`` has up to 5 places, ``den`` is a decimal(6,2).  A single type
+    can't hold a large quotient with enough places to round a sum of several
+    as the exact fractions would; two parts can.  ``total`` puts sums of both
+    together.
+    """
+    whole = quotient(num, den, num_scale=5, den_type=(6, 2))
+    lacking = num.cast("decimal(37,8)") - whole.cast("decimal(30,6)") * den.cast("decimal(6,2)")
+    return whole, F.try_divide(lacking.cast("decimal(32,28)"), den.cast("decimal(6,2)"))
+
+
+def total(whole: Column, rest: Column) -> Column:
+    """The value of two summed parts at 16 places, to be rounded once; exact for values below 10^21."""
+    return whole.cast("decimal(27,6)") + F.round(rest, 16).cast("decimal(18,16)")
 
 
 def round_to(c: Column, scale: int, precision: int = 38) -> Column:

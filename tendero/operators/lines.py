@@ -1,8 +1,7 @@
 """Document lines: item resolution, numbering and the tax split.
 
 Line amounts are tax inclusive.  The split backs the per-unit excise and the
-VAT out of each amount with exact decimal quotients.  Values that feed sums
-are carried at ``CARRY_SCALE`` places, so totals round once at the end.
+VAT out of each amount with exact decimal quotients.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.codes import TAXED_GOODS, UNTAXED_GOODS
-from tendero.functions.joins import skew_join
+from tendero.functions.joins import broadcast_if_bounded, skew_join
 from tendero.functions.keys import DOC_KEY, LINE_KEY
-from tendero.functions.numeric import CARRY_SCALE, quotient, round_to
+from tendero.functions.numeric import quotient, round_to
 
 LINE_ID = LINE_KEY + ["cod_barr"]
 
@@ -33,14 +32,15 @@ def lines_of(keys: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def resolve_line_items(lines: DataFrame, packs: DataFrame, items: DataFrame,
-                       units: DataFrame | None = None) -> DataFrame:
+                       units: DataFrame | None = None, keep_unknown: bool = False) -> DataFrame:
     """Resolve each line's barcode to its item; lines of unknown items drop.
 
     A barcode that is a pack resolves to the pack's parent item, which must
     exist in the item master; any other barcode must itself be a master item.
     A pack keeps its own code and description.  ``units`` (``uni_codi,
     uni_codi_dian``), when given, also drops lines of unknown units and adds
-    the authority unit code.
+    the authority unit code.  With ``keep_unknown`` no line drops, and
+    ``item_code`` is NULL on those that would have.
 
     All line columns pass through, plus ``item_code``, ``parent_code``,
     ``description``, ``unit_code`` and the parent's measures.
@@ -48,26 +48,27 @@ def resolve_line_items(lines: DataFrame, packs: DataFrame, items: DataFrame,
     p = packs.select(F.col("art_codi_frac").alias("cod_barr"),
                      F.col("art_codi").alias("_pack_parent"),
                      F.col("art_desc_frac").alias("_pack_desc"),
-                     F.col("uni_codi").alias("_pack_unit"),
-                     F.col("val_frac").alias("_pack_factor"))
+                     F.col("uni_codi").alias("_pack_unit"))
     m = items.select(F.col("art_codi").alias("parent_code"),
-                     F.col("art_desc").alias("_item_desc"),
+                     F.col("art_desc").alias("_item_desc"), F.lit(True).alias("_known"),
                      "uni_comp", "emb_comp", "pum_unid", "pum_cant")
+    how = "left" if keep_unknown else "inner"
     # A few barcodes (the bag) carry a large share of all lines.  Packs and
     # items of bounded size are broadcast; larger ones are joined with the
     # hot barcodes and their parents salted over many tasks.
     out = skew_join(lines, p, ["cod_barr"], "left")
-    out = skew_join(out.withColumn("parent_code", F.coalesce("_pack_parent", "cod_barr")), m,
-                    ["parent_code"], "inner")
+    out = skew_join(out.withColumn("parent_code", F.coalesce("_pack_parent", "cod_barr")), m, ["parent_code"], how)
+    known = F.col("_known")
     if units is not None:
-        out = out.join(units.select("uni_codi", "uni_codi_dian"), "uni_codi", "inner")
+        out = out.join(broadcast_if_bounded(units.select("uni_codi", "uni_codi_dian", F.lit(True).alias("_unit"))), "uni_codi", how)
+        known = known & F.col("_unit")
     out = out.withColumns({
-        "item_code": F.col("cod_barr"),
+        "item_code": F.when(known, F.col("cod_barr")),
         "description": F.coalesce("_pack_desc", "_item_desc"),
         "unit_code": F.coalesce("_pack_unit", "uni_codi"),
         "is_pack": F.col("_pack_parent").isNotNull(),
     })
-    return out.drop("_pack_parent", "_pack_desc", "_pack_unit", "_pack_factor", "_item_desc")
+    return out.drop("_pack_parent", "_pack_desc", "_pack_unit", "_item_desc", "_known", "_unit")
 
 
 def surviving_lines(lines: DataFrame, packs: DataFrame, items: DataFrame) -> DataFrame:
@@ -94,21 +95,14 @@ def line_renumber(resolved: DataFrame) -> DataFrame:
 # Every product below is cast to a type that holds it exactly before it is
 # used again; Spark would otherwise cut scale on wide decimal products.
 
-def _excise() -> Column:
+def excise() -> Column:
     # ipo_valo decimal(18,2) x can_arti decimal(12,3): exact at scale 5.
     return F.col("ipo_valo") * F.col("can_arti")
 
 
-def _net_of_excise() -> Column:
-    # val_vent - excise at scale 5 with 24 integer digits: any decimal(18,2) amount
-    # minus an excise below 10^24, and small enough that its product with the VAT
-    # fraction, decimal(38,9), stays exact.
-    return (F.col("val_vent") - _excise()).cast("decimal(29,5)")
-
-
-def _amount_and_rate() -> tuple[Column, Column]:
+def amount_and_rate() -> tuple[Column, Column]:
     """``val_vent - excise`` as decimal(32,5) and ``100 + iva`` as decimal(6,2), both exact for every input."""
-    return F.col("val_vent") - _excise(), (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")
+    return F.col("val_vent") - excise(), (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")
 
 
 def _times_iva(amount: Column) -> Column:
@@ -116,52 +110,30 @@ def _times_iva(amount: Column) -> Column:
     return (amount * F.col("iva_porc")).cast("decimal(37,7)")
 
 
-def _vat_fraction() -> Column:
-    # iva/100, exact at scale 4.
-    return (F.col("iva_porc") / F.lit(100)).cast("decimal(8,4)")
-
-
-def _vat_divisor() -> Column:
-    # 1 + iva/100, exact at scale 4.
-    return (F.lit(1) + _vat_fraction()).cast("decimal(8,4)")
-
-
-def _vat_numerator() -> Column:
-    # (val_vent - excise) * iva/100: decimal(38,9), exact.
-    return _net_of_excise() * _vat_fraction()
-
-
-def tax_split_columns(scale: int = CARRY_SCALE) -> dict[str, Column]:
-    """Excise, base and VAT of a line; base and VAT at ``scale`` places.
+def tax_split_columns() -> dict[str, Column]:
+    """Excise, base and VAT of a line; base and VAT at 6 places.
 
     excise = ipo_valo * can_arti (exact); base = (val_vent - excise) /
     (1 + iva/100); vat = (val_vent - excise) * (iva/100) / (1 + iva/100),
     which equals val_vent - excise - base exactly.  NULL inputs or a zero
-    divisor give NULL.  At 6 places any amount is exact; a larger ``scale``
-    leaves room for amounts below 10^14.
+    divisor give NULL.
     """
-    if scale == 6:
-        amount, rate = _amount_and_rate()
-        return {
-            "excise": _excise(),
-            "base": quotient(amount * F.lit(100), rate, num_scale=5, den_type=(6, 2)),
-            "vat": quotient(_times_iva(amount), rate, num_scale=7, den_type=(6, 2)),
-        }
+    amount, rate = amount_and_rate()
     return {
-        "excise": _excise(),
-        "base": quotient(_net_of_excise(), _vat_divisor(), num_scale=5, den_type=(8, 4), scale=scale),
-        "vat": quotient(_vat_numerator(), _vat_divisor(), num_scale=9, den_type=(8, 4), scale=scale),
+        "excise": excise(),
+        "base": quotient(amount * F.lit(100), rate, num_scale=5, den_type=(6, 2)),
+        "vat": quotient(_times_iva(amount), rate, num_scale=7, den_type=(6, 2)),
     }
 
 
-def with_tax_split(lines: DataFrame, scale: int = CARRY_SCALE) -> DataFrame:
+def with_tax_split(lines: DataFrame) -> DataFrame:
     """Add ``excise``, ``base`` and ``vat``."""
-    return lines.withColumns(tax_split_columns(scale))
+    return lines.withColumns(tax_split_columns())
 
 
 def line_tax_split(lines: DataFrame) -> DataFrame:
     """Excise, base and VAT of every line row, rounded to 6 places."""
-    return with_tax_split(lines, 6).select(*LINE_ID, round_to(F.col("excise"), 6).alias("excise"),
+    return with_tax_split(lines).select(*LINE_ID, round_to(F.col("excise"), 6).alias("excise"),
                                            "base", "vat")
 
 
@@ -172,8 +144,8 @@ def excise_rate_column() -> Column:
     one exact quotient.  0 when the amount is not positive; otherwise NULL
     when an input is NULL, the base is 0, or a VAT rate of -100 leaves none.
     """
-    amount, rate = _amount_and_rate()
-    share = quotient(_excise() * rate, amount, num_scale=7, den_type=(32, 5))
+    amount, rate = amount_and_rate()
+    share = quotient(excise() * rate, amount, num_scale=7, den_type=(32, 5))
     return (F.when(F.col("val_vent") <= 0, F.lit(0)).when(rate != 0, share)).cast("decimal(38,6)")
 
 
@@ -202,7 +174,7 @@ def unpivot_taxes(split: DataFrame, include: tuple[str, ...] = ("IVA", "IC")) ->
 
 def line_tax_unpivot(lines: DataFrame) -> DataFrame:
     """Line taxes in long form, values rounded to 6 places."""
-    split = with_tax_split(lines, 6).withColumn("excise_rate", excise_rate_column())
+    split = with_tax_split(lines).withColumn("excise_rate", excise_rate_column())
     split = split.withColumn("excise", round_to(F.col("excise"), 6))
     out = unpivot_taxes(split.select(*LINE_ID, "iva_porc", "vat", "excise", "excise_rate"))
     return out.select(*LINE_ID, "tax_type", round_to(F.col("amount"), 6).alias("amount"),
@@ -218,8 +190,8 @@ def net_value_columns() -> dict[str, Column]:
     amount * iva) / (can_arti * (100 + iva)): one quotient each, so it rounds
     once.  The sign of the VAT needs no division.
     """
-    amount, rate = _amount_and_rate()
-    net = (F.col("val_vent") * F.lit(100) + _times_iva(_excise())).cast("decimal(38,7)")
+    amount, rate = amount_and_rate()
+    net = (F.col("val_vent") * F.lit(100) + _times_iva(excise())).cast("decimal(38,7)")
     whole = (F.col("val_unit") * F.col("can_arti") * rate).cast("decimal(37,7)") - _times_iva(amount)
     vat_sign = F.signum(amount) * F.signum("iva_porc") * F.signum(rate)
     return {
@@ -241,7 +213,7 @@ def discount_columns() -> dict[str, Column]:
     iva)) / (100 + iva) with amount = val_vent - excise, rounded to 6 places;
     ratio = val_dcto / (base + val_dcto) as a fraction to 2 places.
     """
-    amount, rate = _amount_and_rate()
+    amount, rate = amount_and_rate()
     has = F.col("val_dcto") > 0
     discount = F.col("val_dcto") * rate                                            # (25,4)
     whole = (amount * F.lit(100)).cast("decimal(35,5)") + discount                 # (36,5)

@@ -64,45 +64,46 @@ def buyer_names(buyers: DataFrame) -> DataFrame:
     return buyers.select("cod_tarj", *[v.alias(k) for k, v in buyer_name_columns().items()])
 
 
-def _null_text() -> Column:
-    return F.lit(None).cast("string")
+def _looked_up(rows: DataFrame, table: DataFrame | None, key: str, code: str, names: dict[str, str]) -> DataFrame:
+    """Add ``code`` and ``names`` (of ``table``'s columns) where ``table`` knows ``key``; NULL where it doesn't.
 
-
-def buyer_geography(buyers: DataFrame, countries: DataFrame | None = None,
-                    municipalities: DataFrame | None = None,
-                    departments: DataFrame | None = None) -> DataFrame:
-    """Buyer country, department and municipality codes and names.
-
-    The department is the buyer's own city code, else the municipality's
-    department.  Names come from the optional geography tables
-    (``mae_pais``: codigo_alfa_2, nombre_comun; ``mae_muni``: mun_codi,
-    mun_desc, ciu_codi; ``mae_ciud``: ciu_codi, ciu_desc); a lookup miss
-    leaves them NULL.  The geography tables are small fixed dimensions.
+    Without a table the stored code stands, with no names.  The geography
+    tables are small fixed dimensions.
     """
-    out = buyers.select("cod_tarj", "cod_pais", "mun_codi", "cod_ciud")
-    # An absent lookup leaves its names NULL, as a left join with no match would.
-    if countries is not None:
-        out = out.join(broadcast_if_bounded(countries.select(
-            F.col("codigo_alfa_2").alias("cod_pais"), F.col("nombre_comun").alias("country_name"))),
-            "cod_pais", "left")
-    else:
-        out = out.withColumn("country_name", _null_text())
-    if municipalities is not None:
-        out = out.join(broadcast_if_bounded(municipalities.select(
-            "mun_codi", F.col("mun_desc").alias("municipality_name"), F.col("ciu_codi").alias("_muni_dept"))),
-            "mun_codi", "left")
-    else:
-        out = out.withColumns({"municipality_name": _null_text(), "_muni_dept": _null_text()})
-    out = out.withColumn("department_code", F.coalesce(F.col("cod_ciud").cast("string"), "_muni_dept"))
-    if departments is not None:
-        out = out.join(broadcast_if_bounded(departments.select(
-            F.col("ciu_codi").alias("department_code"), F.col("ciu_desc").alias("department_name"))),
-            "department_code", "left")
-    else:
-        out = out.withColumn("department_name", _null_text())
-    return out.select("cod_tarj", F.col("cod_pais").alias("country_code"), "country_name",
-                      "department_code", "department_name",
-                      F.col("mun_codi").alias("municipality_code"), "municipality_name")
+    if table is None:
+        nothing = {n: F.lit(None).cast("string") for n in names}
+        return rows.withColumns({code: F.col(key).cast("string"), **nothing})
+    own = table.columns[0]
+    known = table.select(F.col(own).alias(key), F.col(own).cast("string").alias(code), *[F.col(c).alias(n) for n, c in names.items()])
+    return rows.join(broadcast_if_bounded(known), key, "left")
+
+
+def with_geography(buyers: DataFrame, countries: DataFrame | None = None, municipalities: DataFrame | None = None,
+                   departments: DataFrame | None = None) -> DataFrame:
+    """``buyers`` with codes and names of country, department and municipality.
+
+    Codes and names come from the optional geography tables (``mae_pais``:
+    codigo_alfa_2, nombre_comun; ``mae_muni``: mun_codi, mun_desc, ciu_codi;
+    ``mae_ciud``: ciu_codi, ciu_desc), so one that a table doesn't know is
+    NULL.  The department is the buyer's own city code, else that of the
+    municipality.
+    """
+    out = buyers
+    for table, key, code, names in (
+            (countries and countries.select("codigo_alfa_2", "nombre_comun"), "cod_pais", "country_code", {"country_name": "nombre_comun"}),
+            (municipalities and municipalities.select("mun_codi", "mun_desc", "ciu_codi"), "mun_codi", "municipality_code",
+             {"municipality_name": "mun_desc", "_department": "ciu_codi"})):
+        out = _looked_up(out, table, key, code, names)
+    out = out.withColumn("_department", F.coalesce(F.col("cod_ciud").cast("string"), "_department"))
+    return _looked_up(out, departments and departments.select("ciu_codi", "ciu_desc"), "_department", "department_code",
+                      {"department_name": "ciu_desc"}).drop("_department")
+
+
+def buyer_geography(buyers: DataFrame, countries: DataFrame | None = None, municipalities: DataFrame | None = None,
+                    departments: DataFrame | None = None) -> DataFrame:
+    """Country, department and municipality of every buyer record; see ``with_geography``."""
+    return with_geography(buyers, countries, municipalities, departments).select(
+        "cod_tarj", "country_code", "country_name", "department_code", "department_name", "municipality_code", "municipality_name")
 
 
 def document_buyer(eligible: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ class Issuer:
     """The issuing company: identity, regime, address and responsibility codes.
 
     The defaults describe a placeholder company; pass the real values, or
-    build one from a company table with :func:`issuer_from_table`.
+    build them from the master tables with :func:`issuer_from_tables`.
     """
 
     emp_nit: str = "900000000-0"
@@ -143,16 +144,31 @@ class Issuer:
     nit_tele: str = "0000000"
     dir_email: str = "facturacion@example.com"
     fe_version: str = "1"
-    currency: str = "COP"
 
 
-def issuer_from_table(companies: DataFrame, company: str = "1", **extra) -> Issuer:
-    """Issuer read from a company table (one row by its primary key)."""
-    row = companies.filter(F.col("emp_codi") == company).limit(1).collect()
-    if not row:
-        raise ValueError(f"company {company!r} not found")
-    fields = {k: v for k, v in row[0].asDict().items() if k in Issuer.__dataclass_fields__}
-    return Issuer(**{**fields, **extra})
+def issuer_from_tables(companies: DataFrame, parties: DataFrame, departments: DataFrame, municipalities: DataFrame | None = None,
+                       countries: DataFrame | None = None, company: str = "1") -> Issuer:
+    """The issuer ``company`` as the master tables describe it.
+
+    ``companies`` holds its tax profile, ``parties`` (``mae_nits``) its
+    registered name and contacts, and the geography tables its department
+    (that of the party), municipality and country; a municipality or country
+    they don't know is left out.  A company, party or department that is
+    missing is an error: no valid document could be printed.
+    """
+    own = companies.where(F.col("emp_codi") == company)
+    party = parties.select(F.col("nit_codi").alias("emp_nit"), "nit_desc", "nit_tele", "dir_email", F.col("ciu_codi").alias("_department"))
+    found = own.drop("nit_desc", "nit_tele", "dir_email").join(party, "emp_nit").join(
+        departments.select(F.col("ciu_codi").alias("_department"), F.col("ciu_desc").alias("department_name")), "_department")
+    if municipalities is not None:
+        found = found.join(municipalities.select("mun_codi", F.col("ciu_codi").alias("department_code")), "mun_codi", "left")
+    if countries is not None:
+        found = found.join(countries.select(F.col("codigo_alfa_2").alias("pai_codi"), F.col("nombre_comun").alias("country_name")), "pai_codi", "left")
+    rows = found.take(1)
+    if not rows:
+        raise ValueError(f"company {company!r}, its tax id or its department is not in the tables")
+    given = {k: v for k, v in rows[0].asDict().items() if k in Issuer.__dataclass_fields__}
+    return Issuer(**{"department_code": None, "country_name": None, **given})
 
 
 def issuer_columns(issuer: Issuer, prefix: str = "issuer_") -> dict[str, Column]:

@@ -144,20 +144,22 @@ def document_range(selected: DataFrame, lo: int, hi: int) -> DataFrame:
     return numbered.filter(F.col("row_no") >= lo).select(*DOC_KEY, "row_no", "fec_oper")
 
 
-def document_terms(selected: DataFrame, sale_types: DataFrame | None = None) -> DataFrame:
-    """Attach payment terms from the sale type; unknown sale types drop out.
+def with_terms(rows: DataFrame, sale_types: DataFrame | None = None) -> DataFrame:
+    """Add the payment terms of the sale type, ``vta_tipo`` and ``terms_code``; NULL for unknown sale types.
 
-    ``sale_types`` (``tip_codi, vta_tipo``) replaces the built-in map of
-    sale types 1-3 to cash and 4-5 to credit.
+    ``sale_types`` (``tip_codi, vta_tipo``, a row for each type) replaces the
+    built-in map of sale types 1-3 to cash and 4-5 to credit.
     """
     if sale_types is None:
-        out = selected.withColumn("vta_tipo", lookup(SALE_TYPE_TERMS, "tip_vent")) \
-                      .filter(F.col("vta_tipo").isNotNull())
+        out = rows.withColumn("vta_tipo", lookup(SALE_TYPE_TERMS, "tip_vent"))
     else:
-        st = sale_types.select(F.col("tip_codi").alias("tip_vent"), "vta_tipo")
-        out = selected.join(st, "tip_vent", "inner")
-    return out.withColumn("terms_code", lookup(TERMS_CODES, "vta_tipo").cast("int")).select(
-        *DOC_KEY, "tip_vent", "vta_tipo", "terms_code")
+        out = rows.join(broadcast_if_bounded(sale_types.select(F.col("tip_codi").alias("tip_vent"), "vta_tipo")), "tip_vent", "left")
+    return out.withColumn("terms_code", lookup(TERMS_CODES, "vta_tipo").cast("int"))
+
+
+def document_terms(selected: DataFrame, sale_types: DataFrame | None = None) -> DataFrame:
+    """Payment terms of the selected headers; those of unknown sale types drop out."""
+    return with_terms(selected, sale_types).where("vta_tipo is not null").select(*DOC_KEY, "tip_vent", "vta_tipo", "terms_code")
 
 
 def resolution_validity(resolutions: DataFrame) -> DataFrame:

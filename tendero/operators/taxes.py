@@ -1,74 +1,90 @@
 """Per-document and per-line tax aggregates.
 
-All aggregates read the surviving lines of eligible documents, each line row
-once, with line values carried at ``CARRY_SCALE`` places; sums are rounded
-half away from zero to 6 places at the end.  Every grouping starts with the
-document key, so Spark aggregates partially on the map side and the
-documents' lines meet in one shuffle.
+Lines of one VAT rate share a divisor, so their amounts are summed first and
+divided once: a total is the exact fraction, rounded half away from zero at
+the end, whatever the amounts' size.  Every grouping starts with the
+document key, so the lines of a document meet in one shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.functions.keys import DOC_KEY
-from tendero.functions.numeric import round_to
-from tendero.operators.lines import (lines_of, surviving_lines, unpivot_taxes,
-                                     with_tax_split)
+from tendero.functions.numeric import divided, round_to, total
+from tendero.operators.lines import amount_and_rate, excise, lines_of, surviving_lines
 from tendero.operators.selection import Selection, eligible_documents
 
-# Tax types left out of every tax aggregate: the consumption tax stays inside
+# The only tax in the aggregates: the per-unit consumption tax stays inside
 # net amounts and outside the taxable base.
-EXCLUDED_TAXES = ("IC",)
+VAT = "IVA"
 
 
 def eligible_lines(headers: DataFrame, lines: DataFrame, packs: DataFrame, items: DataFrame,
                    resolutions: DataFrame, sel: Selection) -> DataFrame:
-    """Surviving line rows of eligible documents, each once, with the tax split."""
+    """Surviving line rows of eligible documents, each once."""
     keys = eligible_documents(headers, resolutions, sel).select(*DOC_KEY).distinct()
-    return with_tax_split(surviving_lines(lines_of(keys, lines), packs, items))
+    return surviving_lines(lines_of(keys, lines), packs, items)
 
 
-def included_taxes(split: DataFrame, excluded: tuple[str, ...] = EXCLUDED_TAXES) -> DataFrame:
-    """Long-form taxes of split lines, generating only the included types."""
-    include = tuple(t for t in ("IVA", "IC") if t not in excluded)
-    if "IC" in include:
-        from tendero.operators.lines import excise_rate_column
-        split = split.withColumn("excise_rate", excise_rate_column())
-    return unpivot_taxes(split, include)
+def amount_sums() -> list[Column]:
+    """Exact sums over lines of one VAT rate, and how many lines there are."""
+    return [F.count(F.lit(1)).alias("lines"), F.sum("val_vent").alias("gross"), F.sum(amount_and_rate()[0]).alias("amount"),
+            F.sum(excise()).alias("excise"), F.sum("val_dcto").alias("discount")]
 
 
-def line_count(split: DataFrame) -> DataFrame:
+def with_taxes(sums: DataFrame) -> DataFrame:
+    """Add the taxable base and the VAT of ``amount`` at rate ``iva_porc``, each in two parts (see ``divided``)."""
+    rate = (F.lit(100) + F.col("iva_porc")).cast("decimal(6,2)")
+    whole, rest = divided(F.col("amount").cast("decimal(33,5)") * F.lit(100), rate)
+    return (sums.withColumns({"base": whole, "base_rest": rest})
+                .withColumns({"vat": F.col("amount").cast("decimal(30,6)") - F.col("base").cast("decimal(30,6)"),
+                              "vat_rest": -F.col("base_rest")}))
+
+
+def rate_sums(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums, base and VAT per group and VAT rate; a NULL rate has no base and no VAT."""
+    return with_taxes(lines.groupBy(*keys, "iva_porc").agg(*amount_sums()))
+
+
+def summed(c: str) -> Column:
+    """The sum of a two-part column over rates."""
+    return total(F.sum(c), F.sum(f"{c}_rest"))
+
+
+def line_count(lines: DataFrame) -> DataFrame:
     """Surviving lines per document."""
-    return split.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("line_count"))
+    return lines.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def total_columns() -> dict[str, Column]:
+    """A document's totals, as aggregates over the sums of its rates."""
+    gross = F.sum("gross")
+    return {
+        "gross": gross.cast("decimal(38,2)"), "base": round_to(summed("base"), 6), "vat": round_to(summed("vat"), 6),
+        "excise": round_to(F.sum("excise"), 6), "discount": F.sum("discount").cast("decimal(38,2)"),
+        "net": round_to(total(gross.cast("decimal(29,6)") - F.sum("vat").cast("decimal(29,6)"), -F.sum("vat_rest")), 6),
+    }
 
 
-def totals(split: DataFrame) -> DataFrame:
+def totals(lines: DataFrame) -> DataFrame:
     """Gross, base, VAT, excise, discount and net per document."""
-    agg = split.groupBy(*DOC_KEY).agg(
-        F.sum("val_vent").alias("gross"), F.sum("base").alias("_base"), F.sum("vat").alias("_vat"),
-        F.sum("excise").alias("_excise"), F.sum("val_dcto").alias("discount"))
-    return agg.select(
-        *DOC_KEY, F.col("gross").cast("decimal(38,2)").alias("gross"),
-        round_to(F.col("_base"), 6).alias("base"), round_to(F.col("_vat"), 6).alias("vat"),
-        round_to(F.col("_excise"), 6).alias("excise"),
-        F.col("discount").cast("decimal(38,2)").alias("discount"),
-        round_to(F.col("gross") - F.col("_vat"), 6).alias("net"))
+    return rate_sums(lines, DOC_KEY).groupBy(*DOC_KEY).agg(*[c.alias(k) for k, c in total_columns().items()])
 
 
-def tax_by_type(taxes: DataFrame, keys: list[str]) -> DataFrame:
-    return (taxes.groupBy(*keys, "tax_type").agg(F.sum("amount").alias("_amount"))
-                 .select(*keys, "tax_type", round_to(F.col("_amount"), 6).alias("amount")))
+def tax_by_type(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """VAT per group; groups whose lines all lack a rate give no row."""
+    return (rate_sums(lines.where("iva_porc is not null"), keys).groupBy(*keys)
+            .agg(round_to(summed("vat"), 6).alias("amount")).select(*keys, F.lit(VAT).alias("tax_type"), "amount"))
 
 
-def tax_by_rate(taxes: DataFrame, keys: list[str]) -> DataFrame:
-    """Base and tax per group, tax type and rate (a NULL rate is its own group)."""
-    return (taxes.groupBy(*keys, "tax_type", "rate")
-                 .agg(F.sum("base").alias("_base"), F.sum("amount").alias("_amount"))
-                 .select(*keys, "tax_type", round_to(F.col("rate"), 6).alias("rate"),
-                         round_to(F.col("_base"), 6).alias("base"),
-                         round_to(F.col("_amount"), 6).alias("amount")))
+def tax_by_rate(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Base and VAT per group and rate; lines without a rate take no part."""
+    return rate_sums(lines.where("iva_porc is not null"), keys).select(
+        *keys, F.lit(VAT).alias("tax_type"), F.col("iva_porc").cast("decimal(38,6)").alias("rate"),
+        round_to(total(F.col("base"), F.col("base_rest")), 6).alias("base"),
+        round_to(total(F.col("vat"), F.col("vat_rest")), 6).alias("amount"))
 
 
 def document_line_count(headers, lines, packs, items, resolutions, sel: Selection) -> DataFrame:
@@ -83,44 +99,37 @@ def document_totals(headers, lines, packs, items, resolutions, sel: Selection) -
 
 def document_tax_by_type(headers, lines, packs, items, resolutions, sel: Selection) -> DataFrame:
     """Tax per eligible document and tax type, excise excluded."""
-    taxes = included_taxes(eligible_lines(headers, lines, packs, items, resolutions, sel))
-    return tax_by_type(taxes, DOC_KEY)
+    return tax_by_type(eligible_lines(headers, lines, packs, items, resolutions, sel), DOC_KEY)
 
 
 def document_tax_by_rate(headers, lines, packs, items, resolutions, sel: Selection) -> DataFrame:
     """Base and tax per eligible document, tax type and rate; 0% groups kept."""
-    taxes = included_taxes(eligible_lines(headers, lines, packs, items, resolutions, sel))
-    return tax_by_rate(taxes, DOC_KEY)
+    return tax_by_rate(eligible_lines(headers, lines, packs, items, resolutions, sel), DOC_KEY)
 
 
 def line_tax_by_type(headers, lines, packs, items, resolutions, sel: Selection) -> DataFrame:
     """Tax per document line counter and tax type; lines sharing a counter add up."""
-    taxes = included_taxes(eligible_lines(headers, lines, packs, items, resolutions, sel))
-    return tax_by_type(taxes, DOC_KEY + ["tkt_cons"])
+    return tax_by_type(eligible_lines(headers, lines, packs, items, resolutions, sel), DOC_KEY + ["tkt_cons"])
 
 
 def line_tax_by_rate(headers, lines, packs, items, resolutions, sel: Selection) -> DataFrame:
     """Base and tax per document line counter, tax type and rate."""
-    taxes = included_taxes(eligible_lines(headers, lines, packs, items, resolutions, sel))
-    return tax_by_rate(taxes, DOC_KEY + ["tkt_cons"])
+    return tax_by_rate(eligible_lines(headers, lines, packs, items, resolutions, sel), DOC_KEY + ["tkt_cons"])
 
 
 def daily_tax_by_rate(headers, lines, packs, items, resolutions, date_from, date_to) -> DataFrame:
     """Taxable base and VAT per store, operating date and VAT rate of eligible invoices.
 
-    Lines are first summed per document and rate (a map-side partial
-    aggregate), then per store, day and rate, where documents are counted.
+    Lines are first summed per document and rate, then per store, day and
+    rate, where documents are counted and the amount is divided once.
     """
     sel = Selection(0, date_from, date_to)
     docs = eligible_documents(headers, resolutions, sel).select(*DOC_KEY, "fec_oper").distinct()
-    split = with_tax_split(surviving_lines(lines_of(docs, lines), packs, items))
-    per_doc = (split.join(docs, DOC_KEY, "inner")
-                    .groupBy(*DOC_KEY, "fec_oper", "iva_porc")
-                    .agg(F.sum("base").alias("base"), F.sum("vat").alias("vat"),
-                         F.sum("val_vent").alias("gross")))
-    out = per_doc.groupBy("bod_codi", "fec_oper", "iva_porc").agg(
-        F.count(F.lit(1)).alias("n_documents"), F.sum("base").alias("base"),
-        F.sum("vat").alias("vat"), F.sum("gross").alias("gross"))
+    per_doc = (surviving_lines(lines_of(docs, lines), packs, items).join(docs, DOC_KEY, "inner")
+               .groupBy(*DOC_KEY, "fec_oper", "iva_porc").agg(*amount_sums()))
+    out = with_taxes(per_doc.groupBy("bod_codi", "fec_oper", "iva_porc").agg(
+        F.count(F.lit(1)).alias("n_documents"), F.sum("amount").alias("amount"), F.sum("gross").alias("gross")))
     return out.select("bod_codi", "fec_oper", "iva_porc", "n_documents",
-                      round_to(F.col("base"), 6).alias("base"), round_to(F.col("vat"), 6).alias("vat"),
+                      round_to(total(F.col("base"), F.col("base_rest")), 6).alias("base"),
+                      round_to(total(F.col("vat"), F.col("vat_rest")), 6).alias("vat"),
                       F.col("gross").cast("decimal(38,2)").alias("gross"))
