@@ -28,7 +28,7 @@ from tendero.plans import documents as docs
 from tendero.plans import export as exp
 from tendero.plans import feed
 from tendero.session import run_dir
-from tendero.sinks.files import list_files, write_named_files
+from tendero.sinks.files import list_files
 from tendero.sources.bundle import SalesTables
 from tendero.sources.ingest import ingest_tables
 from tendero.sources.tables import read_table
@@ -248,16 +248,14 @@ def document_headers(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
     return docs.document_headers(_doc_tables(spark, root), _sel(INVOICE, period))
 
 
-def _parts(spark, root, period, doc_type=INVOICE):
+def _items(spark, root, period, doc_type=INVOICE) -> DataFrame:
     t = _doc_tables(spark, root)
-    sel = _sel(doc_type, period)
-    return t, sel, docs.document_parts(t, sel)
+    return docs.document_line_items(t, selection.eligible_keys(t.headers, t.resolutions, _sel(doc_type, period)))
 
 
 def header_section(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
     """``ENC`` block per eligible invoice."""
-    t, sel, p = _parts(spark, root, period)
-    return docs.header_section(p.headers, p.counts)
+    return docs.header_section(document_headers(spark, root, period), document_line_count(spark, root, period))
 
 
 def issuer_section(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
@@ -277,19 +275,17 @@ def totals_section(spark, root, period=DEFAULT_PERIOD, currency: str = "COP") ->
 
 def tax_section(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
     """``TIM[]`` blocks per eligible invoice."""
-    t, sel, p = _parts(spark, root, period)
-    return docs.tax_section(p.taxes)
+    return docs.tax_section(docs.document_bodies(_items(spark, root, period)))
 
 
 def item_section(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
     """``ITE`` block per surviving line of eligible invoices."""
-    t, sel, p = _parts(spark, root, period)
-    return docs.item_section(p.lines, p.taxes)
+    return docs.item_section(_items(spark, root, period))
 
 
 def ordered_items(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
     """``ITE[]`` per eligible invoice in line order."""
-    return docs.ordered_items(item_section(spark, root, period))
+    return docs.ordered_items(docs.document_bodies(_items(spark, root, period)))
 
 
 def authorization_section(spark, root, period=DEFAULT_PERIOD, doc_type: int = CREDIT_NOTE) -> DataFrame:
@@ -356,13 +352,7 @@ def export_error_log(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVOICE
 
 
 def _export_job(spark, root, doc_type, period, job, out_dir, resume=False) -> DataFrame:
-    t = _doc_tables(spark, root)
-    out = out_dir or run_dir(spark, job)
-    exp.run_export(t, _sel(doc_type, period), out, resume=resume)
-    manifest = spark.read.parquet(f"{out}/manifest")
-    files = list_files(spark, f"{out}/xml")
-    return manifest.join(files, "file_name", "left").select(*DOC_KEY, "fec_oper", "file_name", "name_count",
-                                                            "status", "size")
+    return exp.run_export(_doc_tables(spark, root), _sel(doc_type, period), out_dir or run_dir(spark, job), resume=resume).manifest
 
 
 def invoice_export(spark, root, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
@@ -383,9 +373,7 @@ def document_export_run(spark, root, period=DEFAULT_PERIOD, doc_type: int = INVO
 def document_file_sink(spark, root, period=DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
     """Write each exportable invoice's XML to its own file; returns the files written."""
     res = exp.build_export(_doc_tables(spark, root), _sel(INVOICE, period), materialize=True)
-    out = out_dir or run_dir(spark, "document_file_sink")
-    write_named_files(res.documents, out, "file_name", "xml")
-    return list_files(spark, out)
+    return exp.write_documents(res.documents, out_dir or run_dir(spark, "document_file_sink"))
 
 
 def export_status_merge(spark, root, period=DEFAULT_PERIOD, table_dir: str | None = None) -> DataFrame:
@@ -631,4 +619,4 @@ def streaming_document_export(spark, root, period=DEFAULT_PERIOD, doc_type: int
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "DataFrame", "SparkSession", "F", "CREDIT_NOTE", "DOC_KEY", "INVOICE", "cat_ops",
     "inv", "ln", "parties", "pricing", "references", "reports", "selection", "taxes", "Selection", "docs",
-    "exp", "feed", "run_dir", "list_files", "write_named_files", "SalesTables", "ingest_tables", "read_table"}]
+    "exp", "feed", "run_dir", "list_files", "SalesTables", "ingest_tables", "read_table"}]

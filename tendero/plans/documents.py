@@ -1,11 +1,12 @@
 """Electronic invoice and credit note documents as nested rows and XML.
 
-Each section is a DataFrame keyed by DOC_KEY holding one struct (or array
-of structs) whose field names are the wire tags.  Header sections are
-projections of one wide header row; line sections are aggregates over the
-document's lines, all grouped by DOC_KEY so they share its shuffle.
-``assemble_documents`` joins the sections, and ``document_xml`` serializes
-each row with Spark's ``to_xml``; nothing is collected to the driver.
+A document is one row whose struct fields are named after the wire tags.
+Its header blocks are projections of one wide header row.  Its line blocks
+come from one grouped pass: every line is printed where it stands, then the
+lines of a document are summed by VAT rate and collected, so they move
+through the cluster once.  What keeps a document from being exported is
+found in the same pass.  ``document_xml`` serializes the rows with Spark's
+``to_xml``; nothing is collected to the driver.
 
 A NULL field is omitted from the XML; fields that are always printed use an
 empty string instead.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.codes import (BUYER_FISCAL_RESPONSIBILITY, CREDIT_NOTE_TEXTS,
@@ -23,18 +24,15 @@ from tendero.functions.codes import (BUYER_FISCAL_RESPONSIBILITY, CREDIT_NOTE_TE
                                      UBL_VERSION, UNCLASSIFIED_ITEM_SCHEME, XML_PROLOG,
                                      XSD_NAMESPACE, XSI_NAMESPACE, lookup)
 from tendero.functions.dates import add_months_month_end
-from tendero.functions.joins import skew_join
+from tendero.functions.joins import broadcast_if_bounded, skew_join
 from tendero.functions.keys import CREDIT_NOTE, DOC_KEY, INVOICE
-from tendero.functions.numeric import money_text
+from tendero.functions.numeric import money_text, total
 from tendero.functions.text import cat, digit_run
-from tendero.operators.lines import (discount_columns, line_renumber, lines_of, net_value_columns,
-                                     resolve_line_items, with_tax_split)
-from tendero.operators.parties import (Issuer, buyer_geography, buyer_identity_columns,
-                                       buyer_name_columns, document_buyer, issuer_columns)
+from tendero.operators.lines import amount_and_rate, discount_columns, lines_of, net_value_columns, resolve_line_items
+from tendero.operators.parties import Issuer, buyer_identity_columns, buyer_name_columns, issuer_columns, with_geography
 from tendero.operators.references import origin_references, payment_means
-from tendero.operators.selection import (RESOLUTION_VALIDITY_MONTHS, Selection, document_terms,
-                                         eligible_documents)
-from tendero.operators.taxes import included_taxes, line_count, totals
+from tendero.operators.selection import RESOLUTION_VALIDITY_MONTHS, Selection, eligible_documents, with_terms
+from tendero.operators.taxes import VAT, amount_sums, summed, total_columns, with_taxes
 from tendero.sources.bundle import SalesTables
 
 
@@ -42,7 +40,7 @@ from tendero.sources.bundle import SalesTables
 class DocumentOptions:
     """Settings of a document build that do not come from the sales tables.
 
-    ``currency`` is the store currency code when no store table gives one;
+    ``currency`` is printed for stores whose currency the table ``mae_bode`` doesn't give;
     ``unit_codes`` maps stored unit codes to authority unit codes (the
     stored code is printed when absent); ``method_map`` maps payment methods.
     """
@@ -63,35 +61,68 @@ def _by_type(doc_type_col: Column, invoice, note) -> Column:
 
 # --- header row -------------------------------------------------------------
 
+#: Characters that XML 1.0 forbids; one of them in a text would stop a whole export.
+FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
+
+def _has_forbidden(columns: list[str]) -> Column:
+    return F.concat_ws(" ", *columns).rlike(FORBIDDEN)
+
+
+def _texts(df: DataFrame) -> list[str]:
+    return [c for c, kind in df.dtypes if kind == "string"]
+
+
+def _with_currency(rows: DataFrame, t: SalesTables, opts: DocumentOptions) -> DataFrame:
+    """Add the store's currency, and whether the store table knows the store."""
+    stores = t.lookup("mae_bode")
+    if stores is None:
+        return rows.withColumns({"currency": F.lit(opts.currency), "_store": F.lit(True)})
+    known = stores.groupBy("bod_codi").agg(F.max("cod_mone_dian").alias("currency"), F.lit(True).alias("_store"))
+    return rows.join(broadcast_if_bounded(known), "bod_codi", "left").withColumn("currency", F.coalesce("currency", F.lit(opts.currency)))
+
+
+def _buyer_cards(t: SalesTables) -> DataFrame:
+    """One record for each card, printable, with how many there are and whether one holds a forbidden character."""
+    b = t.buyers
+    one = b.withColumn("_bad", _has_forbidden(_texts(b))).groupBy("cod_tarj").agg(
+        F.count(F.lit(1)).alias("_records"), F.max("_bad").alias("_bad_buyer"),
+        F.min(F.struct(*[c for c in b.columns if c != "cod_tarj"])).alias("_record"))
+    cards = one.select("cod_tarj", "_records", "_bad_buyer", "_record.*")
+    named = cards.withColumns({**buyer_identity_columns(), **buyer_name_columns()})
+    return with_geography(named, t.lookup("mae_pais"), t.lookup("mae_muni"), t.lookup("mae_ciud")).withColumnRenamed("cod_tarj", "cod_clte")
+
+
+def _header_rows(t: SalesTables, sel: Selection, opts: DocumentOptions, eligible: DataFrame | None) -> DataFrame:
+    """Every eligible header row with terms, buyer, issuer and currency; NULL where a table doesn't know them."""
+    el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
+    rows = with_terms(el.withColumn("_bad_header", _has_forbidden(_texts(el))), t.lookup("tip_vent"))
+    return _with_currency(skew_join(rows, _buyer_cards(t), ["cod_clte"], "left"), t, opts).withColumns(issuer_columns(opts.issuer))
+
+
 def document_headers(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
                      eligible: DataFrame | None = None) -> DataFrame:
     """One wide row per eligible document row with ticket, terms, resolution,
-    buyer and issuer columns; unknown sale types and buyers drop out.
+    buyer, issuer and currency; unknown sale types and buyers drop out.
 
     Repeated keys stay repeated here; the export rejects them.  ``eligible``
     passes already computed eligible rows.
     """
-    el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
-    terms = document_terms(el, t.lookup("tip_vent")).select(*DOC_KEY, "vta_tipo", "terms_code").distinct()
-    buyers = t.buyers.select(*t.buyers.columns, *[v.alias(k) for k, v in buyer_identity_columns().items()],
-                             *[v.alias(k) for k, v in buyer_name_columns().items()])
-    geo = buyer_geography(t.buyers, t.lookup("mae_pais"), t.lookup("mae_muni"), t.lookup("mae_ciud")) \
-        .withColumnRenamed("cod_tarj", "cod_clte")
-    out = (document_buyer(el.join(terms, DOC_KEY, "inner"), buyers)
-           .transform(lambda d: skew_join(d, geo.dropDuplicates(["cod_clte"]), ["cod_clte"], "left"))
-           .withColumns(issuer_columns(opts.issuer))
-           .withColumn("currency", F.lit(opts.currency)))
-    return out
+    rows = _header_rows(t, sel, opts, eligible).where("_records is not null and vta_tipo is not null")
+    return rows.drop(*[c for c in rows.columns if c.startswith("_")])
 
 
 # --- header sections ----------------------------------------------------------
 
 def header_section(headers: DataFrame, counts: DataFrame) -> DataFrame:
     """``ENC``: number, type codes, dates, time, currency and line count."""
+    return headers.join(counts.select(*DOC_KEY, "line_count"), DOC_KEY, "inner").select(*DOC_KEY, _header_struct().alias("ENC"))
+
+
+def _header_struct() -> Column:
     e = F.col("eve_codi")
     inv, note = INVOICE_TEXTS, CREDIT_NOTE_TEXTS
-    df = headers.join(counts, DOC_KEY, "inner")
-    enc = F.struct(
+    return F.struct(
         _by_type(e, inv[0], note[0]).alias("ENC_1"),
         digit_run(F.col("issuer_emp_nit"), 1).alias("ENC_2"),
         F.col("cod_clte").alias("ENC_3"),
@@ -108,7 +139,6 @@ def header_section(headers: DataFrame, counts: DataFrame) -> DataFrame:
         F.lit("1").alias("ENC_20"),
         _by_type(e, inv[3], note[3]).alias("ENC_21"),
     )
-    return df.select(*DOC_KEY, enc.alias("ENC"))
 
 
 def issuer_section(headers: DataFrame) -> DataFrame:
@@ -213,6 +243,11 @@ def authorization_section(headers: DataFrame, references: DataFrame, payments: D
 
     References are ordered by number and date, payments by method code.
     """
+    return _with_entries(headers, references, payments).select(*DOC_KEY, *_authorization_columns())
+
+
+def _with_entries(headers: DataFrame, references: DataFrame, payments: DataFrame) -> DataFrame:
+    """``headers`` with each document's reference and payment entries."""
     ref = F.struct(F.col("origin_number").alias("_n"), _s(F.col("origin_date")).alias("_d"),
                    F.struct(F.lit("IV").alias("REF_1"), F.col("origin_number").alias("REF_2"),
                             _s(F.col("origin_date")).alias("REF_3"),
@@ -226,13 +261,13 @@ def authorization_section(headers: DataFrame, references: DataFrame, payments: D
             .select(*DOC_KEY, F.transform("_m", lambda x: x["MEP"]).alias("MEP")))
     empty_ref = F.array().cast("array<struct<REF_1:string,REF_2:string,REF_3:string,REF_4:string>>")
     empty_mep = F.array().cast("array<struct<MEP_1:string,MEP_2:string,MEP_3:string>>")
-    df = headers.join(refs, DOC_KEY, "left").join(meps, DOC_KEY, "left")
-    return df.select(
-        *DOC_KEY, _resolution_struct().alias("DRF"),
-        F.struct(F.lit(NOTE_TEXT).alias("NOT_1")).alias("NOT"),
-        F.coalesce("REF", empty_ref).alias("REF"),
-        F.coalesce("MEP", empty_mep).alias("MEP"),
-        F.struct(F.coalesce(F.col("issuer_fe_version"), F.lit("")).alias("CTS_1")).alias("CTS"))
+    return (headers.join(refs, DOC_KEY, "left").join(meps, DOC_KEY, "left")
+                   .withColumns({"REF": F.coalesce("REF", empty_ref), "MEP": F.coalesce("MEP", empty_mep)}))
+
+
+def _authorization_columns() -> list[Column]:
+    return [_resolution_struct().alias("DRF"), F.struct(F.lit(NOTE_TEXT).alias("NOT_1")).alias("NOT"), F.col("REF"), F.col("MEP"),
+            F.struct(F.coalesce(F.col("issuer_fe_version"), F.lit("")).alias("CTS_1")).alias("CTS")]
 
 
 # --- line sections ------------------------------------------------------------
@@ -247,34 +282,10 @@ def totals_section(doc_totals: DataFrame, currency: str | Column = "COP") -> Dat
 
 
 def _totals_struct() -> Column:
-    cur = F.col("currency")
-    return F.struct(
-        F.col("tot_1").alias("TOT_1"), cur.alias("TOT_2"), F.col("tot_3").alias("TOT_3"), cur.alias("TOT_4"),
-        F.col("tot_5").alias("TOT_5"), cur.alias("TOT_6"), F.col("tot_7").alias("TOT_7"), cur.alias("TOT_8"),
-        F.col("tot_11").alias("TOT_11"), cur.alias("TOT_12"), F.col("tot_13").alias("TOT_13"),
-        cur.alias("TOT_14"))
-
-
-def tax_section(taxes: DataFrame, currency: str = "COP") -> DataFrame:
-    """``TIM[]``: one block per tax type with one ``IMP`` per rate, by code and rate.
-
-    Two aggregation levels, both keyed by the document.
-    """
-    cur = F.lit(currency)
-    code = lookup(TAX_CODES, "tax_type")
-    by_rate = (taxes.groupBy(*DOC_KEY, "tax_type", "rate")
-               .agg(F.sum("base").alias("_b"), F.sum("amount").alias("_a")))
-    imp = F.struct(F.col("rate").alias("_rate"), F.struct(
-        code.alias("IMP_1"), money_text(F.col("_b")).alias("IMP_2"), cur.alias("IMP_3"),
-        money_text(F.col("_a")).alias("IMP_4"), cur.alias("IMP_5"),
-        money_text(F.col("rate")).alias("IMP_6")).alias("IMP"))
-    per_type = (by_rate.groupBy(*DOC_KEY, "tax_type")
-                .agg(F.sum("_a").alias("_t"), F.array_sort(F.collect_list(imp)).alias("_imps")))
-    tim = F.struct(code.alias("_code"), F.struct(
-        F.lit("false").alias("TIM_1"), money_text(F.col("_t")).alias("TIM_2"), cur.alias("TIM_3"),
-        F.transform("_imps", lambda x: x["IMP"]).alias("IMP")).alias("TIM"))
-    return (per_type.groupBy(*DOC_KEY).agg(F.array_sort(F.collect_list(tim)).alias("_tims"))
-            .select(*DOC_KEY, F.transform("_tims", lambda x: x["TIM"]).alias("TIM")))
+    """``TOT`` of a document's totals, each amount with its currency."""
+    net, base, gross = (money_text(F.col(c)) for c in ("net", "base", "gross"))
+    amounts = {1: net, 3: base, 5: gross, 7: gross, 11: F.lit("0.00"), 13: F.lit("0.00")}
+    return F.struct(*[c for i, amount in amounts.items() for c in (amount.alias(f"TOT_{i}"), F.col("currency").alias(f"TOT_{i + 1}"))])
 
 
 def _trim_zeros(c: Column) -> Column:
@@ -283,39 +294,44 @@ def _trim_zeros(c: Column) -> Column:
 
 
 def document_line_items(t: SalesTables, keys: DataFrame, opts: DocumentOptions = DocumentOptions()) -> DataFrame:
-    """Surviving lines of the documents in ``keys`` with number, tax split, net values and discount."""
-    resolved = resolve_line_items(lines_of(keys, t.lines), t.packs, t.items, t.lookup("mae_unid"))
-    numbered = line_renumber(resolved)
-    split = with_tax_split(numbered)
-    return split.withColumns({**{f"_{k}": v for k, v in net_value_columns().items()},
-                              **{f"_{k}": v for k, v in discount_columns().items()}})
-
-
-def item_section(items: DataFrame, taxes: DataFrame, opts: DocumentOptions = DocumentOptions()) -> DataFrame:
-    """``ITE`` per line: values, item code, nested ``TII``/``IIM`` taxes, ``IAE`` and optional ``IDE``.
-
-    Taxes are summed per line counter, so lines sharing a counter each show
-    the combined amounts; ``IIM`` swaps tax and base relative to ``IMP``.
+    """All lines of the documents in ``keys``, printed as far as their item is known.
+
+    Known lines have a gapless ``line_no`` in the order of ``line_renumber``
+    and their block ``ITE``: values, item code, nested ``TII``/``IIM`` taxes,
+    ``IAE`` and optional ``IDE``.  Taxes are summed per line counter, so
+    lines sharing a counter each show the combined amounts; ``IIM`` swaps tax
+    and base relative to ``IMP``.  On other lines both are NULL, and so are
+    the columns that enter sums.
     """
-    cur = F.lit(opts.currency)
-    code = lookup(TAX_CODES, "tax_type")
-    keys = DOC_KEY + ["tkt_cons"]
-    by_rate = taxes.groupBy(*keys, "tax_type", "rate").agg(F.sum("base").alias("_b"), F.sum("amount").alias("_a"))
-    iim = F.struct(F.col("rate").alias("_rate"), F.struct(
-        code.alias("IIM_1"), money_text(F.col("_a")).alias("IIM_2"), cur.alias("IIM_3"),
-        money_text(F.col("_b")).alias("IIM_4"), cur.alias("IIM_5"),
-        money_text(F.col("rate")).alias("IIM_6")).alias("IIM"))
-    per_type = by_rate.groupBy(*keys, "tax_type").agg(F.sum("_a").alias("_t"),
-                                                      F.array_sort(F.collect_list(iim)).alias("_iims"))
-    tii = F.struct(code.alias("_code"), F.struct(
-        money_text(F.col("_t")).alias("TII_1"), cur.alias("TII_2"), F.lit("false").alias("TII_3"),
-        F.transform("_iims", lambda x: x["IIM"]).alias("IIM")).alias("TII"))
-    tiis = (per_type.groupBy(*keys).agg(F.array_sort(F.collect_list(tii)).alias("_tiis"))
-            .select(*keys, F.transform("_tiis", lambda x: x["TII"]).alias("TII")))
+    found = resolve_line_items(lines_of(keys, t.lines), t.packs, t.items, t.lookup("mae_unid"), keep_unknown=True)
+    known = F.col("item_code").isNotNull()
+    money = ["val_vent", "val_dcto", "ipo_valo", "can_arti", "iva_porc", "val_unit"]
+    lines = _with_currency(found.withColumns({c: F.when(known, F.col(c)) for c in money}).withColumn("_known", known), t, opts)
+
+    # All windows start with the document, so they share its shuffle.
+    document = Window.partitionBy(*DOC_KEY, "_known")
+    order = [F.col(c).asc_nulls_first() for c in ("tkt_cons", "cod_barr", "val_vent", "can_arti")]
+    counter = Window.partitionBy(*DOC_KEY, "_known", "tkt_cons")
+    rate = Window.partitionBy(*DOC_KEY, "_known", "tkt_cons", "iva_porc")
+    taxed = with_taxes(lines.withColumns({
+        "line_no": F.when(known, F.row_number().over(document.orderBy(*order))),
+        "amount": F.sum(amount_and_rate()[0]).over(rate)}))
+    cur, code = F.col("currency"), F.lit(TAX_CODES[VAT])
+    vat = total(F.col("vat"), F.col("vat_rest"))
+    entry = F.struct(F.col("iva_porc").alias("rate"), vat.alias("vat"), F.struct(
+        code.alias("IIM_1"), money_text(vat).alias("IIM_2"), cur.alias("IIM_3"),
+        money_text(total(F.col("base"), F.col("base_rest"))).alias("IIM_4"), cur.alias("IIM_5"),
+        money_text(F.col("iva_porc")).alias("IIM_6")).alias("IIM"))
+    entries = F.col("_rates")
+    paid = F.aggregate(entries, F.lit(None).cast("decimal(38,16)"), lambda paid, e: F.coalesce(
+        (paid + e["vat"]).cast("decimal(38,16)"), paid, e["vat"]))
+    tii = F.struct(money_text(paid).alias("TII_1"), cur.alias("TII_2"), F.lit("false").alias("TII_3"),
+                   F.transform(entries, lambda e: e["IIM"]).alias("IIM"))
+    rated = taxed.withColumn("_rates", F.array_sort(F.collect_set(F.when(F.col("iva_porc").isNotNull(), entry)).over(counter)))
+
+    values = {f"_{k}": v for k, v in {**net_value_columns(), **discount_columns()}.items()}
     unit = lookup(opts.unit_codes, "unit_code") if opts.unit_codes else (
-        F.col("uni_codi_dian") if "uni_codi_dian" in items.columns else F.col("unit_code"))
-    empty_tii = F.array().cast(tiis.schema["TII"].dataType)
-    df = items.join(tiis, keys, "left")
+        F.col("uni_codi_dian") if "uni_codi_dian" in rated.columns else F.col("unit_code"))
     ide = F.when(F.col("_discount").isNotNull(), F.struct(
         F.lit("false").alias("IDE_1"), money_text(F.col("_discount")).alias("IDE_2"), cur.alias("IDE_3"),
         F.lit(DISCOUNT_REASON).alias("IDE_5"), money_text(F.col("_ratio")).alias("IDE_6"),
@@ -335,97 +351,114 @@ def item_section(items: DataFrame, taxes: DataFrame, opts: DocumentOptions = Doc
         money_text(F.col("val_vent")).alias("ITE_21"), cur.alias("ITE_22"),
         money_text(F.col("can_arti")).alias("ITE_27"),
         unit.alias("ITE_28"),
-        F.coalesce("TII", empty_tii).alias("TII"),
+        F.when(F.size(entries) > 0, F.array(tii)).otherwise(F.array()).alias("TII"),
         F.struct(F.col("item_code").alias("IAE_1"), F.lit(UNCLASSIFIED_ITEM_SCHEME).alias("IAE_2")).alias("IAE"),
         ide.alias("IDE"),
     )
-    return df.select(*DOC_KEY, "line_no", ite.alias("ITE"))
+    return rated.withColumns(values).select(
+        *DOC_KEY, "_known", "line_no", *money, "currency", F.when(known, ite).alias("ITE"),
+        (known & _has_forbidden(["item_code", "description", "unit_code"])).alias("_bad_line"))
 
 
-def ordered_items(item_rows: DataFrame) -> DataFrame:
-    """``ITE[]`` per document in line-number order."""
-    return (item_rows.groupBy(*DOC_KEY)
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "ITE"))).alias("_items"))
-            .select(*DOC_KEY, F.transform("_items", lambda x: x["ITE"]).alias("ITE")))
-
+def item_section(items: DataFrame) -> DataFrame:
+    """``ITE`` per line of known items."""
+    return items.where("_known").select(*DOC_KEY, "line_no", "ITE")
 
-# --- assembly -----------------------------------------------------------------
 
-@dataclass
-class DocumentParts:
-    """Intermediate results of a document build, reused by the export."""
+def document_bodies(items: DataFrame) -> DataFrame:
+    """Everything a document has from its lines, one row each: line counts, ``TOT``, ``TIM[]`` and ``ITE[]``.
 
-    headers: DataFrame        # wide header rows (eligible x buyer, repeats kept)
-    lines: DataFrame          # surviving lines with tax split and line numbers
-    taxes: DataFrame          # included line taxes in long form
-    counts: DataFrame         # line count per document
-    totals: DataFrame         # document totals
+    Lines are summed and collected by VAT rate, and the few rates of a
+    document then put together; both groupings use one shuffle by document.
+    """
+    zero = F.col("can_arti").isNull() | (F.col("can_arti") == 0)
+    by_rate = with_taxes(items.groupBy(*DOC_KEY, "iva_porc").agg(
+        *amount_sums(), F.first("currency").alias("currency"), F.count_if("_known").alias("known"),
+        F.count_if(F.col("_known") & zero).alias("zero"), F.max("_bad_line").alias("bad"),
+        F.collect_list(F.when(F.col("_known"), F.struct("line_no", "ITE"))).alias("items")))
+    cur, code = F.col("currency"), F.lit(TAX_CODES[VAT])
+    rated = F.col("iva_porc").isNotNull()
+    imp = F.struct(F.col("iva_porc").alias("rate"), F.struct(
+        code.alias("IMP_1"), money_text(total(F.col("base"), F.col("base_rest"))).alias("IMP_2"), cur.alias("IMP_3"),
+        money_text(total(F.col("vat"), F.col("vat_rest"))).alias("IMP_4"), cur.alias("IMP_5"),
+        money_text(F.col("iva_porc")).alias("IMP_6")).alias("IMP"))
+    whole = by_rate.groupBy(*DOC_KEY).agg(
+        *[c.alias(k) for k, c in total_columns().items()], summed("vat").alias("paid"), F.first("currency").alias("currency"),
+        F.sum("lines").alias("all_lines"), F.sum("known").alias("line_count"), F.sum("zero").alias("zero_lines"), F.max("bad").alias("_bad_lines"),
+        F.array_sort(F.collect_list(F.when(rated, imp))).alias("imps"), F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+    tim = F.struct(F.lit("false").alias("TIM_1"), money_text(F.col("paid")).alias("TIM_2"), cur.alias("TIM_3"),
+                   F.transform("imps", lambda x: x["IMP"]).alias("IMP"))
+    return whole.select(*DOC_KEY, "all_lines", "line_count", "zero_lines", "_bad_lines", _totals_struct().alias("TOT"),
+                        F.when(F.size("imps") > 0, F.array(tim)).otherwise(F.array()).alias("TIM"),
+                        F.transform("items", lambda x: x["ITE"]).alias("ITE"))
+
+
+def tax_section(bodies: DataFrame) -> DataFrame:
+    """``TIM[]``: one block per tax type with one ``IMP`` per rate, by rate."""
+    return bodies.where(F.size("TIM") > 0).select(*DOC_KEY, "TIM")
+
+
+def ordered_items(bodies: DataFrame) -> DataFrame:
+    """``ITE[]`` per document in line-number order."""
+    return bodies.where("line_count > 0").select(*DOC_KEY, "ITE")
 
 
-def document_parts(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
-                   eligible: DataFrame | None = None, materialize: bool = False) -> DocumentParts:
-    """Header rows and surviving lines of the selection, and their aggregates.
+# --- assembly -----------------------------------------------------------------
 
-    With ``materialize`` the lines are checkpointed to the shared folder, so
-    the several consumers of the lines read them once instead of each
-    recomputing the joins, and a lost executor does not trigger recomputation.
+def document_rows(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
+                  eligible: DataFrame | None = None) -> DataFrame:
+    """One row per eligible document key: ``fec_oper``, ``reasons`` against its export, and the nested ``document``.
+
+    The reasons are: the key has several header rows (``duplicate_key``); the
+    buyer's card is unknown (``unknown_buyer``) or registered more than once
+    (``repeated_buyer``); no line's item is known (``no_lines``) or only some
+    are (``lost_lines``); a quantity is 0 or missing (``zero_quantity``); the
+    sale type has no terms (``unknown_sale_type``); the store is not in the
+    lookup ``mae_bode``, if given (``unknown_store``); no line has a VAT rate
+    (``no_tax``); a text holds a character that XML forbids
+    (``invalid_character``).
     """
     el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
-    hdr = document_headers(t, sel, opts, el)
-    keys = el.select(*DOC_KEY).distinct()
-    lines = document_line_items(t, keys, opts)
-    if materialize:
-        lines = lines.checkpoint(eager=True)
-    taxes = included_taxes(lines)
-    return DocumentParts(hdr, lines, taxes, line_count(lines), totals(lines))
+    every = Window.partitionBy(*DOC_KEY)
+    flags = {"_rows": F.count(F.lit(1)).over(every), "_unknown": F.max(F.col("_records").isNull()).over(every),
+             "_repeated": F.max(F.col("_records") > 1).over(every), "_no_terms": F.max(F.col("vta_tipo").isNull()).over(every),
+             "_no_store": F.max(F.col("_store").isNull()).over(every),
+             "_bad": F.max(F.greatest("_bad_header", "_bad_buyer")).over(every),
+             "_place": F.row_number().over(every.orderBy("fec_oper", "tkt_hora", "fec_venc"))}
+    headers = _header_rows(t, sel, opts, el).withColumns(flags).where("_place = 1")
+    bodies = document_bodies(document_line_items(t, el.select(*DOC_KEY).distinct(), opts))
+    methods = t.lookup("med_pago") if t.lookup("med_pago") is not None else opts.method_map
+    df = _with_entries(headers, origin_references(el, t.returns, t.headers), payment_means(el, t.payments, methods)).join(
+        bodies, DOC_KEY, "left")
+
+    lines = F.coalesce("line_count", F.lit(0))
+    reasons = {
+        "duplicate_key": F.col("_rows") > 1, "unknown_buyer": F.col("_unknown"), "no_lines": lines == 0,
+        "lost_lines": (lines > 0) & (lines < F.col("all_lines")), "zero_quantity": F.col("zero_lines") > 0,
+        "repeated_buyer": F.col("_repeated"), "unknown_sale_type": F.col("_no_terms"), "unknown_store": F.col("_no_store"),
+        "no_tax": (lines > 0) & (F.size("TIM") == 0), "invalid_character": F.greatest("_bad", "_bad_lines"),
+    }
+    document = F.struct(
+        F.lit(XSI_NAMESPACE).alias("_xmlns:xsi"), F.lit(XSD_NAMESPACE).alias("_xmlns:xsd"),
+        _header_struct().alias("ENC"), _issuer_struct().alias("EMI"), _buyer_struct().alias("ADQ"), "TOT", "TIM",
+        *_authorization_columns(), "ITE")
+    return df.select(*DOC_KEY, "fec_oper", F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in reasons.items()])).alias("reasons"),
+                     document.alias("document"))
 
 
 def assemble_documents(t: SalesTables, sel: Selection, opts: DocumentOptions = DocumentOptions(),
-                       parts: DocumentParts | None = None, eligible: DataFrame | None = None,
-                       exclude: DataFrame | None = None) -> DataFrame:
-    """One nested row per exportable document: DOC_KEY, ``fec_oper`` and ``document``.
-
-    The sections meet in a natural inner join on DOC_KEY, so a document
-    without lines or without a VAT block drops out; keys with several header
-    rows are left to the export's rejects.  Keys in ``exclude`` (for
-    example rejected documents) are not assembled.
-    """
-    el = eligible if eligible is not None else eligible_documents(t.headers, t.resolutions, sel)
-    p = parts or document_parts(t, sel, opts, el)
-    single = p.headers.groupBy(*DOC_KEY).count().filter(F.col("count") == 1).select(*DOC_KEY)
-    hdr = p.headers.join(single, DOC_KEY, "left_semi")
-    if exclude is not None:
-        hdr = hdr.join(exclude.select(*DOC_KEY).distinct(), DOC_KEY, "left_anti")
-    refs = origin_references(el, t.returns, t.headers)
-    pays = payment_means(el, t.payments, t.lookup("med_pago") if t.lookup("med_pago") is not None else opts.method_map)
-    tot = totals_section(p.totals, opts.currency).select(*DOC_KEY, _totals_struct().alias("TOT"))
-    tim = tax_section(p.taxes, opts.currency)
-    ite = ordered_items(item_section(p.lines, p.taxes, opts))
-    enc = header_section(hdr, p.counts)
-    auth = authorization_section(hdr, refs, pays)
-    base = hdr.select(*DOC_KEY, "fec_oper", _issuer_struct().alias("EMI"), _buyer_struct().alias("ADQ"))
-    df = (base.join(enc, DOC_KEY).join(tot, DOC_KEY).join(tim, DOC_KEY).join(auth, DOC_KEY).join(ite, DOC_KEY))
-    doc = F.struct(
-        F.lit(XSI_NAMESPACE).alias("_xmlns:xsi"), F.lit(XSD_NAMESPACE).alias("_xmlns:xsd"),
-        "ENC", "EMI", "ADQ", "TOT", "TIM", "DRF", "NOT", "REF", "MEP", "CTS", "ITE")
-    return df.select(*DOC_KEY, "fec_oper", doc.alias("document"))
+                       eligible: DataFrame | None = None) -> DataFrame:
+    """One nested row per exportable document: DOC_KEY, ``fec_oper`` and ``document``."""
+    return document_rows(t, sel, opts, eligible).where(F.size("reasons") == 0).drop("reasons")
 
 
 XML_OPTIONS = {"indent": "", "validateName": "false"}
 
 
-def document_xml(assembled: DataFrame) -> DataFrame:
-    """Serialize each document: ``FACTURA`` root for invoices, ``NOTA`` for notes,
+def xml_column() -> Column:
+    """The text of ``document``: ``FACTURA`` root for invoices, ``NOTA`` for notes,
     with the namespace declarations and a UTF-8 prolog."""
     def ser(root):
         return F.to_xml("document", {**XML_OPTIONS, "rowTag": root})
     body = F.when(F.col("eve_codi") == INVOICE, ser(INVOICE_TEXTS[5])).otherwise(ser(CREDIT_NOTE_TEXTS[5]))
-    xml = F.concat(F.lit(XML_PROLOG + "\n"), F.rtrim(body))
-    return assembled.select(*DOC_KEY, "fec_oper", xml.alias("xml"))
-
-
-__all__ = [
-    "DocumentOptions", "DocumentParts", "assemble_documents", "authorization_section", "buyer_section",
-    "document_headers", "document_line_items", "document_parts", "document_xml", "header_section",
-    "issuer_section", "item_section", "ordered_items", "tax_section", "totals_section",
-]
+    return F.concat(F.lit(XML_PROLOG + "\n"), F.rtrim(body))
