@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tendero.functions.keys import DOC_KEY
 from tendero.operators.selection import Selection, eligible_documents
 from tendero.plans import export as exp
-from tendero.sinks.files import write_named_files
 from tendero.sources.bundle import SalesTables
 from tendero.sources.schemas import SCHEMAS, ddl
 from tendero.streaming.sales import read_table_stream, ticket_events
@@ -64,21 +63,22 @@ class DocumentExportStream:
         """Export all tickets dated up to ``until`` that no earlier closing finished.
 
         Original sales are looked up among all headers received.  A document
-        whose file name an earlier closing used is rejected.
+        whose file name an earlier closing used is rejected.  Batches that
+        arrive while this runs wait for the next closing.
         """
         earlier = self.closings.batch_ids()
         n = earlier[-1] + 1 if earlier else 0
         seen = self.closings.read_batch(earlier[-1]).first().seen if earlier else -1
-        headers, finished = self.headers.read(), self.done.read(before=n)
-        lines = self.open_lines.latest(n).unionByName(self.lines.read(after=seen))
+        last = min(self.headers.finished(), self.lines.finished())
+        headers, finished = self.headers.read(before=last + 1), self.done.read(before=n)
+        lines = self.open_lines.latest(n).unionByName(self.lines.read(before=last + 1, after=seen))
         closed = (headers.filter(F.col("fec_oper") <= F.lit(until))
                          .join(finished.select(*DOC_KEY), DOC_KEY, "left_anti").checkpoint(eager=True))
 
         t = self.tables().with_(headers=headers, lines=lines)
         res = exp.build_export(t, self.sel, eligible=eligible_documents(closed, t.resolutions, self.sel), materialize=True)
         used = finished.filter("status = 'exported'").select("file_name").distinct().withColumn("_used", F.lit(True))
-        write_named_files(res.documents.join(used, "file_name", "left_anti"), f"{self.out_dir}/xml", "file_name", "xml",
-                          skip_existing=True)
+        exp.write_documents(res.documents.join(used, "file_name", "left_anti"), f"{self.out_dir}/xml")
         status = F.when(F.col("_used"), F.lit("rejected")).otherwise(F.col("status"))
         outcome = res.manifest.join(used, "file_name", "left").select(*DOC_KEY, "fec_oper", "file_name", status.alias("status"))
         others = (closed.select(*DOC_KEY, "fec_oper").distinct().join(outcome.select(*DOC_KEY), DOC_KEY, "left_anti")
@@ -90,7 +90,6 @@ class DocumentExportStream:
         settled = finished.select(*DOC_KEY).unionByName(closed.select(*DOC_KEY))
         self.open_lines.write(lines.join(settled, DOC_KEY, "left_anti"), n)
         # Written last: a closing counts once all of the above is there.
-        last = max(self.headers.batch_ids(), default=seen)
         self.closings.write(self.spark.createDataFrame([(until, last)], self.closings.schema), n)
 
     def manifest(self) -> DataFrame:

@@ -54,6 +54,10 @@ class BatchState:
         return sorted(int(i.base_name.split("=", 1)[1]) for i in infos
                       if i.type == pafs.FileType.Directory and i.base_name.startswith("batch_id="))
 
+    def finished(self) -> int:
+        """The newest batch that is written whole, or -1."""
+        return next((b for b in reversed(self.batch_ids()) if _exists(f"{self.path}/batch_id={b}/_SUCCESS")), -1)
+
     def latest(self, before: int) -> DataFrame:
         """Rows of the newest batch before ``before`` (a snapshot), or no rows."""
         ids = [b for b in self.batch_ids() if b < before]

@@ -92,8 +92,8 @@ def test_daily_net_sales_stream_equals_batch_on_every_day(spark, small, arrivals
 
 
 def _digests(folder):
-    return {n: hashlib.sha256(open(os.path.join(folder, n), "rb").read()).hexdigest()
-            for n in os.listdir(folder) if not n.startswith(".")}
+    return {n: hashlib.sha256(open(os.path.join(at, n), "rb").read()).hexdigest()
+            for at, _, names in os.walk(folder) if "/_" not in at[len(folder):] for n in names}
 
 
 @pytest.mark.parametrize("first, doc_type", [("enc_vent", INVOICE), ("det_vent", CREDIT_NOTE), (None, CREDIT_NOTE)])
@@ -117,7 +117,31 @@ def test_export_stream_equals_the_batch_export_in_any_order_of_arrival(spark, sm
     res = exp.run_export(tables, sel, batch_dir)
     streamed, batch = _digests(f"{out}/xml"), _digests(f"{batch_dir}/xml")
     assert batch and streamed == batch
-    assert_same_rows(rows_of(job.manifest()), rows_of(res.manifest.drop("name_count")))
+    assert_same_rows(rows_of(job.manifest()), rows_of(res.manifest.drop("name_count", "size")))
     assert job.late_lines.read().count() == 0
     job.close(sel.date_to)
     assert job.manifest().count() == res.manifest.count()
+
+
+def test_rows_that_arrive_during_a_closing_are_exported_by_the_next(spark, small, arrivals, tmp_path):
+    live, deliver = arrivals
+    out, batch_dir, sel = str(tmp_path / "stream"), str(tmp_path / "batch"), jobs._sel(INVOICE)
+    deliver(0, 2)
+    waiting = [2]
+
+    def tables():  # called in the middle of a closing
+        if waiting:
+            deliver(waiting.pop(), PARTS)
+            run_export_stream(spark, live, job)
+        return jobs._doc_tables(spark, small)
+
+    job = DocumentExportStream(spark, tables, sel, out)
+    run_export_stream(spark, live, job)
+    job.close(sel.date_to)
+    first = len(_digests(f"{out}/xml"))
+    job.close(sel.date_to)
+    exp.run_export(jobs._doc_tables(spark, small), sel, batch_dir)
+    streamed = _digests(f"{out}/xml")
+    assert 0 < first < len(streamed)
+    assert streamed == _digests(f"{batch_dir}/xml")
+    assert job.late_lines.read().count() == 0
