@@ -105,6 +105,16 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return found.union(_verified(finer, ["bit", "rest", "bit2", "rest2"], max_bits)).distinct()
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(print, component_id)``: the smallest ``id`` that each fingerprint of ``prints`` (``id, print``) reaches by links."""
+    distinct = saved(prints.groupBy("print").agg(F.min("id").alias("least")), "simhash")
+    groups = connected_components(links(distinct, max_bits))
+    linked = distinct.join(groups, F.col("print") == F.col("node"))
+    least = linked.groupBy("root").agg(F.min("least").alias("component"))
+    return saved(distinct.join(linked.join(least, "root").select("print", "component"), "print", "left")
+                         .select("print", F.coalesce("component", "least").alias("component_id")), "simhash")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``docs``.
@@ -118,22 +128,22 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2,
     give a row.
     """
     prints = saved(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, words).alias("print")), "simhash")
-    distinct = saved(prints.groupBy("print").agg(F.min("id").alias("least")), "simhash")
-    groups = connected_components(links(distinct, max_bits))
-    linked = distinct.join(groups, F.col("print") == F.col("node"))
-    least = linked.groupBy("root").agg(F.min("least").alias("component"))
-    named = saved(distinct.join(linked.join(least, "root").select("print", "component"), "print", "left")
-                          .select("print", F.coalesce("component", "least").alias("component_id")), "simhash")
-    return (prints.join(named, "print", "left")
+    return (prints.join(_groups(prints, max_bits), "print", "left")
                   .select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``, rows without id last.
 
-    Of rows that repeat its id one stays.  Rows without id stay, since none
-    of them can be named as a copy.
+    Groups are of texts, so a repeated id loses no text that is no near
+    duplicate, and copies without id go like others.  Of rows that agree in
+    id and text one stays.
     """
-    kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    # A row is known by its id and text; the place of the id puts rows without one last.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    prints = saved(docs.select(row.alias("id"), fingerprint("text", words).alias("print")), "simhash")
+    first = saved(_groups(prints, max_bits).select("component_id").distinct(), "simhash")
+    # ``docs`` may have columns of any name, so they stay together on the way.
+    whole = docs.select(row.alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    kept = whole.join(first, F.col("id") == F.col("component_id"), "left_semi")
+    return kept.dropDuplicates(["id"]).select("row.*")

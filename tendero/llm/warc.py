@@ -69,8 +69,11 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     Among equal payloads of ``LEAST_SHARED`` bytes or more the page with the
     largest id is stored, and the others refer to it.  A null html is an
     empty payload.  A repeated row is written again, a row without id as a
-    record without number.  Every task writes a file of its own to a new
-    folder; the list names only files of tasks that ended well.
+    record without number; such a record refers to a page with its payload,
+    but none refers to it.  An id may come with several payloads: each is
+    stored or refers to a page that stores the same.  Every task writes a
+    file of its own to a new folder; the list names only files of tasks that
+    ended well.
     """
     folder = new_folder(pages.sparkSession, "warc")
     html = F.coalesce("html", F.lit("")).cast("binary")
@@ -78,8 +81,8 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
         "page_id", F.sha1("payload").alias("digest"))
     prints = saved(prints, "warc-digests")
     shared = prints.groupBy("digest").agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    referring = saved(prints.join(shared, "digest").where("page_id <> stored")
-                            .select("page_id", F.col("stored").alias("refers_to")).distinct(), "warc-references")
+    referring = saved(prints.join(shared, "digest").where("not page_id <=> stored and stored is not null")
+                            .select("page_id", "digest", F.col("stored").alias("refers_to")).distinct(), "warc-references")
 
     def write(batches):
         files, path = filesystem(folder)
@@ -93,8 +96,9 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [posixpath.join(folder, name)], "bytes": [size]})
 
-    rows = pages.select("page_id", "url", html.alias("payload")).join(referring, "page_id", "left")
-    return saved(rows.mapInArrow(write, "file string, bytes long"), "warc-files")
+    rows = pages.select("page_id", "url", html.alias("payload"), F.sha1(html).alias("digest"))
+    rows = rows.join(referring.withColumnRenamed("page_id", "own"), (F.col("own").eqNullSafe(F.col("page_id"))) & (rows.digest == referring.digest), "left")
+    return saved(rows.select("page_id", "url", "payload", "refers_to").mapInArrow(write, "file string, bytes long"), "warc-files")
 
 
 def _candidates(batches):

@@ -27,5 +27,18 @@ def test_round_trip_with_records_inside_payloads(spark, monkeypatch):
     assert found[100].url == "http://a%20b%0D%0AWARC/1.0"
 
 
+def test_repeated_ids_keep_every_payload(spark):
+    one, two, three = "one " * 500, "two " * 500, "three " * 500
+    rows = [(1, "u", one, None), (1, "v", two, None), (2, "w", one, None), (2, "w", one, None), (None, "x", one, None), (None, "y", three, None),
+            (None, "z", three, None)]
+    found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, SCHEMA))).collect()
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert sorted(((r.url, r.record_type, r.refers_to, r.payload_digest) for r in found), key=str) == sorted([
+        ("u", "revisit", 2, digest(one)), ("v", "response", None, digest(two)), ("w", "response", None, digest(one)),
+        ("w", "response", None, digest(one)), ("x", "revisit", 2, digest(one)), ("y", "response", None, digest(three)),
+        ("z", "response", None, digest(three))], key=str)
+    assert {r.payload_digest for r in found if r.payload} == {digest(t) for t in (one, two, three)}
+
+
 def test_empty_table(spark):
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], SCHEMA))).count() == 0
