@@ -8,8 +8,8 @@ the other side's few matching rows are repeated into each, while all other
 keys join as usual.  It is one pass and one shuffle join, and every row is
 joined exactly as in the plain join.
 
-A key can hold more than a fraction ``share`` of the rows for at most
-``1 / share`` keys, so the broadcast hot-key list has a proven bound.
+Hot keys come from a frequent-items sketch over the key column alone.  Tasks
+sketch their own rows and the sketches are merged, so no key is shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 # Keys holding more than this share of the rows are handled as hot keys.
 HOT_SHARE = 0.01
-# Dimension tables up to this many rows may be broadcast.
-BROADCAST_MAX_ROWS = 500_000
+# Tables up to this size in memory may be broadcast.
+BROADCAST_MAX_BYTES = 128 << 20
+# Keys that a sketch follows at once; its counts are off by less than 1/1000 of the rows.
+SKETCH_KEYS = 10_000
 
 # Findings per plan (``DataFrame.semanticHash``), so a job that joins the same
 # input several times measures it once.  A finding is trusted for
@@ -48,40 +50,37 @@ def _remember(kind: str, df: DataFrame, extra, compute):
     return value
 
 
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counted once per plan)."""
-    return _remember("rows", df, max_rows, lambda: df.count() <= max_rows)
+def row_bytes(df: DataFrame) -> int:
+    """About how much memory the rows of ``df`` take: a word for each column and one more, and the bytes of its texts."""
+    texts = [F.octet_length(c) for c, kind in df.dtypes if kind in ("string", "binary")]
+    each = sum((F.coalesce(t, F.lit(0)) for t in texts), F.lit(8 * (len(df.columns) + 1)).cast("bigint"))
+    return df.agg(F.sum(each)).first()[0] or 0
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df``.
+def is_bounded(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether the rows of ``df`` take at most ``max_bytes`` (measured once per plan)."""
+    return _remember("bytes", df, max_bytes, lambda: row_bytes(df) <= max_bytes)
 
-    The count runs once over the (small) table; beyond the bound the join
+
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it takes at most ``max_bytes``, else ``df``.
+
+    The measuring runs once over the (small) table; beyond the bound the join
     stays a shuffle join that adaptive execution may still convert.
     """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    return F.broadcast(df) if is_bounded(df, max_bytes) else df
 
 
-def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE) -> DataFrame:
-    """Distinct ``keys`` values that hold more than ``share`` of the rows of ``df``.
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_SHARE) -> list[int]:
+    """Hashes (``xxhash64``) of the ``keys`` values that hold more than about ``share`` of the rows of ``df``.
 
-    Counting is a partial (map-side) aggregation, so the shuffle carries one
-    row per key and task.  At most ``1 / share`` keys can qualify, so the
-    list is brought to the driver and returned as a small local table.
+    There are at most ``1 / share`` of them.  NULL keys never join and don't count.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    found = counts.select(*keys)
-
     def compute():
-        kept = counts.persist()
-        try:
-            total = kept.agg(F.sum("_n")).first()[0] or 0
-            threshold = max(1, int(total * share))
-            return kept.filter(F.col("_n") > threshold).select(*keys).collect()
-        finally:
-            kept.unpersist()
-    rows = _remember("hot", df, (tuple(keys), share), compute)
-    return df.sparkSession.createDataFrame(rows, found.schema)
+        row = df.dropna(subset=keys).select(F.xxhash64(*keys).alias("key")).selectExpr(
+            "count(*) as n", f"approx_top_k(key, {int(1 / share)}, {SKETCH_KEYS}) as top").first()
+        return [t["item"] for t in row.top if t["count"] > max(1, row.n * share)] if row.n else []
+    return _remember("hot", df, (tuple(keys), share), compute)
 
 
 def salt_count(spark) -> int:
@@ -91,36 +90,33 @@ def salt_count(spark) -> int:
 
 
 def skew_join(big: DataFrame, other: DataFrame, keys: list[str], how: str = "inner",
-              share: float = HOT_SHARE, hot: DataFrame | None = None,
-              spread_by: list[str] | None = None, salts: int | None = None,
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              share: float = HOT_SHARE, salts: int | None = None,
+              max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``big.join(other, keys, how)`` with the hot keys of ``big`` spread over many tasks.
 
-    Rows of a hot key get a salt in ``0..salts-1`` from a hash of their
-    ``spread_by`` columns (all of ``big``'s other columns by default), so a
-    retried task salts its rows the same way; ``other``'s rows of hot keys
-    are repeated once per salt (at most ``salts`` copies of the rows of
-    ``1 / share`` keys).  All other rows keep salt 0.  The join on keys and
-    salt is then one shuffle join in which each row of ``big`` meets exactly
-    the rows it would have met, so the result equals the plain join.
-    ``how`` is ``inner`` or ``left``.
+    Rows of a hot key get a salt in ``0..salts-1`` from a hash of their other
+    columns, so a retried task salts its rows the same way; ``other``'s rows
+    of hot keys are repeated once per salt (at most ``salts`` copies of the
+    rows of ``1 / share`` keys).  Rows with a NULL key match nothing and are
+    spread likewise.  All other rows keep salt 0.  The join on keys and salt
+    is then one shuffle join in which each row of ``big`` meets exactly the
+    rows it would have met, so the result equals the plain join.  ``how`` is
+    ``inner`` or ``left``.
 
-    When ``other`` is small enough to broadcast (``max_rows``), ``big`` is
+    When ``other`` is small enough to broadcast (``max_bytes``), ``big`` is
     never shuffled for this join, so hot keys cost nothing and the plain
     broadcast join is used.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how}")
-    if hot is None and is_bounded(other, max_rows):
+    if is_bounded(other, max_bytes):
         return big.join(F.broadcast(other), keys, how)
     n = salts or salt_count(big.sparkSession)
-    hot = hot if hot is not None else hot_keys(big.dropna(subset=keys), keys, share)
-    flagged = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
-    spread = spread_by or [c for c in big.columns if c not in keys]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(n)).cast("int")
-    b = (big.join(flagged, keys, "left")
-            .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot"))
-    o = (other.join(flagged, keys, "left")
-              .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
-                                             .otherwise(F.array(F.lit(0))))).drop("_hot"))
+    hot = F.xxhash64(*keys).isin(hot_keys(big, keys, share))
+    lost = F.lit(False)
+    for key in keys:
+        lost = lost | F.col(key).isNull()
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns if c not in keys]), F.lit(n)).cast("int")
+    b = big.withColumn("_salt", F.when(hot | lost, salt).otherwise(F.lit(0)))
+    o = other.withColumn("_salt", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))))
     return b.join(o, keys + ["_salt"], how).drop("_salt")

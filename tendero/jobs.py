@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.keys import CREDIT_NOTE, DOC_KEY, INVOICE
 from tendero.operators import catalog as cat_ops
+from tendero.operators import changes
 from tendero.operators import inventory as inv
 from tendero.operators import lines as ln
 from tendero.operators import parties, pricing, references, reports, selection, taxes
@@ -29,12 +30,17 @@ from tendero.plans import export as exp
 from tendero.plans import feed
 from tendero.session import run_dir
 from tendero.sinks.files import list_files
+from tendero.sources import incremental
 from tendero.sources.bundle import SalesTables
 from tendero.sources.ingest import ingest_tables
 from tendero.sources.tables import read_table
 
 DEFAULT_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
+# Tickets recorded later belong to a second load.
+DEFAULT_CUT = dt.datetime(2024, 10, 1)
+# The days between which a catalog update looks for changes.
+DEFAULT_CHANGES = (dt.date(2024, 11, 30), dt.date(2024, 12, 31))
 # The first page of a paged preview.
 DEFAULT_PAGE = (1, 250)
 
@@ -384,6 +390,19 @@ def export_status_merge(spark, root, period=DEFAULT_PERIOD, table_dir: str | Non
     return exp.merge_status(spark, table_dir or run_dir(spark, "export_status"), status)
 
 
+def export_reconciliation(spark, root, period=DEFAULT_PERIOD) -> DataFrame:
+    """Selected tickets against exported tax documents per store, day and type."""
+    return exp.export_reconciliation(_doc_tables(spark, root), *period)
+
+
+def incremental_ticket_load(spark, root, cut: dt.datetime = DEFAULT_CUT, store_dir: str | None = None) -> DataFrame:
+    """Load the tickets recorded up to ``cut``, then the later ones, and report what each day holds after either load."""
+    headers, lines = (read_table(spark, root, n, normalize=False) for n in ("enc_vent", "det_vent"))
+    early = F.col("fec_grab").isNull() | (F.col("fec_grab") <= F.lit(cut))
+    store = incremental.TicketStore(spark, store_dir or run_dir(spark, "ticket_store"))
+    return incremental.incremental_load(store, (headers.where(early), lines), (headers.where(~early), lines.limit(0)))
+
+
 def ingest_sales_tables(spark, root, out_dir: str | None = None) -> DataFrame:
     """Typed ingest of the raw tables with quarantine; counts per table."""
     return ingest_tables(spark, root, out_dir or run_dir(spark, "ingest"))
@@ -504,6 +523,11 @@ def catalog_build(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return feed.catalog_build(_catalog_tables(spark, root), as_of)
 
 
+def catalog_changes(spark, root, dates=DEFAULT_CHANGES, company: str = inv.DEFAULT_COMPANY, avail_pct=None) -> DataFrame:
+    """Sellable store barcodes whose publishable quantity or cost changed between two dates."""
+    return changes.catalog_changes(_catalog_tables(spark, root), *dates, company, avail_pct)
+
+
 def catalog_records(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Finished catalog rows per store and barcode."""
     return catalog_build(spark, root, as_of)
@@ -559,6 +583,12 @@ def excess_returns(spark, root) -> DataFrame:
     return reports.excess_returns(*(read_table(spark, root, n, normalize=False) for n in ("cam_merc", "enc_vent", "det_vent")))
 
 
+def items_bought_together(spark, root, period=DEFAULT_PERIOD, min_together: int = 5) -> DataFrame:
+    """Item pairs that customers buy on the same invoice, with their lift."""
+    t = _t(spark, root, "headers", "lines", "packs", "items")
+    return reports.items_bought_together(t.headers, t.lines, t.packs, t.items, *period, min_together)
+
+
 def late_recorded_tickets(spark, root, max_delay_hours: int = 24) -> DataFrame:
     """Tickets recorded more than the delay after their operating day."""
     return reports.late_recorded_tickets(read_table(spark, root, "enc_vent"), max_delay_hours)
@@ -617,6 +647,6 @@ def streaming_document_export(spark, root, period=DEFAULT_PERIOD, doc_type: int
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "DataFrame", "SparkSession", "F", "CREDIT_NOTE", "DOC_KEY", "INVOICE", "cat_ops",
+    "annotations", "dt", "DataFrame", "SparkSession", "F", "CREDIT_NOTE", "DOC_KEY", "INVOICE", "cat_ops", "changes", "incremental",
     "inv", "ln", "parties", "pricing", "references", "reports", "selection", "taxes", "Selection", "docs",
     "exp", "feed", "run_dir", "list_files", "SalesTables", "ingest_tables", "read_table"}]

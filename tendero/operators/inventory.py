@@ -148,12 +148,16 @@ def publishable_quantity(net: DataFrame, avail_pct: Mapping[str, object] | DataF
         df = df.withColumn("_avail", lookup({k: str(v) for k, v in avail_pct.items()}, "bod_codi"))
     else:
         df = df.withColumn("_avail", F.lit(None))
-    avail = F.coalesce(F.col("_avail").cast("decimal(5,2)"), F.lit(100).cast("decimal(5,2)"))
+    return df.select("bod_codi", "cod_barr", "net", _whole_units(F.col("net"), F.col("_avail")).alias("quantity"))
+
+
+def _whole_units(net: Column, avail_pct: Column) -> Column:
+    avail = F.coalesce(avail_pct.cast("decimal(5,2)"), F.lit(100).cast("decimal(5,2)"))
     f = _pack_factor(F.col("pack_factor"))
-    scaled = (F.col("net").cast("decimal(24,6)") * avail).cast("decimal(25,8)")
+    scaled = (net.cast("decimal(24,6)") * avail).cast("decimal(25,8)")
     q = F.when(f >= 1, trunc_div(scaled, (f * 100).cast("decimal(16,3)"))) \
          .otherwise(trunc_div((scaled * f).cast("decimal(38,11)"), F.lit(100)))
-    return df.select("bod_codi", "cod_barr", "net", q.cast("bigint").alias("quantity"))
+    return q.cast("bigint")
 
 
 def negative_stock_items(quantities: DataFrame) -> DataFrame:

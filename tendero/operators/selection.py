@@ -126,22 +126,26 @@ def document_range(selected: DataFrame, lo: int, hi: int) -> DataFrame:
 
     Ties on the ticket are broken by the rest of the key (NULL first), and
     exact repeats take consecutive numbers, so every run gives the same
-    slice.  The slice is a preview or a page: Spark keeps the ``hi`` first
-    rows of each partition and merges them, so memory is bounded by ``hi``
-    and no global sort of the whole table happens.
+    slice.
+
+    The rows are dealt to tasks by ranges of that order.  How many rows the
+    ranges before it hold says where a range's numbers begin, so only ranges
+    that overlap the slice are numbered, each in its own task, and a deep
+    page costs no more than the first.
     """
     if not 1 <= lo <= hi:
         raise ValueError("need 1 <= lo <= hi")
-    order = [F.col("tkt_nmro").asc_nulls_first(), F.col("bod_codi").asc_nulls_first(),
-             F.col("caj_codi").asc_nulls_first(), F.col("eve_codi").asc_nulls_first(),
-             F.col("nro_reso").asc_nulls_first()]
-    rows = selected.select(*DOC_KEY, "fec_oper")
-    # The remaining columns complete the order so that the slice is the same
-    # under any input order even when the key ties.
-    top = rows.orderBy(*order, F.col("fec_oper").asc_nulls_first()).limit(hi)
-    w = Window.orderBy(*order, F.col("fec_oper").asc_nulls_first())
-    numbered = top.withColumn("row_no", F.row_number().over(w).cast("bigint"))
-    return numbered.filter(F.col("row_no") >= lo).select(*DOC_KEY, "row_no", "fec_oper")
+    # The date completes the order, so that the slice is the same under any input order even when the key ties.
+    order = [F.col(c).asc_nulls_first() for c in ("tkt_nmro", "bod_codi", "caj_codi", "eve_codi", "nro_reso", "fec_oper")]
+    ranges = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (selected.select(*DOC_KEY, "fec_oper").repartitionByRange(ranges, *order)
+            .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")  # a row for each range
+    needed = (rows.groupBy("_range").count().withColumn("_before", before)
+              .where((F.col("_before") < hi) & (F.col("_before") + F.col("count") >= lo)).drop("count"))
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return (rows.join(F.broadcast(needed), "_range").withColumn("row_no", number.cast("bigint"))
+            .where(F.col("row_no").between(lo, hi)).select(*DOC_KEY, "row_no", "fec_oper"))
 
 
 def with_terms(rows: DataFrame, sale_types: DataFrame | None = None) -> DataFrame:

@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(path: str) -> bool:
-    from tendero.sinks.files import _fs
-    from pyarrow import fs as pafs
-    filesystem, base = _fs(path)
-    return filesystem.get_file_info(base).type != pafs.FileType.NotFound
+from tendero.sinks.files import exists
 
 
 class BatchState:
@@ -34,7 +29,7 @@ class BatchState:
 
     def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
         """Rows of all batches, or of those before ``before`` and after ``after``."""
-        if not _exists(self.path):
+        if not exists(self.path):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
         if before is not None:
@@ -47,7 +42,7 @@ class BatchState:
         """Batch ids present in the folder, in order."""
         from pyarrow import fs as pafs
         from tendero.sinks.files import _fs
-        if not _exists(self.path):
+        if not exists(self.path):
             return []
         filesystem, base = _fs(self.path)
         infos = filesystem.get_file_info(pafs.FileSelector(base))
@@ -56,7 +51,7 @@ class BatchState:
 
     def finished(self) -> int:
         """The newest batch that is written whole, or -1."""
-        return next((b for b in reversed(self.batch_ids()) if _exists(f"{self.path}/batch_id={b}/_SUCCESS")), -1)
+        return next((b for b in reversed(self.batch_ids()) if exists(f"{self.path}/batch_id={b}/_SUCCESS")), -1)
 
     def latest(self, before: int) -> DataFrame:
         """Rows of the newest batch before ``before`` (a snapshot), or no rows."""

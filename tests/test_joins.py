@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tendero.functions.joins import broadcast_if_bounded, hot_keys, skew_join
 
@@ -25,20 +26,27 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_rows", [0, 1000])
-def test_skew_join_equals_plain_join(skewed, how, max_rows):
-    # max_rows=0 forces the salted path; 1000 lets the small side be broadcast.
+@pytest.mark.parametrize("max_bytes", [0, 100_000])
+def test_skew_join_equals_plain_join(skewed, how, max_bytes):
+    # max_bytes=0 forces the salted path; 100,000 lets the small side be broadcast.
     big, other = skewed
-    got = skew_join(big, other, ["card"], how, share=0.05, salts=8, max_rows=max_rows)
+    got = skew_join(big, other, ["card"], how, share=0.05, salts=8, max_bytes=max_bytes)
     assert _rows(got) == _rows(big.join(other, ["card"], how))
 
 
 def test_hot_keys_finds_only_heavy_keys(skewed):
     big, _ = skewed
-    assert [r["card"] for r in hot_keys(big, ["card"], share=0.05).collect()] == ["222222222222"]
+    hot = hot_keys(big, ["card"], share=0.05)
+    assert {r.card for r in big.where(F.xxhash64("card").isin(hot)).collect()} == {"222222222222"}
+    assert hot_keys(big.limit(0), ["card"]) == []
+
+
+def test_hot_keys_among_many(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 40 == 0, -1).otherwise(F.col("id") % 90_000).alias("a"), F.lit("x").alias("b"))
+    assert hot_keys(rows, ["a", "b"]) == [rows.where("a = -1").select(F.xxhash64("a", "b")).first()[0]]
 
 
 def test_broadcast_if_bounded_keeps_every_row(skewed):
     _, other = skewed
-    assert broadcast_if_bounded(other, max_rows=3).count() == other.count()
+    assert broadcast_if_bounded(other, max_bytes=50).count() == other.count()
     assert broadcast_if_bounded(other).count() == other.count()
