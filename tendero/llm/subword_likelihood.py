@@ -21,6 +21,8 @@ from tendero.llm.token_files import pack, unpack
 
 #: Added to every piece's count, so that pieces the corpus lacks keep some probability.
 PRIOR = 0.1
+#: Different words whose lattices one task works out.
+WORDS_IN_TASK = 50_000
 _SPACE = "▁"
 
 
@@ -141,7 +143,10 @@ def score_documents(docs: DataFrame, model: str, folds: int = 7, fold: int = 2)
     lists, texts = counted.where("word is not null"), counted.where("uses is not null")
     words = saved(lists.groupBy("word").agg(F.sum("n").alias("n")), "words")
     times = lambda n: F.count_if(F.col("n") == n)
-    tokens, seen, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), times(1), times(2)).first()
+    tokens, seen, once, twice, different = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), times(1), times(2), F.count(F.lit(1))).first()
+    # Words cost the same time wherever they stand, so tasks are cut by their number, not by bytes.
+    words = words.repartition(-(-different // WORDS_IN_TASK) or 1, "word")
     ends = texts.where("not held_out").count()
     tokens += ends
     below = math.log10(tokens + seen + (ends > 0) + 1)
