@@ -72,10 +72,10 @@ def _bounds(anchors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.
 
 
 class Best:
-    """The ``k`` highest scores of every key, ties to the smaller id."""
+    """The ``k`` highest scores of every key, ties to the smaller id; ``none`` is below any score."""
 
-    def __init__(self, keys: int, k: int):
-        self.score, self.id = np.full((keys, k), NONE), np.full((keys, k), np.iinfo(np.int64).max)
+    def __init__(self, keys: int, k: int, none: float = NONE):
+        self.score, self.id = np.full((keys, k), none), np.full((keys, k), np.iinfo(np.int64).max)
 
     def add(self, key: np.ndarray, score: np.ndarray, id: np.ndarray):
         k = self.score.shape[1]

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.storage import saved
+from tendero.llm.hard_negatives import Best
+from tendero.llm.storage import filesystem, new_folder, saved
 
-#: Vectors, and queries, that meet in one task at a time.
+#: Vectors in a block, and queries that a task answers at once.
 BLOCK = 4096
+QUERIES = 256
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -77,26 +82,43 @@ class MultiIndex:
         return out
 
 
-def _rank(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best vectors of a block for each query, among the cells it visits."""
-    out = {"query_id": [], "vec_id": [], "score": []}
-    if len(vectors) and len(queries):
-        ids, first = np.unique(np.stack([vectors["vec_id"].to_numpy(), vectors["cell"].to_numpy()]), axis=1, return_index=True)
-        ids, points, cells = ids[0], _matrix(vectors["vector"])[first], ids[1]
-        asked, wanted = _matrix(queries["vector"]), queries["cells"].to_pylist()
-        for q, (own, cell) in enumerate(zip(queries["query_id"].to_pylist(), wanted)):
-            rows = np.nonzero(np.isin(cells, cell) & (ids != own))[0]
-            rough = points[rows] @ asked[q]
-            if len(rows) > k:
-                keep = rough >= np.partition(rough, -k)[-k] - 1e-9 * max(1.0, np.abs(rough).max())
-                rows = rows[keep]
+def _spans(batches):
+    """The cells that each row group of the named files holds, from the first to the last."""
+    for batch in batches:
+        for file in batch["file"].to_pylist():
+            files, path = filesystem(file)
+            with files.open_input_file(path) as f:
+                footer = pq.ParquetFile(f).metadata
+                groups = [footer.row_group(i).column(0).statistics for i in range(footer.num_row_groups)]
+            yield pa.RecordBatch.from_pydict({"file": [file] * len(groups), "block": pa.array(range(len(groups)), pa.int32()),
+                                              "first": pa.array([g.min for g in groups], pa.int32()),
+                                              "last": pa.array([g.max for g in groups], pa.int32())})
+
+
+def search(ids: np.ndarray, asked: np.ndarray, wanted: np.ndarray, spans: str, k: int) -> Best:
+    """The ``k`` best vectors for each query ``asked``, among the cells that it ``wanted`` (a row for each query).
+
+    Only blocks that hold a wanted cell are read, one at a time.
+    """
+    best = Best(len(ids), k, -np.inf)
+    before = np.pad(np.cumsum(wanted.any(0)), (1, 0))
+    files, path = filesystem(spans)
+    for batch in ds.dataset(path, format="parquet", filesystem=files).to_batches(use_threads=False):
+        needed = batch.filter(pa.array(before[batch["last"].to_numpy() + 1] > before[batch["first"].to_numpy()]))
+        for file, block in zip(needed["file"].to_pylist(), needed["block"].to_pylist()):
+            files, path = filesystem(file)
+            with files.open_input_file(path) as f:
+                held = pq.ParquetFile(f).read_row_group(block)
+            points, other = _matrix(held["vector"]), held["vec_id"].to_numpy()
+            rough = np.where(wanted[:, held["cell"].to_numpy()] & (other != ids[:, None]), asked @ points.T, -np.inf)
+            least = best.score[:, -1]
+            if len(other) > k:
+                least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+            room = 1e-9 * np.maximum(1.0, np.abs(least, where=np.isfinite(least), out=np.ones(len(least))))
+            query, row = np.nonzero((rough > -np.inf) & (rough >= (least - room)[:, None]))
             # Summed row by row, equal vectors get equal scores, wherever they stand.
-            score = (points[rows] * asked[q]).sum(axis=1)
-            best = np.lexsort((ids[rows], -score))[:k]
-            out["query_id"] += [own] * len(best)
-            out["vec_id"] += ids[rows][best].tolist()
-            out["score"] += score[best].tolist()
-    return pa.table(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
+            best.add(query, (points[row] * asked[query]).sum(axis=1), other[row])
+    return best
 
 
 def usable(vector: Column) -> Column:
@@ -119,9 +141,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, centro
 
     Vectors that are null, zero or hold a null or non-finite component take
     no part, nor do rows without id or of another length than most of the
-    sample.  A repeated id counts once, at its best score.  Vectors and
-    queries meet in blocks of at most about ``BLOCK`` each, also where one
-    vector is very common.
+    sample.  Of rows that share an id that with the greatest vector counts.
+
+    The vectors are written once, in blocks in the order of their cells.
+    Queries that start in the same cells go to one task, which reads the
+    blocks they need, so no vector is copied or shuffled for a query.
     """
     usual = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
@@ -137,52 +161,35 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, centro
     def cell_of(points: pa.Array) -> pa.Array:
         return pa.array(index.cells(_matrix(points)).astype(np.int32))
 
-    entries = saved(usual.where(F.size("vector") == width).withColumn("cell", cell_of("vector")), "neighbours")
-    sizes, different = np.zeros((2, len(index.left) * len(index.right)), np.int64)
+    one = usual.where(F.size("vector") == width).groupBy("vec_id").agg(F.max(F.struct("vector", "asks")).alias("row"))
+    entries = saved(one.select("vec_id", "row.*").withColumn("cell", cell_of("vector")), "neighbours")
+    different = np.zeros(len(index.left) * len(index.right), np.int64)
     copies = entries.groupBy("cell", F.xxhash64("vector")).count()
-    for cell, n, m in copies.groupBy("cell").agg(F.sum("count"), F.count("*")).collect():  # a row for each pair of centroids at most
-        sizes[cell], different[cell] = n, m
+    for cell, n in copies.groupBy("cell").count().collect():  # a row for each pair of centroids at most
+        different[cell] = n
     enough = max(int(visit * different.sum()), 1000)
-    # Small cells share a block, large ones are dealt to several.
-    parts = np.maximum(-(-sizes // BLOCK), 1)
-    start, at, filled = np.zeros(len(sizes), np.int64), 0, 0
-    for cell, n in enumerate(sizes.tolist()):
-        if filled and filled + n > BLOCK:
-            at, filled = at + 1, 0
-        start[cell], filled = at, filled + n
-        if parts[cell] > 1:
-            at, filled = at + int(parts[cell]), 0
-    asking = entries.where("asks").groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    chunks = -(-asking.count() // BLOCK)
-
-    def blocks(batches):
-        for batch in batches:
-            ids, points = batch["vec_id"].to_pylist(), _matrix(batch["vector"])
-            out = {"block": [], "query_id": [], "vector": [], "cells": []}
-            for own, point, stored in zip(ids, points, batch["vector"].to_pylist()):
-                cells = index.visit(point, different, enough)
-                of_block: dict[int, list[int]] = {}
-                for cell in cells:
-                    for block in range(start[cell], start[cell] + parts[cell]):
-                        of_block.setdefault(block, []).append(cell)
-                for block, own_cells in of_block.items():
-                    out["block"].append(block), out["query_id"].append(own)
-                    out["vector"].append(stored), out["cells"].append(own_cells)
-            yield pa.RecordBatch.from_pydict(out, pa.schema([
-                ("block", pa.int64()), ("query_id", pa.int64()), ("vector", batch.schema.field("vector").type),
-                ("cells", pa.list_(pa.int32()))]))
-
-    kind = entries.schema["vector"].dataType.simpleString()
-    queries = (asking.mapInArrow(blocks, f"block long, query_id long, vector {kind}, cells array<int>")
-                     .withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(max(chunks, 1)))))
-    where = vectors.sparkSession.createDataFrame(
-        [(int(c), int(start[c]), int(parts[c])) for c in np.nonzero(sizes)[0]], "cell int, start long, parts long")
-    dealt = (entries.join(F.broadcast(where), "cell")  # a row for each pair of centroids at most
-                    .select("vec_id", "vector", "cell",
-                            (F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).alias("block"),
-                            F.explode(F.expr(f"sequence(0L, {max(chunks, 1) - 1}L)")).alias("chunk")))
-    found = (dealt.groupBy("block", "chunk").cogroup(queries.groupBy("block", "chunk"))
-                  .applyInArrow(lambda a, b: _rank(a, b, k), "query_id long, vec_id long, score double"))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    spark = vectors.sparkSession
+    stored, spans = new_folder(spark, "neighbour-blocks"), new_folder(spark, "neighbour-spans")
+    # A cell with many vectors is dealt to several tasks by a hash of their ids.
+    order = ["cell", F.xxhash64("vec_id")]
+    (entries.repartitionByRange(*order).sortWithinPartitions(*order).select("cell", "vec_id", "vector")
+            .write.option("parquet.block.row.count.limit", BLOCK).parquet(stored))
+    files = spark.createDataFrame([(f,) for f in spark.read.parquet(stored).inputFiles()], "file string")
+    files.repartition("file").mapInArrow(_spans, "file string, block int, first int, last int").write.parquet(spans)
+
+    def answer(batches):
+        for batch in chain.from_iterable((b.slice(i, QUERIES) for i in range(0, len(b), QUERIES)) for b in batches):
+            ids, asked = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
+            wanted = np.zeros((len(ids), len(different)), bool)
+            for own, query in zip(wanted, asked):
+                own[index.visit(query, different, enough)] = True
+            best = search(ids, asked, wanted, spans, k)
+            query, place = np.nonzero(best.score > -np.inf)
+            yield pa.RecordBatch.from_pydict({"query_id": ids[query], "rank": (place + 1).astype(np.int32), "vec_id": best.id[query, place],
+                                              "score": best.score[query, place]})
+
+    asking = entries.where("asks")
+    n = asking.count()
+    tasks = max(min(spark.sparkContext.defaultParallelism, n), -(-n // QUERIES), 1)
+    return asking.repartitionByRange(tasks, *order).select("vec_id", "vector").mapInArrow(answer, schema)
