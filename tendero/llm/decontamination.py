@@ -92,10 +92,12 @@ def _meets(known: DataFrame):
 
     @F.arrow_udf("array<bigint>")
     def meets(texts: pa.Array) -> pa.Array:
-        bits, out = np.unpackbits(shared.value), []
-        for text in texts.to_pylist():
-            hashes = shingle_hashes(_words(text), lengths)
-            out.append(np.unique(hashes[bits[hashes >> np.uint64(64 - FILTER_BITS)] > 0]).view(np.int64))
+        out = []
+        for text in texts:  # one at a time, since a batch may hold many long ones
+            hashes = shingle_hashes(_words(text.as_py()), lengths)
+            place = hashes >> np.uint64(64 - FILTER_BITS)
+            filled = shared.value[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1
+            out.append(np.unique(hashes[filled > 0]).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
     return meets
 
@@ -104,9 +106,9 @@ def _meets(known: DataFrame):
 def _containment(texts: pa.Array, items: pa.Array) -> pa.Array:
     """For each text, the share of each item's shingles that it has; items come with the length of their shingles."""
     out = []
-    for text, found in zip(texts.to_pylist(), items.to_pylist()):
-        words, own, shares = _words(text), {}, []
-        for item in found:
+    for text, found in zip(texts, items):
+        words, own, shares = _words(text.as_py()), {}, []
+        for item in found.as_py():
             size = item["words"]
             if size not in own:
                 own[size] = _shingles(words, size)
