@@ -146,4 +146,6 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2)
     # ``docs`` may have columns of any name, so they stay together on the way.
     whole = docs.select(row.alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     kept = whole.join(first, F.col("id") == F.col("component_id"), "left_semi")
-    return kept.dropDuplicates(["id"]).select("row.*")
+    if prints.groupBy("id").count().where("count > 1").take(1):  # else all rows differ, and none need to meet
+        kept = kept.dropDuplicates(["id"])
+    return kept.select("row.*")
