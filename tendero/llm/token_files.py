@@ -31,9 +31,9 @@ from tendero.llm.storage import filesystem, new_folder, saved
 #: For each control byte the byte lengths of its four values.
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], np.uint8)
 #: Words whose ids a task remembers from one group of texts to the next.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Text that a task encodes at once.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
