@@ -155,7 +155,7 @@ def decontaminated(docs: DataFrame, items: DataFrame, length: int = 5, least: fl
     """The rows of ``docs`` that contain none of ``items`` (see ``contaminated``)."""
     known = items.select(F.col("item_id").alias("item"), "text")
     # ``docs`` may have columns of any name, so they stay together on the way.
-    rows = docs.select(F.col("text").alias("own"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    met, leaks, free = _leaks(rows, "own", known, length, least)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    met, leaks, free = _leaks(rows, "row.text", known, length, least)
     spared = met.join(leaks.select("number").distinct(), "number", "left_anti")
     return rows.where(free).select("row.*").unionByName(spared.select("row.*"))
