@@ -31,9 +31,9 @@ from tendero.llm.storage import filesystem, new_folder, saved
 #: For each control byte the byte lengths of its four values.
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], np.uint8)
 #: Words whose ids a task remembers from one group of texts to the next.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: Text that a task encodes at once.
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 4 << 20
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -142,6 +142,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     four partitions where there are enough for all cores.
     """
     def encode(batches):
+        # Python workers are reused, and may still hold what earlier stages needed.
+        pa.default_memory_pool().release_unused()
         encoder = WordEncoder(tokenizer)
         for batch in batches:
             # Long texts go in smaller groups, so memory is bounded by a group or one text.
