@@ -34,11 +34,11 @@ _HEADER_COLS = ["fec_oper", "tkt_esta", "cod_clte", "pre_reso", "tkt_hora", "fec
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream ``table`` from ``folder``: the parts in ``{folder}/{table}/`` when that
     folder exists, else the file ``{folder}/{table}.parquet``; typed and normalized."""
-    from tendero.streaming.state import _exists
+    from tendero.sinks.files import exists
     r = spark.readStream.schema(ddl(table))
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if _exists(f"{folder}/{table}") and not _exists(f"{folder}/{table}.parquet"):
+    if exists(f"{folder}/{table}") and not exists(f"{folder}/{table}.parquet"):
         src = r.parquet(f"{folder}/{table}")
     else:
         src = r.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
