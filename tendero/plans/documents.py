@@ -2,10 +2,11 @@
 
 A document is one row whose struct fields are named after the wire tags.
 Its header blocks are projections of one wide header row.  Its line blocks
-come from one grouped pass: every line is printed where it stands, then the
-lines of a document are summed by VAT rate and collected, so they move
-through the cluster once.  What keeps a document from being exported is
-found in the same pass.  ``document_xml`` serializes the rows with Spark's
+come from one grouped pass: the lines of a document are summed by VAT rate
+and collected, so they move through the cluster once.  They move as the few
+values that are printed; their blocks, many times as large, are put together
+last, when the document is whole.  What keeps a document from being exported
+is found in the same pass.  ``document_xml`` serializes the rows with Spark's
 ``to_xml``; nothing is collected to the driver.
 
 A NULL field is omitted from the XML; fields that are always printed use an
@@ -281,7 +282,7 @@ def totals_section(doc_totals: DataFrame, currency: str | Column = "COP") -> Dat
         F.lit("0.00").alias("tot_11"), F.lit("0.00").alias("tot_13"), cur.alias("currency"))
 
 
-def _totals_struct() -> Column:
+def _totals_block() -> Column:
     """``TOT`` of a document's totals, each amount with its currency."""
     net, base, gross = (money_text(F.col(c)) for c in ("net", "base", "gross"))
     amounts = {1: net, 3: base, 5: gross, 7: gross, 11: F.lit("0.00"), 13: F.lit("0.00")}
@@ -294,14 +295,13 @@ def _trim_zeros(c: Column) -> Column:
 
 
 def document_line_items(t: SalesTables, keys: DataFrame, opts: DocumentOptions = DocumentOptions()) -> DataFrame:
-    """All lines of the documents in ``keys``, printed as far as their item is known.
+    """All lines of the documents in ``keys``, with what is printed of them as far as their item is known.
 
     Known lines have a gapless ``line_no`` in the order of ``line_renumber``
-    and their block ``ITE``: values, item code, nested ``TII``/``IIM`` taxes,
-    ``IAE`` and optional ``IDE``.  Taxes are summed per line counter, so
-    lines sharing a counter each show the combined amounts; ``IIM`` swaps tax
-    and base relative to ``IMP``.  On other lines both are NULL, and so are
-    the columns that enter sums.
+    and the values of their block as ``item`` (see ``_item_block``).  Taxes
+    are summed per line counter, so lines sharing a counter each show the
+    combined amounts.  On other lines both are NULL, and so are the columns
+    that enter sums.
     """
     found = resolve_line_items(lines_of(keys, t.lines), t.packs, t.items, t.lookup("mae_unid"), keep_unknown=True)
     known = F.col("item_code").isNotNull()
@@ -316,91 +316,110 @@ def document_line_items(t: SalesTables, keys: DataFrame, opts: DocumentOptions =
     taxed = with_taxes(lines.withColumns({
         "line_no": F.when(known, F.row_number().over(document.orderBy(*order))),
         "amount": F.sum(amount_and_rate()[0]).over(rate)}))
-    cur, code = F.col("currency"), F.lit(TAX_CODES[VAT])
-    vat = total(F.col("vat"), F.col("vat_rest"))
-    entry = F.struct(F.col("iva_porc").alias("rate"), vat.alias("vat"), F.struct(
-        code.alias("IIM_1"), money_text(vat).alias("IIM_2"), cur.alias("IIM_3"),
-        money_text(total(F.col("base"), F.col("base_rest"))).alias("IIM_4"), cur.alias("IIM_5"),
-        money_text(F.col("iva_porc")).alias("IIM_6")).alias("IIM"))
-    entries = F.col("_rates")
-    paid = F.aggregate(entries, F.lit(None).cast("decimal(38,16)"), lambda paid, e: F.coalesce(
-        (paid + e["vat"]).cast("decimal(38,16)"), paid, e["vat"]))
-    tii = F.struct(money_text(paid).alias("TII_1"), cur.alias("TII_2"), F.lit("false").alias("TII_3"),
-                   F.transform(entries, lambda e: e["IIM"]).alias("IIM"))
-    rated = taxed.withColumn("_rates", F.array_sort(F.collect_set(F.when(F.col("iva_porc").isNotNull(), entry)).over(counter)))
+    rated = taxed.withColumn("_rates", F.array_sort(F.collect_set(F.when(F.col("iva_porc").isNotNull(), _rate_values())).over(counter)))
 
-    values = {f"_{k}": v for k, v in {**net_value_columns(), **discount_columns()}.items()}
     unit = lookup(opts.unit_codes, "unit_code") if opts.unit_codes else (
         F.col("uni_codi_dian") if "uni_codi_dian" in rated.columns else F.col("unit_code"))
-    ide = F.when(F.col("_discount").isNotNull(), F.struct(
-        F.lit("false").alias("IDE_1"), money_text(F.col("_discount")).alias("IDE_2"), cur.alias("IDE_3"),
-        F.lit(DISCOUNT_REASON).alias("IDE_5"), money_text(F.col("_ratio")).alias("IDE_6"),
-        money_text(F.col("_pre_discount_base")).alias("IDE_7"), cur.alias("IDE_8"),
+    values = {**net_value_columns(), **discount_columns()}
+    item = F.struct("can_arti", "val_vent", "item_code", "description", "pum_cant", unit.alias("unit"), F.col("_rates").alias("rates"),
+                    *[v.alias(k) for k, v in values.items()])
+    return rated.select(
+        *DOC_KEY, "_known", "line_no", *money, "currency", F.when(known, item).alias("item"),
+        (known & _has_forbidden(["item_code", "description", "unit_code"])).alias("_bad_line"))
+
+
+def _rate_values() -> Column:
+    """A VAT rate with the tax and the base of its lines, exact, in the order of rates."""
+    return F.struct(F.col("iva_porc").alias("rate"), total(F.col("vat"), F.col("vat_rest")).alias("vat"),
+                    total(F.col("base"), F.col("base_rest")).alias("base"))
+
+
+def _item_block(line_no: Column, item: Column, cur: Column) -> Column:
+    """``ITE`` of a line: values, item code, nested ``TII``/``IIM`` taxes, ``IAE`` and optional ``IDE``.
+
+    ``IIM`` swaps tax and base relative to ``IMP``.
+    """
+    rates, value = item["rates"], lambda k: money_text(item[k])
+    paid = F.aggregate(rates, F.lit(None).cast("decimal(38,16)"), lambda paid, e: F.coalesce(
+        (paid + e["vat"]).cast("decimal(38,16)"), paid, e["vat"]))
+    iim = lambda e: F.struct(
+        F.lit(TAX_CODES[VAT]).alias("IIM_1"), money_text(e["vat"]).alias("IIM_2"), cur.alias("IIM_3"),
+        money_text(e["base"]).alias("IIM_4"), cur.alias("IIM_5"), money_text(e["rate"]).alias("IIM_6"))
+    tii = F.struct(money_text(paid).alias("TII_1"), cur.alias("TII_2"), F.lit("false").alias("TII_3"),
+                   F.transform(rates, iim).alias("IIM"))
+    ide = F.when(item["discount"].isNotNull(), F.struct(
+        F.lit("false").alias("IDE_1"), value("discount").alias("IDE_2"), cur.alias("IDE_3"),
+        F.lit(DISCOUNT_REASON).alias("IDE_5"), value("ratio").alias("IDE_6"),
+        value("pre_discount_base").alias("IDE_7"), cur.alias("IDE_8"),
         F.lit("1").alias("IDE_10")))
-    ite = F.struct(
-        _s(F.col("line_no")).alias("ITE_1"),
-        money_text(F.col("can_arti")).alias("ITE_3"),
-        unit.alias("ITE_4"),
-        money_text(F.col("_net")).alias("ITE_5"), cur.alias("ITE_6"),
-        money_text(F.col("_net_unit")).alias("ITE_7"), cur.alias("ITE_8"),
-        F.col("_goods_class").alias("ITE_10"),
-        F.col("description").alias("ITE_11"),
-        _trim_zeros(F.col("pum_cant")).alias("ITE_15"),
-        F.col("item_code").alias("ITE_18"),
-        money_text(F.col("val_vent")).alias("ITE_19"), cur.alias("ITE_20"),
-        money_text(F.col("val_vent")).alias("ITE_21"), cur.alias("ITE_22"),
-        money_text(F.col("can_arti")).alias("ITE_27"),
-        unit.alias("ITE_28"),
-        F.when(F.size(entries) > 0, F.array(tii)).otherwise(F.array()).alias("TII"),
-        F.struct(F.col("item_code").alias("IAE_1"), F.lit(UNCLASSIFIED_ITEM_SCHEME).alias("IAE_2")).alias("IAE"),
+    return F.struct(
+        _s(line_no).alias("ITE_1"),
+        value("can_arti").alias("ITE_3"),
+        item["unit"].alias("ITE_4"),
+        value("net").alias("ITE_5"), cur.alias("ITE_6"),
+        value("net_unit").alias("ITE_7"), cur.alias("ITE_8"),
+        item["goods_class"].alias("ITE_10"),
+        item["description"].alias("ITE_11"),
+        _trim_zeros(item["pum_cant"]).alias("ITE_15"),
+        item["item_code"].alias("ITE_18"),
+        value("val_vent").alias("ITE_19"), cur.alias("ITE_20"),
+        value("val_vent").alias("ITE_21"), cur.alias("ITE_22"),
+        value("can_arti").alias("ITE_27"),
+        item["unit"].alias("ITE_28"),
+        F.when(F.size(rates) > 0, F.array(tii)).otherwise(F.array()).alias("TII"),
+        F.struct(item["item_code"].alias("IAE_1"), F.lit(UNCLASSIFIED_ITEM_SCHEME).alias("IAE_2")).alias("IAE"),
         ide.alias("IDE"),
     )
-    return rated.withColumns(values).select(
-        *DOC_KEY, "_known", "line_no", *money, "currency", F.when(known, ite).alias("ITE"),
-        (known & _has_forbidden(["item_code", "description", "unit_code"])).alias("_bad_line"))
 
 
 def item_section(items: DataFrame) -> DataFrame:
     """``ITE`` per line of known items."""
-    return items.where("_known").select(*DOC_KEY, "line_no", "ITE")
+    return items.where("_known").select(*DOC_KEY, "line_no", _item_block(F.col("line_no"), F.col("item"), F.col("currency")).alias("ITE"))
 
 
 def document_bodies(items: DataFrame) -> DataFrame:
-    """Everything a document has from its lines, one row each: line counts, ``TOT``, ``TIM[]`` and ``ITE[]``.
+    """Everything a document has from its lines, one row each: line counts, totals, ``rates`` and ``items``.
 
     Lines are summed and collected by VAT rate, and the few rates of a
     document then put together; both groupings use one shuffle by document.
+    ``_totals_block``, ``_tax_blocks`` and ``_item_blocks`` print the values.
     """
     zero = F.col("can_arti").isNull() | (F.col("can_arti") == 0)
     by_rate = with_taxes(items.groupBy(*DOC_KEY, "iva_porc").agg(
         *amount_sums(), F.first("currency").alias("currency"), F.count_if("_known").alias("known"),
         F.count_if(F.col("_known") & zero).alias("zero"), F.max("_bad_line").alias("bad"),
-        F.collect_list(F.when(F.col("_known"), F.struct("line_no", "ITE"))).alias("items")))
-    cur, code = F.col("currency"), F.lit(TAX_CODES[VAT])
-    rated = F.col("iva_porc").isNotNull()
-    imp = F.struct(F.col("iva_porc").alias("rate"), F.struct(
-        code.alias("IMP_1"), money_text(total(F.col("base"), F.col("base_rest"))).alias("IMP_2"), cur.alias("IMP_3"),
-        money_text(total(F.col("vat"), F.col("vat_rest"))).alias("IMP_4"), cur.alias("IMP_5"),
-        money_text(F.col("iva_porc")).alias("IMP_6")).alias("IMP"))
-    whole = by_rate.groupBy(*DOC_KEY).agg(
+        F.collect_list(F.when(F.col("_known"), F.struct("line_no", "item"))).alias("items")))
+    return by_rate.groupBy(*DOC_KEY).agg(
         *[c.alias(k) for k, c in total_columns().items()], summed("vat").alias("paid"), F.first("currency").alias("currency"),
         F.sum("lines").alias("all_lines"), F.sum("known").alias("line_count"), F.sum("zero").alias("zero_lines"), F.max("bad").alias("_bad_lines"),
-        F.array_sort(F.collect_list(F.when(rated, imp))).alias("imps"), F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+        F.array_sort(F.collect_list(F.when(F.col("iva_porc").isNotNull(), _rate_values()))).alias("rates"),
+        F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))
+
+
+def _tax_blocks() -> Column:
+    """``TIM[]`` of a document: one block per tax type with one ``IMP`` per rate, by rate."""
+    cur = F.col("currency")
+    imp = lambda e: F.struct(
+        F.lit(TAX_CODES[VAT]).alias("IMP_1"), money_text(e["base"]).alias("IMP_2"), cur.alias("IMP_3"),
+        money_text(e["vat"]).alias("IMP_4"), cur.alias("IMP_5"), money_text(e["rate"]).alias("IMP_6"))
     tim = F.struct(F.lit("false").alias("TIM_1"), money_text(F.col("paid")).alias("TIM_2"), cur.alias("TIM_3"),
-                   F.transform("imps", lambda x: x["IMP"]).alias("IMP"))
-    return whole.select(*DOC_KEY, "all_lines", "line_count", "zero_lines", "_bad_lines", _totals_struct().alias("TOT"),
-                        F.when(F.size("imps") > 0, F.array(tim)).otherwise(F.array()).alias("TIM"),
-                        F.transform("items", lambda x: x["ITE"]).alias("ITE"))
+                   F.transform("rates", imp).alias("IMP"))
+    return F.when(F.size("rates") > 0, F.array(tim)).otherwise(F.array())
+
+
+def _item_blocks() -> Column:
+    """``ITE[]`` of a document in line-number order."""
+    return F.transform("items", lambda x: _item_block(x["line_no"], x["item"], F.col("currency")))
 
 
 def tax_section(bodies: DataFrame) -> DataFrame:
-    """``TIM[]``: one block per tax type with one ``IMP`` per rate, by rate."""
-    return bodies.where(F.size("TIM") > 0).select(*DOC_KEY, "TIM")
+    """``TIM[]`` per document with a VAT rate."""
+    return bodies.where(F.size("rates") > 0).select(*DOC_KEY, _tax_blocks().alias("TIM"))
 
 
 def ordered_items(bodies: DataFrame) -> DataFrame:
     """``ITE[]`` per document in line-number order."""
-    return bodies.where("line_count > 0").select(*DOC_KEY, "ITE")
+    return bodies.where("line_count > 0").select(*DOC_KEY, _item_blocks().alias("ITE"))
 
 
 # --- assembly -----------------------------------------------------------------
@@ -426,7 +445,7 @@ def document_rows(t: SalesTables, sel: Selection, opts: DocumentOptions = Docume
              "_bad": F.max(F.greatest("_bad_header", "_bad_buyer")).over(every),
              "_place": F.row_number().over(every.orderBy("fec_oper", "tkt_hora", "fec_venc"))}
     headers = _header_rows(t, sel, opts, el).withColumns(flags).where("_place = 1")
-    bodies = document_bodies(document_line_items(t, el.select(*DOC_KEY).distinct(), opts))
+    bodies = document_bodies(document_line_items(t, el, opts)).drop("currency")
     methods = t.lookup("med_pago") if t.lookup("med_pago") is not None else opts.method_map
     df = _with_entries(headers, origin_references(el, t.returns, t.headers), payment_means(el, t.payments, methods)).join(
         bodies, DOC_KEY, "left")
@@ -436,12 +455,12 @@ def document_rows(t: SalesTables, sel: Selection, opts: DocumentOptions = Docume
         "duplicate_key": F.col("_rows") > 1, "unknown_buyer": F.col("_unknown"), "no_lines": lines == 0,
         "lost_lines": (lines > 0) & (lines < F.col("all_lines")), "zero_quantity": F.col("zero_lines") > 0,
         "repeated_buyer": F.col("_repeated"), "unknown_sale_type": F.col("_no_terms"), "unknown_store": F.col("_no_store"),
-        "no_tax": (lines > 0) & (F.size("TIM") == 0), "invalid_character": F.greatest("_bad", "_bad_lines"),
+        "no_tax": (lines > 0) & (F.size("rates") == 0), "invalid_character": F.greatest("_bad", "_bad_lines"),
     }
     document = F.struct(
         F.lit(XSI_NAMESPACE).alias("_xmlns:xsi"), F.lit(XSD_NAMESPACE).alias("_xmlns:xsd"),
-        _header_struct().alias("ENC"), _issuer_struct().alias("EMI"), _buyer_struct().alias("ADQ"), "TOT", "TIM",
-        *_authorization_columns(), "ITE")
+        _header_struct().alias("ENC"), _issuer_struct().alias("EMI"), _buyer_struct().alias("ADQ"),
+        _totals_block().alias("TOT"), _tax_blocks().alias("TIM"), *_authorization_columns(), _item_blocks().alias("ITE"))
     return df.select(*DOC_KEY, "fec_oper", F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in reasons.items()])).alias("reasons"),
                      document.alias("document"))
 
