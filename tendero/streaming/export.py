@@ -76,11 +76,12 @@ class DocumentExportStream:
                          .join(finished.select(*DOC_KEY), DOC_KEY, "left_anti").checkpoint(eager=True))
 
         t = self.tables().with_(headers=headers, lines=lines)
-        res = exp.build_export(t, self.sel, eligible=eligible_documents(closed, t.resolutions, self.sel), materialize=True)
-        used = finished.filter("status = 'exported'").select("file_name").distinct().withColumn("_used", F.lit(True))
-        exp.write_documents(res.documents.join(used, "file_name", "left_anti"), f"{self.out_dir}/xml")
-        status = F.when(F.col("_used"), F.lit("rejected")).otherwise(F.col("status"))
-        outcome = res.manifest.join(used, "file_name", "left").select(*DOC_KEY, "fec_oper", "file_name", status.alias("status"))
+        eligible = eligible_documents(closed, t.resolutions, self.sel)
+        used = finished.filter("status = 'exported'").select("file_name").distinct()
+        documents = exp.build_export(t, self.sel, eligible=eligible).documents
+        files = exp.write_documents(documents.join(used, "file_name", "left_anti"), f"{self.out_dir}/xml").select("file_name", "size")
+        status = F.when(F.col("size").isNull(), F.lit("rejected")).otherwise(F.lit("exported"))
+        outcome = exp.document_manifest(eligible).join(files, "file_name", "left").select(*DOC_KEY, "fec_oper", "file_name", status.alias("status"))
         others = (closed.select(*DOC_KEY, "fec_oper").distinct().join(outcome.select(*DOC_KEY), DOC_KEY, "left_anti")
                         .select("*", F.lit(None).cast("string").alias("file_name"), F.lit("not eligible").alias("status")))
         self.done.write(outcome.unionByName(others), n)
