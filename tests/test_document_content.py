@@ -55,3 +55,10 @@ def test_buyer_block_belongs_to_the_documents_card(spark, small, parsed):
         card = root.findtext("ENC/ENC_3")
         assert root.findtext("ADQ/ADQ_2") == ids[card]
         assert root.findtext("ADQ/ADQ_6") in names[card]
+
+
+def test_line_blocks_are_built_after_the_lines_are_grouped(spark, small):
+    """Their text is many times as large as the values in it, so it must not pass a shuffle or a sort."""
+    plan = jobs.ordered_items(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    blocks = [i for i, step in enumerate(plan) if "ITE_1" in step]
+    assert blocks and max(blocks) < min(i for i, step in enumerate(plan) if "Aggregate" in step)
