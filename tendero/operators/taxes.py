@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.keys import DOC_KEY
 from tendero.functions.numeric import divided, round_to, total
+from tendero.functions.tasks import tasks_for
 from tendero.operators.lines import amount_and_rate, excise, lines_of, surviving_lines
 from tendero.operators.selection import Selection, eligible_documents
 
@@ -23,9 +24,12 @@ VAT = "IVA"
 
 def eligible_lines(headers: DataFrame, lines: DataFrame, packs: DataFrame, items: DataFrame,
                    resolutions: DataFrame, sel: Selection) -> DataFrame:
-    """Surviving line rows of eligible documents, each once."""
-    keys = eligible_documents(headers, resolutions, sel).select(*DOC_KEY).distinct()
-    return surviving_lines(lines_of(keys, lines), packs, items)
+    """Surviving line rows of eligible documents, each once.
+
+    Items are resolved first, so the lines of a document stay together from
+    the join with its key on.
+    """
+    return lines_of(eligible_documents(headers, resolutions, sel), surviving_lines(lines, packs, items), tasks_for(lines))
 
 
 def amount_sums() -> list[Column]:
@@ -125,7 +129,7 @@ def daily_tax_by_rate(headers, lines, packs, items, resolutions, date_from, date
     """
     sel = Selection(0, date_from, date_to)
     docs = eligible_documents(headers, resolutions, sel).select(*DOC_KEY, "fec_oper").distinct()
-    per_doc = (surviving_lines(lines_of(docs, lines), packs, items).join(docs, DOC_KEY, "inner")
+    per_doc = (lines_of(docs, surviving_lines(lines, packs, items), tasks_for(lines)).join(docs, DOC_KEY, "inner")
                .groupBy(*DOC_KEY, "fec_oper", "iva_porc").agg(*amount_sums()))
     out = with_taxes(per_doc.groupBy("bod_codi", "fec_oper", "iva_porc").agg(
         F.count(F.lit(1)).alias("n_documents"), F.sum("amount").alias("amount"), F.sum("gross").alias("gross")))

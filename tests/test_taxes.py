@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import date
 from decimal import Context, Decimal
 from fractions import Fraction
 
+from tendero.functions import tasks
 from tendero.functions.keys import DOC_KEY
 from tendero.operators import taxes
-from frames import table
+from tendero.operators.selection import Selection
+from frames import rows_of, table
 
 D = Decimal
 KEY = dict(bod_codi="001", caj_codi="01", eve_codi=0, nro_reso="R1")
@@ -60,3 +63,23 @@ def test_totals_equal_exact_fractions(spark):
     assert set(by_rate) == set(groups)
     for key, found in groups.items():
         assert (by_rate[key].base, by_rate[key].amount) == (_rounded(_sum(b for b, _ in found)), _rounded(_sum(v for _, v in found)))
+
+
+def test_more_lines_give_more_tasks(spark, monkeypatch):
+    """A task's memory must not grow with the tables."""
+    day = date(2024, 5, 1)
+    keys = [dict(KEY, tkt_nmro=n) for n in range(100)]
+    tables = (table(spark, "enc_vent", [dict(k, fec_oper=day, tkt_esta="G", pre_reso="P") for k in keys]),
+              table(spark, "det_vent", [dict(k, tkt_cons=i, cod_barr="A", val_vent=D(119), can_arti=D(1), ipo_valo=D(0), iva_porc=D(19))
+                                        for k in keys for i in (1, 1, 2, 3)]),
+              table(spark, "art_frac", []), table(spark, "mae_arti", [dict(art_codi="A")]),
+              table(spark, "res_dian_hist", [dict(bod_codi="001", nro_reso="R1", pre_reso="P", fac_elec="S")]))
+    run = lambda: taxes.line_tax_by_type(*tables, Selection(0, day, day))
+    few = rows_of(run())
+    assert len(few) == 300
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for many documents
+    try:
+        assert run().rdd.getNumPartitions() == 40 and rows_of(run()) == few
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
