@@ -28,6 +28,7 @@ from tendero.functions.dates import add_months_month_end
 from tendero.functions.joins import broadcast_if_bounded, skew_join
 from tendero.functions.keys import CREDIT_NOTE, DOC_KEY, INVOICE
 from tendero.functions.numeric import money_text, total
+from tendero.functions.tasks import tasks_for
 from tendero.functions.text import cat, digit_run
 from tendero.operators.lines import amount_and_rate, discount_columns, lines_of, net_value_columns, resolve_line_items
 from tendero.operators.parties import Issuer, buyer_identity_columns, buyer_name_columns, issuer_columns, with_geography
@@ -303,7 +304,8 @@ def document_line_items(t: SalesTables, keys: DataFrame, opts: DocumentOptions =
     combined amounts.  On other lines both are NULL, and so are the columns
     that enter sums.
     """
-    found = resolve_line_items(lines_of(keys, t.lines), t.packs, t.items, t.lookup("mae_unid"), keep_unknown=True)
+    resolved = resolve_line_items(t.lines, t.packs, t.items, t.lookup("mae_unid"), keep_unknown=True)
+    found = lines_of(keys, resolved, tasks_for(t.lines))
     known = F.col("item_code").isNotNull()
     money = ["val_vent", "val_dcto", "ipo_valo", "can_arti", "iva_porc", "val_unit"]
     lines = _with_currency(found.withColumns({c: F.when(known, F.col(c)) for c in money}).withColumn("_known", known), t, opts)

@@ -9,6 +9,8 @@ import pytest
 
 from tendero.functions import tasks
 from tendero.operators import reports
+from tendero.plans import documents
+from tendero.sources.bundle import SalesTables
 from frames import rows_of, table
 
 DAY = date(2024, 5, 1)
@@ -39,3 +41,11 @@ def test_baskets(spark, sales, large, monkeypatch):
     monkeypatch.setattr(frame, "checkpoint", lambda rows, eager=True: kept.append(rows.rdd.getNumPartitions()) or store(rows, eager))
     large()
     assert pairs() == few and kept == [40]
+
+
+def test_document_lines(spark, sales, large):
+    t = SalesTables(lines=sales["det_vent"], packs=sales["art_frac"], items=sales["mae_arti"])
+    items = lambda: documents.ordered_items(documents.document_bodies(documents.document_line_items(t, sales["enc_vent"])))
+    few = rows_of(items())
+    large()
+    assert len(few) == 100 and items().rdd.getNumPartitions() == 40 and rows_of(items()) == few
