@@ -28,7 +28,7 @@ from tendero.functions.dates import add_months_month_end
 from tendero.functions.joins import broadcast_if_bounded, skew_join
 from tendero.functions.keys import CREDIT_NOTE, DOC_KEY, INVOICE
 from tendero.functions.numeric import money_text, total
-from tendero.functions.tasks import tasks_for
+from tendero.functions.tasks import dealt, tasks_for
 from tendero.functions.text import cat, digit_run
 from tendero.operators.lines import amount_and_rate, discount_columns, lines_of, net_value_columns, resolve_line_items
 from tendero.operators.parties import Issuer, buyer_identity_columns, buyer_name_columns, issuer_columns, with_geography
@@ -446,7 +446,7 @@ def document_rows(t: SalesTables, sel: Selection, opts: DocumentOptions = Docume
              "_no_store": F.max(F.col("_store").isNull()).over(every),
              "_bad": F.max(F.greatest("_bad_header", "_bad_buyer")).over(every),
              "_place": F.row_number().over(every.orderBy("fec_oper", "tkt_hora", "fec_venc"))}
-    headers = _header_rows(t, sel, opts, el).withColumns(flags).where("_place = 1")
+    headers = dealt(_header_rows(t, sel, opts, el), DOC_KEY, tasks_for(t.lines)).withColumns(flags).where("_place = 1")  # as their lines
     bodies = document_bodies(document_line_items(t, el, opts)).drop("currency")
     methods = t.lookup("med_pago") if t.lookup("med_pago") is not None else opts.method_map
     df = _with_entries(headers, origin_references(el, t.returns, t.headers), payment_means(el, t.payments, methods)).join(
