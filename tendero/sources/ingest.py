@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendero.functions.tasks import dealt, tasks_for
 from tendero.sources.schemas import KEY_COLUMNS, SALES_TABLES
 from tendero.sources.tables import typed
 
@@ -20,10 +21,12 @@ def split_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """(kept rows, quarantined rows) of one typed, normalized table.
 
     Exact copies are found by grouping on all columns, one shuffle per
-    table; each distinct row is kept once when its key is complete.
+    table; each distinct row is kept once when its key is complete.  Hardly
+    any row has a copy, so the rows of a large table are dealt to tasks of
+    bounded size before they are grouped.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = dealt(df, cols, tasks_for(df)).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     key_ok = F.lit(True)
     for k in KEY_COLUMNS[name]:
         key_ok = key_ok & F.col(k).isNotNull()

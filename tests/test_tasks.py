@@ -10,6 +10,7 @@ import pytest
 from tendero.functions import tasks
 from tendero.operators import reports
 from tendero.plans import documents
+from tendero.sources import ingest
 from tendero.sources.bundle import SalesTables
 from frames import rows_of, table
 
@@ -49,3 +50,10 @@ def test_document_lines(spark, sales, large):
     few = rows_of(items())
     large()
     assert len(few) == 100 and items().rdd.getNumPartitions() == 40 and rows_of(items()) == few
+
+
+def test_ingested_rows(spark, sales, large):
+    kept = lambda: ingest.split_table(sales["det_vent"], "det_vent")[0]
+    few = rows_of(kept())
+    large()
+    assert len(few) == 400 and kept().rdd.getNumPartitions() == 40 and rows_of(kept()) == few
