@@ -15,6 +15,7 @@ from tendero.functions.keys import DOC_KEY
 from tendero.operators import inventory, pricing
 from tendero.operators.lines import resolve_line_items
 from tendero.sources.incremental import TicketStore
+from tendero.sources.schemas import SCHEMAS
 from tendero.sources.tables import read_table
 from frames import assert_same_rows, rows_of
 
@@ -58,6 +59,40 @@ def test_lines_wait_for_their_header(spark, small, tmp_path):
     assert sorted(map(str, late.lines().collect())) == sorted(map(str, store.lines().collect()))
 
 
+def _rows(spark, table, rows, **columns):
+    """``rows`` as rows of ``table``: the given columns, the ticket's key and NULLs."""
+    columns = {"bod_codi": F.lit("001"), "caj_codi": F.lit("01"), "eve_codi": F.lit(0), "nro_reso": F.lit("R1")} | columns
+    return rows.select(*[columns.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in SCHEMAS[table]])
+
+
+def test_late_lines_and_new_days_of_stored_tickets(spark, tmp_path):
+    store, day = TicketStore(spark, str(tmp_path / "store")), lambda d: dt.date(2024, 5, d) if d else None
+    heads = lambda *rows: _rows(spark, "enc_vent", spark.createDataFrame(rows, "t long, d date"), tkt_nmro=F.col("t"), fec_oper=F.col("d"))
+    lines = lambda *rows: _rows(spark, "det_vent", spark.createDataFrame(rows, "t long, n int"), tkt_nmro=F.col("t"), tkt_cons=F.col("n"))
+    load = lambda h, n: {r.fec_oper for r in store.load(h, n).collect()}
+    found = lambda: sorted((r.tkt_nmro, r.tkt_cons, str(r.fec_oper)) for r in store.lines().collect())
+    none, first = (0, day(9)), [(1, 1), (1, 2), (2, 1), (3, 1)]
+    assert load(heads((1, day(1)), (2, day(2)), (3, None)), lines(*first, (1, 1))) == {day(1), day(2), None}
+    stored = [(1, 1, "2024-05-01"), (1, 2, "2024-05-01"), (2, 1, "2024-05-02"), (3, 1, "None")]
+    assert found() == stored
+    assert load(heads((1, day(1)), (3, None)), lines(*first)) == set() and found() == stored
+    assert load(heads(none).limit(0), lines((2, 2), (3, 1))) == {day(2)}  # a late line, and one that is stored
+    assert load(heads((1, day(3))), lines((1, 2), (1, 3))) == {day(1), day(3)}
+    assert found() == sorted([*stored, (2, 2, "2024-05-02"), (1, 3, "2024-05-01"), *[(1, n, "2024-05-03") for n in (1, 2, 3)]])
+    assert store.headers().count() == 4 and store.waiting().count() == 0
+
+
+def test_a_load_copies_rows_once_before_it_stores_them(spark, tmp_path):
+    shared = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+    size = lambda folder: sum(os.path.getsize(os.path.join(at, n)) for at, _, names in os.walk(folder) for n in names)
+    ids, before = spark.range(60_000), size(os.path.dirname(shared))
+    headers = _rows(spark, "enc_vent", ids.where("id % 6 = 0"), tkt_nmro=F.col("id"), fec_oper=F.date_add(F.lit("2024-05-01"), (F.col("id") % 4).cast("int")))
+    lines = _rows(spark, "det_vent", ids, tkt_nmro=F.col("id") - F.col("id") % 6, tkt_cons=F.col("id") % 6, cod_barr=F.md5(F.col("id").cast("string")))
+    store = TicketStore(spark, str(tmp_path / "store"))
+    store.load(headers, lines)
+    assert store.lines().count() == 60_000 and size(os.path.dirname(shared)) - before < 1.5 * size(store.path)
+
+
 @pytest.mark.parametrize("dates", [jobs.DEFAULT_CHANGES, (dt.date(2024, 6, 15), dt.date(2024, 3, 2))])
 def test_catalog_changes_equal_two_single_days(spark, small, dates):
     t, avail = jobs._catalog_tables(spark, small), {"001": 50}
