@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tendero.llm.token_files import pack, read_tokens, unpack, write_tokens
+from tendero.llm import token_files
+from tendero.llm.token_files import grouped, pack, read_tokens, unpack, write_tokens
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +41,24 @@ def test_files_hold_what_the_tokenizer_says(spark, vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert read_tokens(*write_tokens(spark.createDataFrame([], "doc_id long, text string"), vocabulary)).count() == 0
+
+
+def test_tasks_get_few_rows_at_a_time(spark, vocabulary, monkeypatch):
+    setting, limits, save = "spark.sql.execution.arrow.maxRecordsPerBatch", [], token_files.saved
+
+    def watched(df, job):
+        limits.append(int(spark.conf.get(setting)))
+        return save(df, job)
+    monkeypatch.setattr(token_files, "saved", watched)
+    usual = spark.conf.get(setting)
+    write_tokens(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), vocabulary)
+    assert limits == [1000, 1000] and spark.conf.get(setting) == usual
+
+
+def test_groups_join_short_texts_and_part_long_ones():
+    texts = ["a" * n for n in (3, 0, 4, 2, 25, 1, 1, 9, 12, 1)] + [None]
+    for rows in (1, 3, len(texts)):
+        batches = [pa.record_batch({"text": pa.array(texts[i:i + rows], pa.string())}) for i in range(0, len(texts), rows)]
+        groups = [g["text"].to_pylist() for g in grouped(batches, size=10) if len(g)]
+        assert sum(groups, []) == texts and len(groups) == 4
+        assert all(sum(len(t or "") for t in g[1:]) < 10 for g in groups)
